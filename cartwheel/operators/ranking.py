@@ -155,7 +155,7 @@ def equal_count_tiles(
     splits = _split_points(df, order, total, ranges) if ranges > 1 else []
     ranged = df.withColumn("_range", _range_index(order, splits) if splits else F.lit(0))
 
-    sizes = dict(ranged.groupBy("_range").count().collect())
+    sizes = dict(ranged.groupBy("_range").count().collect()) if splits else {0: total}
     starts, running = {}, 0
     for r in sorted(sizes):
         starts[r] = running
