@@ -48,7 +48,7 @@ def parse_iso_date(col: Column | str) -> Column:
     c = _c(col)
     return F.when(
         c.rlike(_ISO_DATE),
-        F.try_to_date(F.regexp_extract(c, _ISO_DATE, 1), F.lit("yyyy-MM-dd")),
+        F.try_to_date(F.regexp_extract(c, _ISO_DATE, 1), "yyyy-MM-dd"),
     )
 
 
