@@ -57,3 +57,14 @@ def mean_money(total: Column, count: Column) -> Column:
 def percent(part: Column, whole: Column, result_type: str = "decimal(5,2)") -> Column:
     """``100 * part / whole`` for counts, rounded half up to two places."""
     return half_up_ratio(part, whole, factor=100, result_type=result_type)
+
+
+def sum_money(col: Column) -> Column:
+    """Exact sum of a ``decimal(12,2)`` money column, as ``decimal(22,2)``.
+
+    The sum runs over integer cents in a ``bigint`` buffer, which Spark aggregates in
+    generated code, instead of a wide decimal buffer backed by ``BigDecimal``; it is
+    converted back to dollars once per group. ANSI mode turns an overflow into an error.
+    """
+    cents = F.sum((col * F.lit(100)).cast("bigint"))
+    return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(22,2)")

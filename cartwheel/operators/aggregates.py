@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import labels as L
 from cartwheel.functions.dates import days_until, month_start
-from cartwheel.functions.numeric import half_up_ratio, mean_money, percent
+from cartwheel.functions.numeric import half_up_ratio, mean_money, percent, sum_money
 from cartwheel.operators.orders import (
     exclude_cancelled,
     is_cancelled,
@@ -34,11 +34,11 @@ def monthly_category_revenue(orders: DataFrame) -> DataFrame:
     return (
         orders.groupBy("product_category", month_start("order_date").alias("order_month"))
         .agg(
-            F.sum("subtotal").alias("gross_revenue"),
-            F.sum(net).alias("net_revenue"),
+            sum_money(F.col("subtotal")).alias("gross_revenue"),
+            sum_money(net).alias("net_revenue"),
             F.count(F.lit(1)).alias("order_count"),
             F.sum("quantity").alias("units_sold"),
-            F.sum("total_amount").alias("_amount_sum"),
+            sum_money(F.col("total_amount")).alias("_amount_sum"),
             F.count("total_amount").alias("_amount_n"),
         )
         .withColumn("avg_order_value", mean_money(F.col("_amount_sum"), F.col("_amount_n")))
@@ -91,7 +91,7 @@ def customer_order_stats(orders: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("total_orders"),
-            F.sum("total_amount").alias("lifetime_value"),
+            sum_money(F.col("total_amount")).alias("lifetime_value"),
             F.count("total_amount").alias("_amount_n"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
@@ -123,9 +123,9 @@ def basket_metrics(orders: DataFrame, by: list[str]) -> DataFrame:
             F.count(F.lit(1)).alias("order_count"),
             F.sum("quantity").alias("_qty_sum"),
             F.count("quantity").alias("_qty_n"),
-            F.sum("total_amount").alias("_amount_sum"),
+            sum_money(F.col("total_amount")).alias("_amount_sum"),
             F.count("total_amount").alias("_amount_n"),
-            F.sum("subtotal").alias("total_subtotal_revenue"),
+            sum_money(F.col("subtotal")).alias("total_subtotal_revenue"),
         )
         .withColumn("avg_items_per_order", half_up_ratio(F.col("_qty_sum"), F.col("_qty_n"), result_type="decimal(16,2)"))
         .withColumn("avg_order_value", mean_money(F.col("_amount_sum"), F.col("_amount_n")))
@@ -155,7 +155,7 @@ def paid_shipping_baseline(orders: DataFrame, free_threshold=L.FREE_SHIPPING_THR
         .agg(
             F.count(F.lit(1)).alias("paid_orders"),
             F.count("shipping_cost").alias("fee_count"),
-            F.sum("shipping_cost").alias("fee_sum"),
+            sum_money(F.col("shipping_cost")).alias("fee_sum"),
         )
         .withColumn("avg_paid_shipping", mean_money(F.col("fee_sum"), F.col("fee_count")))
     )
@@ -170,7 +170,7 @@ def shipping_pair_totals(orders: DataFrame, free_threshold=L.FREE_SHIPPING_THRES
         F.sum(is_returned()).cast("bigint").alias("returned_orders"),
         F.sum(is_cancelled()).cast("bigint").alias("cancelled_orders"),
         F.count(F.when(free, 1)).alias("free_shipping_orders"),
-        F.sum(F.when(~free, F.col("shipping_cost"))).alias("_fee_sum"),
+        sum_money(F.when(~free, F.col("shipping_cost"))).alias("_fee_sum"),
         F.count(F.when(~free, F.col("shipping_cost"))).alias("_fee_n"),
     )
 

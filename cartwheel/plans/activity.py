@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions import labels as L
 from cartwheel.functions import sqltext as Q
 from cartwheel.functions.dates import month_start
-from cartwheel.functions.numeric import half_up_ratio, mean_money, percent
+from cartwheel.functions.numeric import half_up_ratio, mean_money, percent, sum_money
 from cartwheel.operators.orders import exclude_cancelled, flag, is_cancelled, is_returned, not_cancelled
 from cartwheel.plans.customer_value import customer_segments
 from cartwheel.plans.retention import cohort_second_order
@@ -32,8 +32,8 @@ def monthly_kpi_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("order_rows"),
             F.sum(is_cancelled()).cast("bigint").alias("cancelled_rows"),
             F.sum(is_returned()).cast("bigint").alias("returned_rows"),
-            F.sum(F.when(placed, F.col("subtotal"))).alias("gross_revenue"),
-            F.sum(F.when(placed, F.col("total_amount"))).alias("_s"),
+            sum_money(F.when(placed, F.col("subtotal"))).alias("gross_revenue"),
+            sum_money(F.when(placed, F.col("total_amount"))).alias("_s"),
             F.count(F.when(placed, F.col("total_amount"))).alias("_n"),
         )
         .withColumn("avg_order_value", mean_money(F.col("_s"), F.col("_n")))
@@ -61,7 +61,7 @@ def state_category_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame
     per_customer = (
         exclude_cancelled(orders)
         .groupBy("customer_id", "product_category")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("subtotal").alias("_s"))
+        .agg(F.count(F.lit(1)).alias("_n"), sum_money(F.col("subtotal")).alias("_s"))
     )
     joined = per_customer.join(customers.select("customer_id", "state"), "customer_id", "inner")
     return joined.groupBy("state", "product_category").agg(
@@ -114,7 +114,7 @@ def new_vs_repeat_revenue(orders: DataFrame) -> DataFrame:
         F.sum("f.s").alias("_first_rev"),
     )
     totals = placed.groupBy(month_start("order_date").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("subtotal").alias("_rev")
+        F.count(F.lit(1)).alias("_rows"), sum_money(F.col("subtotal")).alias("_rev")
     )
     zero = F.lit(0).cast(D22)
     joined = totals.join(first_by_month, totals["order_month"].eqNullSafe(first_by_month["order_month"]), "left")

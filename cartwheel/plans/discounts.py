@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import labels as L
 from cartwheel.functions import sqltext as Q
-from cartwheel.functions.numeric import half_up_ratio, mean_money, percent
+from cartwheel.functions.numeric import half_up_ratio, mean_money, percent, sum_money
 from cartwheel.operators import aggregates as A
 from cartwheel.operators.orders import (
     band_position,
@@ -55,11 +55,11 @@ def _basket_and_rates(banded: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("order_count"),
             F.sum("quantity").alias("_qty_sum"),
             F.count("quantity").alias("_qty_n"),
-            F.sum("total_amount").alias("_amount_sum"),
+            sum_money(F.col("total_amount")).alias("_amount_sum"),
             F.count("total_amount").alias("_amount_n"),
             F.sum(is_returned()).alias("_ret"),
             F.sum(is_cancelled()).alias("_can"),
-            F.sum("subtotal").alias("total_subtotal_revenue"),
+            sum_money(F.col("subtotal")).alias("total_subtotal_revenue"),
         )
         .withColumn("avg_items_per_order", half_up_ratio(F.col("_qty_sum"), F.col("_qty_n"), result_type="decimal(16,2)"))
         .withColumn("avg_order_value", mean_money(F.col("_amount_sum"), F.col("_amount_n")))
@@ -80,7 +80,7 @@ def category_discount_matrix(orders: DataFrame, edges=L.DISCOUNT_EDGES) -> DataF
         banded.groupBy("product_category", "discount_bucket")
         .agg(
             F.count(F.lit(1)).alias("order_count"),
-            F.sum("total_amount").alias("_s"),
+            sum_money(F.col("total_amount")).alias("_s"),
             F.count("total_amount").alias("_n"),
             F.sum(is_returned()).alias("_ret"),
         )
