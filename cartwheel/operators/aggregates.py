@@ -15,6 +15,7 @@ from cartwheel.functions.dates import days_until, month_start
 from cartwheel.functions.numeric import half_up_ratio, mean_money, percent, sum_money
 from cartwheel.operators.orders import (
     exclude_cancelled,
+    not_cancelled,
     is_cancelled,
     is_returned,
     qualifies_free_shipping,
@@ -101,6 +102,28 @@ def customer_order_stats(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_activity_stats(orders: DataFrame) -> DataFrame:
+    """``customer_order_stats`` over placed orders plus outcome counts over every row, in one
+    aggregation per customer: order rows, returned, cancelled and discounted rows."""
+    placed = not_cancelled()
+    return (
+        orders.groupBy("customer_id")
+        .agg(
+            F.count_if(placed).alias("total_orders"),
+            sum_money(F.when(placed, F.col("total_amount"))).alias("lifetime_value"),
+            F.count(F.when(placed, F.col("total_amount"))).alias("_amount_n"),
+            F.min(F.when(placed, F.col("order_date"))).alias("first_order_date"),
+            F.max(F.when(placed, F.col("order_date"))).alias("last_order_date"),
+            F.count(F.lit(1)).alias("order_rows"),
+            F.sum(is_returned()).cast("bigint").alias("returned_orders"),
+            F.sum(is_cancelled()).cast("bigint").alias("cancelled_orders"),
+            F.count_if(F.col("discount_percent") > 0).alias("discounted_orders"),
+        )
+        .withColumn("avg_order_value", mean_money(F.col("lifetime_value"), F.col("_amount_n")))
+        .drop("_amount_n")
+    )
+
+
 def customer_base(customers: DataFrame, stats: DataFrame, as_of: str = L.AS_OF) -> DataFrame:
     """Every customer with order statistics; non-buyers get 0 orders and 0.00 value.
 

@@ -147,13 +147,16 @@ def equal_count_tiles(
     instance a value and then a unique id. The input is persisted because it is read a few
     times: to count it, to count rows per range and to rank the ranges holding cut ranks.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    total = df.count()
+    names = [c for c, _ in order]
+    # the few passes that find the cut keys read only the key columns, cached for them
+    keys = df.select(*names).persist(StorageLevel.MEMORY_AND_DISK)
+    total = keys.count()
     if total == 0:
+        keys.unpersist()
         return df.withColumn(tile_col, F.lit(None).cast("int"))
     ranges = _range_count(total, rows_per_range)
-    splits = _split_points(df, order, total, ranges) if ranges > 1 else []
-    ranged = df.withColumn("_range", _range_index(order, splits) if splits else F.lit(0))
+    splits = _split_points(keys, order, total, ranges) if ranges > 1 else []
+    ranged = keys.withColumn("_range", _range_index(order, splits) if splits else F.lit(0))
 
     sizes = dict(ranged.groupBy("_range").count().collect()) if splits else {0: total}
     starts, running = {}, 0
@@ -166,7 +169,6 @@ def equal_count_tiles(
         r = max(k for k in starts if starts[k] < rank)
         wanted.setdefault(r, set()).add(rank - starts[r])
 
-    names = [c for c, _ in order]
     pos = F.row_number().over(Window.partitionBy("_range").orderBy(*_order_columns(order)))
     hit = F.lit(False)
     for r, ps in wanted.items():
@@ -184,6 +186,8 @@ def equal_count_tiles(
         r = max(k for k in starts if starts[k] < rank)
         cuts.append(cut_keys[(r, rank - starts[r])])
 
+    keys.unpersist()
+
     tile = F.lit(1)
     for key in cuts:
         # a row strictly after a cut key belongs to a later tile
@@ -269,15 +273,17 @@ def global_position(
     the row count of the earlier ranges. Keys should be unique; equal keys get distinct
     positions in an arbitrary order.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    total = df.count()
+    keys = df.select(*[c for c, _ in order]).persist(StorageLevel.MEMORY_AND_DISK)
+    total = keys.count()
     ranges = _range_count(total, rows_per_range)
-    splits = _split_points(df, order, total, ranges) if ranges > 1 else []
-    ranged = df.withColumn("_range", _range_index(order, splits) if splits else F.lit(0))
+    splits = _split_points(keys, order, total, ranges) if ranges > 1 else []
+    index = _range_index(order, splits) if splits else F.lit(0)
+    sizes = dict(keys.withColumn("_range", index).groupBy("_range").count().collect()) if splits else {}
+    keys.unpersist()
+    ranged = df.withColumn("_range", index)
     local = F.row_number().over(Window.partitionBy("_range").orderBy(*_order_columns(order)))
     if not splits:
         return ranged.withColumn(col, local.cast("bigint")).drop("_range")
-    sizes = dict(ranged.groupBy("_range").count().collect())
     starts, running = [], 0
     for r in sorted(sizes):
         starts += [F.lit(r), F.lit(running)]

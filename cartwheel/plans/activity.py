@@ -149,28 +149,21 @@ def top_customers_by_orders(orders: DataFrame, k: int = 10) -> DataFrame:
 
 
 def customer_profile_360(customers: DataFrame, orders: DataFrame, as_of: str = L.AS_OF) -> DataFrame:
-    """One wide row per customer: value and labels, cohort retention and order outcomes."""
-    segs = customer_segments(customers, orders, as_of).select(
-        "customer_id", "lifetime_value", "spend_segment", "lifecycle_status", "tier_mismatch_flag"
-    )
+    """One wide row per customer: value and labels, cohort retention and order outcomes.
+
+    Placed-order statistics and outcome counts come from one aggregation per customer.
+    """
+    from cartwheel.operators.aggregates import customer_activity_stats
+
+    segs = customer_segments(customers, orders, as_of, stats=customer_activity_stats(orders))
     cohort = cohort_second_order(customers.select("customer_id", "signup_date", "marketing_channel"), orders).select(
         "customer_id", "cohort_month", "retained_within_90d"
     )
-    outcomes = orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("order_rows"),
-        F.sum(is_returned()).cast("bigint").alias("returned_orders"),
-        F.sum(is_cancelled()).cast("bigint").alias("cancelled_orders"),
-        F.sum(flag(F.col("discount_percent") > 0)).cast("bigint").alias("discounted_orders"),
-    )
     zero = F.lit(0).cast("bigint")
-    return (
-        segs.join(cohort, "customer_id", "left")
-        .join(outcomes, "customer_id", "left")
-        .select(
-            "customer_id", "lifetime_value", "spend_segment", "lifecycle_status", "tier_mismatch_flag",
-            "cohort_month", "retained_within_90d",
-            *[F.coalesce(c, zero).alias(c) for c in ("order_rows", "returned_orders", "cancelled_orders", "discounted_orders")],
-        )
+    return segs.join(cohort, "customer_id", "left").select(
+        "customer_id", "lifetime_value", "spend_segment", "lifecycle_status", "tier_mismatch_flag",
+        "cohort_month", "retained_within_90d",
+        *[F.coalesce(c, zero).alias(c) for c in ("order_rows", "returned_orders", "cancelled_orders", "discounted_orders")],
     )
 
 

@@ -70,9 +70,13 @@ def value_quartile(customer_values: DataFrame, n: int = 4, rows_per_range: int |
 
 def customer_segments(customers: DataFrame, orders: DataFrame, as_of: str = L.AS_OF,
                       at_risk_days: int = L.AT_RISK_DAYS, churn_days: int = L.CHURN_DAYS,
-                      low_tiers=L.LOW_TIERS) -> DataFrame:
-    """Every customer column plus order statistics, spend tile and the three labels."""
-    base = A.customer_base(customers, A.customer_order_stats(orders), as_of)
+                      low_tiers=L.LOW_TIERS, stats: DataFrame | None = None) -> DataFrame:
+    """Every customer column plus order statistics, spend tile and the three labels.
+
+    ``stats`` may carry precomputed per-customer statistics with the columns of
+    ``customer_order_stats`` (and any extra ones, which are kept).
+    """
+    base = A.customer_base(customers, A.customer_order_stats(orders) if stats is None else stats, as_of)
     tiled = value_quartile(base)
     return (
         tiled.withColumn("spend_segment", spend_segment_label(F.col("value_quartile")))
