@@ -25,24 +25,31 @@ from cartwheel.sources.tables import orders_in, status_updates_in
 ORDER_COLUMNS = [f.name for f in PURCHASES.fields]
 
 
-def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+def current_orders(orders: DataFrame, updates: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The newest delivery of every order with ``feed_status`` (its status as delivered)
     and ``order_status`` replaced by the current status.
 
+    ``columns`` names the order columns to carry (all by default). The kept row travels
+    through the aggregation as one struct, which Spark does not prune, so callers name only
+    what they use and the scan reads only those columns.
+
     The current status is the latest of the deliveries (timed at ``recorded_at``) and the
     status changes (timed at ``changed_at``); at equal times a change beats a delivery and a
     larger update id beats a smaller one. Changes for orders the feed never delivered are
     dropped, and a change delivered twice cannot alter the winner.
     """
-    null_cols = {c: F.lit(None).cast(orders.schema[c].dataType) for c in ORDER_COLUMNS}
+    wanted = ORDER_COLUMNS if columns is None else columns
+    keep = ["order_id"] + [c for c in ORDER_COLUMNS if c in wanted and c not in ("order_id", "recorded_at", "order_status")]
+    keep += ["order_status", "recorded_at"]
+    null_cols = {c: F.lit(None).cast(orders.schema[c].dataType) for c in keep}
     feed = orders.select(
-        *ORDER_COLUMNS,
+        *keep,
         F.col("recorded_at").alias("status_time"),
         F.lit(0).alias("_from_update"),
         F.lit(None).cast("bigint").alias("update_id"),
     )
     changes = updates.filter(F.col("order_status").isNotNull()).select(
-        *[F.col(c) if c in ("order_id", "order_status") else null_cols[c].alias(c) for c in ORDER_COLUMNS],
+        *[F.col(c) if c in ("order_id", "order_status") else null_cols[c].alias(c) for c in keep],
         F.col("changed_at").alias("status_time"),
         F.lit(1).alias("_from_update"),
         "update_id",
@@ -53,14 +60,14 @@ def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
         feed.unionByName(changes)
         .groupBy("order_id")
         .agg(
-            F.max_by(F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"]), delivery_time).alias("row"),
+            F.max_by(F.struct(*[c for c in keep if c != "order_id"]), delivery_time).alias("row"),
             F.max_by(F.col("order_status"), status_rank).alias("current_status"),
             F.min("_from_update").alias("_first_source"),
         )
     )
     return won.filter(F.col("_first_source") == 0).select(
         "order_id",
-        *[F.col(f"row.{c}").alias("feed_status" if c == "order_status" else c) for c in ORDER_COLUMNS if c != "order_id"],
+        *[F.col(f"row.{c}").alias("feed_status" if c == "order_status" else c) for c in keep if c != "order_id"],
         F.col("current_status").alias("order_status"),
     )
 
@@ -73,7 +80,7 @@ def current_status_outcomes(orders: DataFrame, updates: DataFrame, edges=L.DISCO
     ``dimension`` names the breakdown (``product_category`` or ``discount_band``) and
     ``dimension_value`` its value. Both breakdowns come from one grouping-sets aggregation.
     """
-    cur = current_orders(orders, updates).select(
+    cur = current_orders(orders, updates, ["product_category", "discount_percent"]).select(
         "product_category",
         discount_band(edges).alias("discount_band"),
         flag(F.col("order_status") == L.RETURNED).alias("_ret"),
