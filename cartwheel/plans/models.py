@@ -205,7 +205,9 @@ def order_features(orders: DataFrame) -> DataFrame:
 def return_risk(orders: DataFrame) -> ScoredModel:
     """Score every current order's chance of return; train on placed orders before the cut-off
     and evaluate on the following quarter."""
-    feats = order_features(order_dedup(orders))
+    used = ["order_id", "order_date", "order_status", "product_category", "shipping_method", "payment_method",
+            "discount_percent", "quantity", "unit_price"]
+    feats = order_features(order_dedup(orders, used))
     labelled = feats.filter(not_cancelled()).withColumn(
         "label", (F.col("order_status") == L.RETURNED).cast("double")
     )
