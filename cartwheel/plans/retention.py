@@ -7,20 +7,23 @@ Every customer is in the denominator, buyers or not.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import labels as L
 from cartwheel.functions import sqltext as Q
 from cartwheel.functions.dates import month_start
-from cartwheel.functions.numeric import percent
+from cartwheel.functions.numeric import mean_money, percent, sum_money
 from cartwheel.operators import aggregates as A
-from cartwheel.operators.orders import exclude_cancelled, flag
+from cartwheel.operators.orders import exclude_cancelled, flag, not_cancelled
 from cartwheel.operators.ranking import group_sequence, nth_in_group
 from cartwheel.sources.tables import customers_in, orders_in
 
 SEQUENCE_ORDER = ["order_date", "order_id"]
 CURVE_DAYS = (30, 60, 90, 180)
+VALUE_CURVE_DAYS = (30, 90, 180, 365)
 
 
 def signup_cohort(customers: DataFrame) -> DataFrame:
@@ -113,6 +116,51 @@ def cohort_retention_curve(flagged: DataFrame, days=CURVE_DAYS) -> DataFrame:
     return flagged.groupBy("cohort_month").agg(*aggs)
 
 
+def cohort_value_curve(customers: DataFrame, orders: DataFrame, days=VALUE_CURVE_DAYS) -> DataFrame:
+    """Per signup month and marketing channel: cohort size and the placed revenue (order
+    subtotals) its customers brought within each number of days of signup, in total and per
+    customer, so channels can be compared by value as well as by second orders.
+
+    As in the retention rule, an order counts toward a horizon when it is dated on or
+    before signup + days; undated orders and customers without a signup date count toward
+    no horizon, and every customer, buyer or not, is in the cohort size.
+
+    Orders are first summed per customer and day, which collapses a customer holding a
+    large share of the feed before the join to customers; the cohort sizes and the revenue
+    then meet in one aggregation over a union, so no second join is needed.
+    """
+    daily = (
+        orders.filter(not_cancelled() & F.col("order_date").isNotNull())
+        .groupBy("customer_id", "order_date")
+        .agg(F.sum((F.col("subtotal") * F.lit(100)).cast("bigint")).alias("cents"))
+    )
+    members = signup_cohort(customers).select("customer_id", "signup_date", "cohort_month", "marketing_channel")
+    dated = members.filter(F.col("signup_date").isNotNull())
+    revenue = daily.join(dated, "customer_id").select(
+        "cohort_month",
+        "marketing_channel",
+        F.lit(0).alias("member"),
+        *[
+            F.when(F.col("order_date") <= F.date_add("signup_date", d), F.col("cents")).otherwise(F.lit(0)).alias(f"c{d}")
+            for d in days
+        ],
+    )
+    sizes = members.select("cohort_month", "marketing_channel", F.lit(1).alias("member"),
+                           *[F.lit(0).cast("bigint").alias(f"c{d}") for d in days])
+    agg = sizes.unionByName(revenue).groupBy("cohort_month", "marketing_channel").agg(
+        F.sum("member").cast("bigint").alias("customers"),
+        *[F.sum(f"c{d}").alias(f"c{d}") for d in days],
+    )
+    dollars = {d: (F.col(f"c{d}").cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(22,2)") for d in days}
+    return agg.select(
+        "cohort_month",
+        "marketing_channel",
+        "customers",
+        *[dollars[d].alias(f"revenue_{d}d") for d in days],
+        *[mean_money(dollars[d], F.col("customers")).alias(f"revenue_per_customer_{d}d") for d in days],
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -171,6 +219,10 @@ def run_cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention_curve(_flagged(spark, data_dir))
 
 
+def run_cohort_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_value_curve(customers_in(spark, data_dir), orders_in(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs return
 
@@ -243,3 +295,29 @@ SELECT cohort_month, COUNT(*) AS cohort_size,
 ) + f"""
 FROM ({_FLAGGED_SQL}) GROUP BY 1
 """
+
+COHORT_VALUE_CURVE_SQL = f"""
+WITH c AS (
+  SELECT customer_id, signup_date, {Q.month('signup_date')} AS cohort_month, marketing_channel FROM shoppers
+), r AS (
+  SELECT c.cohort_month, c.marketing_channel,
+""" + ",\n".join(
+    f"         SUM(CASE WHEN o.order_date <= c.signup_date + INTERVAL {d} DAY THEN o.subtotal ELSE 0 END) AS r{d}"
+    for d in VALUE_CURVE_DAYS
+) + f"""
+  FROM purchases o JOIN c ON o.customer_id = c.customer_id
+  WHERE {Q.NOT_CANCELLED.replace('order_status', 'o.order_status')} AND o.order_date IS NOT NULL AND c.signup_date IS NOT NULL
+  GROUP BY 1, 2
+), n AS (
+  SELECT cohort_month, marketing_channel, COUNT(*) AS customers FROM c GROUP BY 1, 2
+), j AS (
+  SELECT n.cohort_month, n.marketing_channel, n.customers,
+""" + ",\n".join(f"         CAST(COALESCE(r.r{d}, 0) AS DECIMAL(22,2)) AS revenue_{d}d" for d in VALUE_CURVE_DAYS) + """
+  FROM n LEFT JOIN r ON n.cohort_month IS NOT DISTINCT FROM r.cohort_month
+                    AND n.marketing_channel IS NOT DISTINCT FROM r.marketing_channel
+)
+SELECT *, """ + ", ".join(
+    f"{Q.mean_money(f'revenue_{d}d', 'customers')} AS revenue_per_customer_{d}d" for d in VALUE_CURVE_DAYS
+) + """
+FROM j
+"""

@@ -72,3 +72,34 @@ def test_current_status_outcomes_on_built_rows(spark):
     assert high.return_rate_lag_pts == Decimal("-100.00")
     assert out[("discount_band", "Medium (11-20%)")].orders == 1
     assert out[("discount_band", "Low (1-10%)")].cancelled_orders == 1
+
+
+
+def _dated(row, order_date):
+    return row[:2] + (order_date,) + row[3:]
+
+
+def test_late_feed_profile_on_built_rows(spark):
+    from cartwheel.plans import feed as P
+
+    arrived = dt.date(2024, 3, 10)
+    rows = [
+        # on time: ordered the day of arrival and the day before
+        _dated(_order(1, "Books", "0", "Delivered", dt.datetime(2024, 3, 10, 23)), arrived),
+        _dated(_order(2, "Books", "0", "Delivered", dt.datetime(2024, 3, 10, 1)), dt.date(2024, 3, 9)),
+        # two rows two days late for the same report day, one five days late and cancelled
+        _dated(_order(3, "Books", "0", "Delivered", dt.datetime(2024, 3, 10, 2)), dt.date(2024, 3, 8)),
+        _dated(_order(7, "Toys", "0", "Returned", dt.datetime(2024, 3, 10, 6)), dt.date(2024, 3, 8)),
+        _dated(_order(4, "Books", "0", "Cancelled", dt.datetime(2024, 3, 10, 3)), dt.date(2024, 3, 5)),
+        # undated, and dated after its arrival
+        _dated(_order(5, "Books", "0", "Delivered", dt.datetime(2024, 3, 10, 4)), None),
+        _dated(_order(6, "Books", "0", "Delivered", dt.datetime(2024, 3, 10, 5)), dt.date(2024, 3, 12)),
+    ]
+    out = P.late_feed_profile(spark.createDataFrame(rows, PURCHASES)).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert r.arrival_date == arrived
+    assert (r.order_rows, r.undated_rows, r.late_rows, r.report_days_touched, r.max_lag_days) == (7, 1, 3, 2, 5)
+    # the two placed late rows at 10.00 each; the cancelled one adds nothing
+    assert r.late_placed_revenue == Decimal("20.00")
+    assert r.late_share_pct == Decimal("42.86")
