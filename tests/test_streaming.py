@@ -117,9 +117,13 @@ def test_late_quarantine(spark, files_per_batch, stop_after):
     assert sorted(got, key=str) == _late_brute_force(_all_rows())
 
 
+def _after(minutes):
+    return T0 + dt.timedelta(minutes=minutes)
+
+
 def test_current_status_never_goes_back(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    ts = lambda m: T0 + dt.timedelta(minutes=m)
+    ts = _after
     # made-up status messages: a newer change arriving before an older one, a repeat, a NULL
     files = [
         [(1, 10, "Shipped", ts(5), ts(6)), (2, 11, "Delivered", ts(9), ts(9))],
