@@ -18,6 +18,11 @@
     The n-th row per group through ``row_number() = n``; Spark applies a partial per-group
     limit before the shuffle, so a hot group sends at most n rows per map task.
 
+``max_before``
+    The running maximum of a value over all rows strictly earlier in a global order,
+    without an unpartitioned window: a window per range of sampled split points, plus the
+    maximum of the earlier ranges from a table with one row per range.
+
 Split points only affect balance, never results.
 """
 
@@ -299,3 +304,42 @@ def small_report_position(df: DataFrame, order: list[Column], col: str = "positi
     window runs in one task.
     """
     return df.withColumn(col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
+def max_before(
+    df: DataFrame,
+    order: str,
+    value: str,
+    col: str,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Add ``col``: the largest ``value`` among rows whose numeric ``order`` is strictly
+    smaller (NULL when there is none).
+
+    Rows are ranged by sampled split points on ``order``; rows with equal keys always share
+    a range, so every strictly earlier row is either earlier in the row's own range, where a
+    window partitioned by range takes the maximum, or in an earlier range, whose maxima come
+    from a per-range aggregate of at most ``MAX_RANGES`` rows.
+    """
+    spec = [(order, False)]
+    keys = df.select(order, value).persist(StorageLevel.MEMORY_AND_DISK)
+    total = keys.count()
+    ranges = _range_count(total, rows_per_range)
+    splits = _split_points(keys, spec, total, ranges) if ranges > 1 else []
+    index = _range_index(spec, splits) if splits else F.lit(0)
+    range_max = dict(keys.withColumn("_range", index).groupBy("_range").agg(F.max(value)).collect()) if splits else {}
+    keys.unpersist()
+    earlier = Window.partitionBy("_range").orderBy(F.col(order).asc_nulls_first())
+    local = F.max(value).over(earlier.rangeBetween(Window.unboundedPreceding, -1))
+    ranged = df.withColumn("_range", index)
+    pairs, running = [], None
+    for r in range(len(splits) + 1):
+        if running is not None:
+            pairs += [F.lit(r), F.lit(running)]
+        m = range_max.get(r)
+        if m is not None and (running is None or m > running):
+            running = m
+    if not pairs:
+        return ranged.withColumn(col, local).drop("_range")
+    offset = F.element_at(F.create_map(*pairs), F.col("_range"))
+    return ranged.withColumn(col, F.greatest(local, offset)).drop("_range")

@@ -8,12 +8,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from cartwheel.operators.orders import exclude_cancelled
+from cartwheel.operators.ranking import ROWS_PER_RANGE, max_before
 from cartwheel.plans.feed import earliest_per_key, latest_per_key
 from cartwheel.schema import PURCHASES
 from cartwheel.streaming.feeds import BATCH_COLUMN, ensure_table, read_table, write_batch
@@ -92,21 +93,26 @@ QUARANTINE_SCHEMA = StructType(
 PROGRESS_SCHEMA = StructType([StructField("max_order_date", DateType())])
 
 
-def mark_late_rows(batch: DataFrame, carried_max_date, lateness_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
+def mark_late_rows(
+    batch: DataFrame,
+    carried_max_date,
+    lateness_days: int = ALLOWED_LATENESS_DAYS,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
     """Add ``watermark_date`` and ``is_late`` to the rows of one micro-batch.
 
     A row's watermark is the latest order date among rows recorded strictly earlier (in
     earlier batches, summarised by ``carried_max_date``, or earlier in this batch), less
     ``lateness_days``. A row without an order date, or dated before its watermark, is late.
-    The window over the batch is ordered by arrival and runs in one task per micro-batch,
-    whose size the source's files-per-trigger bound keeps in check.
+    The latest earlier date within the batch is a distributed running maximum over arrival
+    ranges (``max_before``), so a large micro-batch is never ordered in one task.
     """
-    arrival = F.unix_micros(F.col("recorded_at"))
-    earlier = Window.orderBy(arrival).rangeBetween(Window.unboundedPreceding, -1)
-    prior = F.max("order_date").over(earlier)
+    with_arrival = batch.withColumn("_arrival", F.unix_micros(F.col("recorded_at")))
+    ranked = max_before(with_arrival, "_arrival", "order_date", "_prior", rows_per_range)
+    prior = F.col("_prior")
     if carried_max_date is not None:
         prior = F.greatest(prior, F.lit(carried_max_date).cast("date"))
-    marked = batch.withColumn("watermark_date", F.date_sub(prior, lateness_days))
+    marked = ranked.withColumn("watermark_date", F.date_sub(prior, lateness_days)).drop("_arrival", "_prior")
     late = F.col("order_date").isNull() | F.coalesce(F.col("order_date") < F.col("watermark_date"), F.lit(False))
     return marked.withColumn("is_late", late)
 

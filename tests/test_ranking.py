@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.ranking import equal_count_tiles, global_position, group_sequence, tile_cut_ranks
+from cartwheel.operators.ranking import equal_count_tiles, global_position, group_sequence, max_before, tile_cut_ranks
 
 ORDER = [("value", True), ("id", False)]
 
@@ -62,3 +62,18 @@ def test_group_sequence_with_hot_group(spark, per_range):
     assert sorted(ours.select("g", "day", "oid", "seq").collect(), key=str) == sorted(
         ref.select("g", "day", "oid", "seq").collect(), key=str
     )
+
+
+@pytest.mark.parametrize("n_rows,per_range", [(1, 1), (5, 1), (200, 7), (600, 1000)])
+def test_max_before_against_brute_force(spark, n_rows, per_range):
+    rng = random.Random(n_rows)
+    rows = []
+    for i in range(n_rows):
+        # a third of the rows share one key; values are sometimes NULL
+        key = 50 if i % 3 == 0 else rng.randint(0, 120)
+        rows.append((i, key, None if rng.random() < 0.2 else rng.randint(0, 1000)))
+    df = spark.createDataFrame(rows, "id long, k long, v long").repartition(4)
+    out = {r.id: r.m for r in max_before(df, "k", "v", "m", rows_per_range=per_range).collect()}
+    for i, k, _ in rows:
+        earlier = [v for _, k2, v in rows if k2 < k and v is not None]
+        assert out[i] == (max(earlier) if earlier else None)

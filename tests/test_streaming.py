@@ -107,6 +107,15 @@ def _late_brute_force(rows, lateness=7):
     return sorted(out, key=str)
 
 
+@pytest.mark.parametrize("per_range", [1, 2, 5])
+def test_late_marking_across_arrival_ranges(spark, per_range):
+    rows = _all_rows()
+    batch = spark.createDataFrame(rows, PURCHASES).repartition(3)
+    marked = SO.mark_late_rows(batch, None, rows_per_range=per_range).filter("is_late")
+    got = sorted((tuple(r) for r in marked.select("order_id", "order_date", "recorded_at", "watermark_date").collect()), key=str)
+    assert got == _late_brute_force(rows)
+
+
 @pytest.mark.parametrize("files_per_batch,stop_after", [(1, None), (4, None), (1, 2)])
 def test_late_quarantine(spark, files_per_batch, stop_after):
     got = _run(
