@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import labels as L
 from cartwheel.functions import sqltext as Q
+from cartwheel.functions.dates import days_until
 from cartwheel.functions.numeric import mean_money, percent
 from cartwheel.operators import aggregates as A
 from cartwheel.operators.ranking import equal_count_tiles, global_position
+from cartwheel.session import checkpoint_root
 from cartwheel.sources.tables import customers_in, orders_in
 
 VALUE_ORDER = [("lifetime_value", True), ("customer_id", False)]
@@ -152,6 +154,55 @@ def channel_value_mix(segments: DataFrame) -> DataFrame:
     )
 
 
+RFM_SCORES = 5
+# Recency key for accounts whose placed orders carry no date: older than any real recency.
+UNKNOWN_RECENCY = 2**31 - 1
+
+
+def rfm_scores(orders: DataFrame, as_of: str = L.AS_OF, n: int = RFM_SCORES, rows_per_range: int | None = None) -> DataFrame:
+    """Rule-based RFM scores per buying account, the companion of the k-means segments.
+
+    Over placed orders: ``recency_days`` from the last order to ``as_of``, ``total_orders``
+    and ``lifetime_value``. Each is cut into ``n`` equal-count tiles with ties broken by
+    customer id, and scored 1 (weakest) to ``n`` (strongest): recent, frequent and
+    high-value accounts score high; accounts whose placed orders have no date count as the
+    least recent. ``rfm_cell`` joins the three scores (for instance ``"545"``) and
+    ``rfm_total`` adds them.
+
+    The per-account statistics are checkpointed to the session's checkpoint folder, since
+    the three distributed tile passes read them several times; each pass ranges rows by
+    sampled split points instead of ordering all accounts in one task.
+    """
+    kwargs = {} if rows_per_range is None else {"rows_per_range": rows_per_range}
+    stats = (
+        A.customer_order_stats(orders)
+        .filter(F.col("customer_id").isNotNull())
+        .select(
+            "customer_id",
+            days_until(as_of, "last_order_date").alias("recency_days"),
+            "total_orders",
+            F.coalesce(F.col("lifetime_value"), F.lit(0).cast("decimal(22,2)")).alias("lifetime_value"),
+        )
+        .withColumn("_recency_key", F.coalesce(F.col("recency_days"), F.lit(UNKNOWN_RECENCY)))
+    )
+    checkpoint_root(orders.sparkSession)
+    stats = stats.checkpoint(eager=True)
+    scored = equal_count_tiles(stats, n, [("_recency_key", True), ("customer_id", False)], "r_score", **kwargs)
+    scored = equal_count_tiles(scored, n, [("total_orders", False), ("customer_id", False)], "f_score", **kwargs)
+    scored = equal_count_tiles(scored, n, [("lifetime_value", False), ("customer_id", False)], "m_score", **kwargs)
+    return scored.select(
+        "customer_id",
+        "recency_days",
+        "total_orders",
+        "lifetime_value",
+        "r_score",
+        "f_score",
+        "m_score",
+        F.concat(*[F.col(c).cast("string") for c in ("r_score", "f_score", "m_score")]).alias("rfm_cell"),
+        (F.col("r_score") + F.col("f_score") + F.col("m_score")).alias("rfm_total"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -169,6 +220,10 @@ def _values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm_scores(orders_in(spark, data_dir))
+
+
 def run_customer_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.customer_order_stats(orders_in(spark, data_dir)).select(
         "customer_id", "total_orders", "lifetime_value", "avg_order_value", "first_order_date", "last_order_date"
@@ -340,3 +395,21 @@ SELECT marketing_channel, lifecycle_status, COUNT(*) AS customer_count,
        {Q.mean_money('SUM(lifetime_value)', 'COUNT(*)')} AS avg_lifetime_value
 FROM ({_LABELLED_SQL}) GROUP BY 1, 2
 """
+
+RFM_SCORES_SQL = f"""
+WITH s AS (
+  SELECT customer_id, COUNT(*) AS total_orders, CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(22,2)) AS lifetime_value,
+         CAST(DATE '{L.AS_OF}' - MAX(order_date) AS INTEGER) AS recency_days
+  FROM purchases WHERE {Q.NOT_CANCELLED} AND customer_id IS NOT NULL
+  GROUP BY customer_id
+), t AS (
+  SELECT customer_id, recency_days, total_orders, lifetime_value,
+         CAST(NTILE({RFM_SCORES}) OVER (ORDER BY COALESCE(recency_days, {UNKNOWN_RECENCY}) DESC, customer_id) AS INTEGER) AS r_score,
+         CAST(NTILE({RFM_SCORES}) OVER (ORDER BY total_orders, customer_id) AS INTEGER) AS f_score,
+         CAST(NTILE({RFM_SCORES}) OVER (ORDER BY lifetime_value, customer_id) AS INTEGER) AS m_score
+  FROM s
+)
+SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_cell,
+       r_score + f_score + m_score AS rfm_total
+FROM t
+"""

@@ -4,6 +4,7 @@ from cartwheel.plans import customer_value as P
 from oracle import assert_same
 
 CASES = [
+    (P.run_rfm_scores, P.RFM_SCORES_SQL),
     (P.run_customer_order_stats, P.CUSTOMER_ORDER_STATS_SQL),
     (P.run_customer_base, P.CUSTOMER_BASE_SQL),
     (P.run_customer_recency, P.CUSTOMER_RECENCY_SQL),
@@ -32,3 +33,9 @@ def test_report_sorted_by_value(spark, medium_dir):
     rows = P.run_customer_value_segments(spark, medium_dir).collect()
     keys = [(-r.lifetime_value, r.customer_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_rfm_scores_across_ranges(spark, medium_dir):
+    from cartwheel.sources.tables import orders_in
+
+    assert_same(P.rfm_scores(orders_in(spark, medium_dir), rows_per_range=97), P.RFM_SCORES_SQL, medium_dir)
