@@ -74,7 +74,6 @@ def test_current_status_outcomes_on_built_rows(spark):
     assert out[("discount_band", "Low (1-10%)")].cancelled_orders == 1
 
 
-
 def _dated(row, order_date):
     return row[:2] + (order_date,) + row[3:]
 
