@@ -17,7 +17,7 @@ from cartwheel.functions.dates import days_until
 from cartwheel.functions.numeric import mean_money, percent
 from cartwheel.operators import aggregates as A
 from cartwheel.operators.ranking import equal_count_tiles, global_position
-from cartwheel.session import checkpoint_root
+from cartwheel.session import materialized
 from cartwheel.sources.tables import customers_in, orders_in
 
 VALUE_ORDER = [("lifetime_value", True), ("customer_id", False)]
@@ -65,9 +65,15 @@ def tier_mismatch_label(low_tiers=L.LOW_TIERS, tile_col: str = "value_quartile")
 
 
 def value_quartile(customer_values: DataFrame, n: int = 4, rows_per_range: int | None = None) -> DataFrame:
-    """Add ``value_quartile``: equal-count tiles by lifetime value descending, then id."""
+    """Add ``value_quartile``: equal-count tiles by lifetime value descending, then id.
+
+    The per-customer input is written once to the checkpoint folder: the tile passes
+    (count, sample, range counts, cut keys) and the labelled output then read that table
+    instead of aggregating the orders again for each pass.
+    """
     kwargs = {} if rows_per_range is None else {"rows_per_range": rows_per_range}
-    return equal_count_tiles(customer_values, n, VALUE_ORDER, "value_quartile", **kwargs)
+    values = materialized(customer_values, "customer_values")
+    return equal_count_tiles(values, n, VALUE_ORDER, "value_quartile", **kwargs)
 
 
 def customer_segments(customers: DataFrame, orders: DataFrame, as_of: str = L.AS_OF,
@@ -169,7 +175,7 @@ def rfm_scores(orders: DataFrame, as_of: str = L.AS_OF, n: int = RFM_SCORES, row
     least recent. ``rfm_cell`` joins the three scores (for instance ``"545"``) and
     ``rfm_total`` adds them.
 
-    The per-account statistics are checkpointed to the session's checkpoint folder, since
+    The per-account statistics are written once to the session's checkpoint folder, since
     the three distributed tile passes read them several times; each pass ranges rows by
     sampled split points instead of ordering all accounts in one task.
     """
@@ -185,8 +191,7 @@ def rfm_scores(orders: DataFrame, as_of: str = L.AS_OF, n: int = RFM_SCORES, row
         )
         .withColumn("_recency_key", F.coalesce(F.col("recency_days"), F.lit(UNKNOWN_RECENCY)))
     )
-    checkpoint_root(orders.sparkSession)
-    stats = stats.checkpoint(eager=True)
+    stats = materialized(stats, "rfm_stats")
     scored = equal_count_tiles(stats, n, [("_recency_key", True), ("customer_id", False)], "r_score", **kwargs)
     scored = equal_count_tiles(scored, n, [("total_orders", False), ("customer_id", False)], "f_score", **kwargs)
     scored = equal_count_tiles(scored, n, [("lifetime_value", False), ("customer_id", False)], "m_score", **kwargs)

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, partitions: int | None = None, app_name: str = "cartwheel") -> SparkSession:
@@ -62,6 +62,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/cartwheel/{name}-{uuid.uuid4().hex}"
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    For results read several times, such as the per-customer table that distributed
+    ranking samples, counts and labels in separate passes: later passes read the written
+    columns they need instead of recomputing the plan (an aggregation over all orders),
+    and the written table outlives lost executors.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """The local file system path of a ``file:`` or plain path, else None."""
     if path.startswith("file:"):
