@@ -12,12 +12,14 @@ history never leaves its own group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import labels as L
 from cartwheel.functions import sqltext as Q
+from cartwheel.functions.dates import month_start
 from cartwheel.functions.numeric import percent
+from cartwheel.operators import aggregates as A
 from cartwheel.operators.orders import discount_band, flag
 from cartwheel.schema import PURCHASES
 from cartwheel.sources.tables import orders_in, status_updates_in
@@ -111,6 +113,30 @@ def current_status_outcomes(orders: DataFrame, updates: DataFrame, edges=L.DISCO
     )
 
 
+def category_return_trend(orders: DataFrame) -> DataFrame:
+    """Per product category and order month, over every order row as delivered: rows,
+    returned and cancelled rows with their rates, and the change in return rate in points
+    from the category's previous month with orders, to show whether returns are rising.
+
+    Undated rows form their own month (NULL) and get no change. The change is a window
+    over the aggregated category-month table, whose size the calendar bounds.
+    """
+    monthly = A.outcome_rates(orders.withColumn("order_month", month_start("order_date")), ["product_category", "order_month"])
+    dated = F.col("order_month").isNotNull()
+    previous = Window.partitionBy("product_category", dated).orderBy("order_month")
+    change = F.when(dated, F.col("return_rate_pct") - F.lag("return_rate_pct").over(previous))
+    return monthly.select(
+        "product_category",
+        "order_month",
+        "order_count",
+        "returned_orders",
+        "cancelled_orders",
+        "return_rate_pct",
+        "cancel_rate_pct",
+        change.cast("decimal(6,2)").alias("return_rate_change_pts"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -119,6 +145,10 @@ def run_current_status_outcomes(spark: SparkSession, data_dir: str) -> DataFrame
     return current_status_outcomes(orders_in(spark, data_dir), status_updates_in(spark, data_dir))
 
 
+def run_category_return_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_return_trend(orders_in(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the job returns
 
@@ -155,3 +185,20 @@ SELECT dimension, dimension_value, orders, r AS returned_orders, c AS cancelled_
        CAST({Q.pct('r', 'orders')} - {Q.pct('f', 'orders')} AS DECIMAL(6,2)) AS return_rate_lag_pts
 FROM agg
 """
+
+CATEGORY_RETURN_TREND_SQL = f"""
+WITH m AS (
+  SELECT product_category, {Q.month('order_date')} AS order_month, COUNT(*) AS order_count,
+         COUNT(*) FILTER (WHERE order_status = 'Returned') AS returned_orders,
+         COUNT(*) FILTER (WHERE order_status = 'Cancelled') AS cancelled_orders
+  FROM purchases GROUP BY 1, 2
+), r AS (
+  SELECT *, {Q.pct('returned_orders', 'order_count')} AS return_rate_pct,
+         {Q.pct('cancelled_orders', 'order_count')} AS cancel_rate_pct
+  FROM m
+)
+SELECT *, CAST(CASE WHEN order_month IS NOT NULL THEN return_rate_pct - LAG(return_rate_pct) OVER (
+              PARTITION BY product_category, order_month IS NOT NULL ORDER BY order_month) END AS DECIMAL(6,2))
+          AS return_rate_change_pts
+FROM r
+"""

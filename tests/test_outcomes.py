@@ -10,6 +10,11 @@ def test_current_status_outcomes_matches_reference_sql(spark, medium_dir):
     assert_same(O.run_current_status_outcomes(spark, medium_dir), O.CURRENT_STATUS_OUTCOMES_SQL, medium_dir)
 
 
+def test_category_return_trend_matches_reference_sql(spark, medium_dir, odd_dir):
+    for d in (medium_dir, odd_dir):
+        assert_same(O.run_category_return_trend(spark, d), O.CATEGORY_RETURN_TREND_SQL, d)
+
+
 def _order(order_id, category, discount, status, recorded_at):
     return (
         order_id, 1, dt.date(2024, 1, 1), category, 1, Decimal("10.00"),
