@@ -36,9 +36,10 @@ def current_orders(orders: DataFrame, updates: DataFrame, columns: list[str] | N
     what they use and the scan reads only those columns.
 
     The current status is the latest of the deliveries (timed at ``recorded_at``) and the
-    status changes (timed at ``changed_at``); at equal times a change beats a delivery and a
-    larger update id beats a smaller one. Changes for orders the feed never delivered are
-    dropped, and a change delivered twice cannot alter the winner.
+    status changes (timed at ``changed_at``); at equal times a change beats a delivery, a
+    larger update id beats a smaller one, and of tied deliveries the largest status wins.
+    Changes for orders the feed never delivered are dropped, and a change delivered twice
+    cannot alter the winner.
     """
     wanted = ORDER_COLUMNS if columns is None else columns
     keep = ["order_id"] + [c for c in ORDER_COLUMNS if c in wanted and c not in ("order_id", "recorded_at", "order_status")]
@@ -56,14 +57,15 @@ def current_orders(orders: DataFrame, updates: DataFrame, columns: list[str] | N
         F.lit(1).alias("_from_update"),
         "update_id",
     )
-    delivery_time = F.when(F.col("_from_update") == 0, F.col("recorded_at"))
-    status_rank = F.struct("status_time", "_from_update", "update_id")
+    others = [c for c in keep if c not in ("order_id", "recorded_at", "order_status")]
+    delivery = F.when(F.col("_from_update") == 0, F.struct("recorded_at", "order_status", *others))
+    status_rank = F.struct("status_time", "_from_update", "update_id", "order_status")
     won = (
         feed.unionByName(changes)
         .groupBy("order_id")
         .agg(
-            F.max_by(F.struct(*[c for c in keep if c != "order_id"]), delivery_time).alias("row"),
-            F.max_by(F.col("order_status"), status_rank).alias("current_status"),
+            F.max(delivery).alias("row"),
+            F.max(status_rank).getField("order_status").alias("current_status"),
             F.min("_from_update").alias("_first_source"),
         )
     )
