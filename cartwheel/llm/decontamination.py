@@ -48,19 +48,20 @@ def template_codes(words: Column) -> Column:
     return F.transform(words, lambda w, i: F.xxhash64(F.coalesce(F.concat(F.lit(_MARK), _kind(words, w, i)), w)))
 
 
-def window_hashes(codes: Column, window: int = WINDOW) -> Column:
-    """Hash of every window of ``window`` codes; a shorter sequence gives none."""
+def windows_of(codes: Column, make, window: int = WINDOW) -> Column:
+    """``make(hash, place)`` for every window of ``window`` codes; a shorter sequence gives none."""
     places = F.sequence(F.lit(0), F.size(codes) - window)
-    return F.when(F.size(codes) >= window, F.transform(places, lambda i: F.xxhash64(*(F.get(codes, i + n) for n in range(window)))))
+    hashed = lambda i: F.xxhash64(*(F.get(codes, i + n) for n in range(window)))
+    return F.when(F.size(codes) >= window, F.transform(places, lambda i: make(hashed(i), i)))
 
 
 def _slotted(df: DataFrame, keys: list[str], window: int) -> DataFrame:
     """One row per window: its hash, and the values in its placeholders with their places."""
     words = df.select(*keys, template_words(F.col("text")).alias("words"))
-    rows = words.select("*", template_codes(F.col("words")).alias("codes"))
     slots = F.transform("words", lambda w, i: F.when(_kind(F.col("words"), w, i).isNotNull(), w))
-    rows = rows.select(*keys, slots.alias("slots"), F.posexplode_outer(window_hashes(F.col("codes"), window)).alias("place", "hash"))
-    return rows.select(*keys, "hash", F.array(*(F.get("slots", F.col("place") + n) for n in range(window))).alias("slots"))
+    rows = words.select(*keys, template_codes(F.col("words")).alias("codes"), slots.alias("slots"))
+    row = lambda code, i: F.struct(code.alias("hash"), F.array(*(F.get("slots", i + n) for n in range(window))).alias("slots"))
+    return rows.select(*keys, F.explode_outer(windows_of(F.col("codes"), row, window)).alias("w")).select(*keys, "w.hash", "w.slots")
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
@@ -89,7 +90,7 @@ def _leaks(docs: DataFrame, items: DataFrame, window: int, min_share: float) ->
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_hash"))
     codes = rows.select("doc_id", "text_hash", template_words(F.col("text")).alias("words"))
     codes = codes.select("doc_id", "text_hash", template_codes(F.col("words")).alias("codes"))
-    windows = codes.select("doc_id", "text_hash", F.explode_outer(window_hashes(F.col("codes"), window)).alias("hash"))
+    windows = codes.select("doc_id", "text_hash", F.explode_outer(windows_of(F.col("codes"), lambda code, i: code, window)).alias("hash"))
     hit = materialized(windows.join(broadcast_if_small(hashes), "hash", "left_semi").select("doc_id", "text_hash").distinct(), "benchmark-hits")
     same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
     suspects = rows.join(broadcast_if_small(hit.toDF("hit_id", "hit_hash")), same, "left_semi").dropDuplicates(["doc_id", "text_hash"])

@@ -27,8 +27,10 @@ SPACE = "▁"
 #: A run of spaces with the word after it, a line break, or spaces before a line break.
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
 #: Distinct chunks a worker remembers before it starts afresh, and the longest one it keeps.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 LONGEST = 64
+#: Texts encoded at once; an Arrow batch may hold many more.
+SLICE = 200
 
 
 class Codec:
@@ -121,7 +123,11 @@ def codec_functions(model: bytes) -> tuple[Callable[[str], Column], Callable[[st
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        rows, agrees = _codec(model).encode_batch(texts.to_pylist())
+        rows, agrees = [], []
+        for at in range(0, len(texts), SLICE):
+            ids, same = _codec(model).encode_batch(texts.slice(at, SLICE).to_pylist())
+            rows += ids
+            agrees += same
         offsets = np.zeros(len(rows) + 1, np.int32)
         np.cumsum([len(r) // 4 for r in rows], out=offsets[1:])
         ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
