@@ -1,44 +1,40 @@
 """Ranking stages that stay distributed when one group or one value dominates.
 
+All of them first deal the rows into ranges of the wanted order (``repartitionByRange``) and
+write them once with the number of their range. Inside a range a window ranks the rows; what
+the earlier ranges add comes from a table with one row per range. Ranges multiply with the
+rows, and small and large inputs take the same plan.
+
 ``equal_count_tiles``
     Exact ``NTILE(n)`` over a global order without the single-partition window that
     ``F.ntile(...).over(Window.orderBy(...))`` plans. Only the ``n - 1`` keys where tiles
-    change are needed: rows are put into ranges by sampled split points, ranges are
-    counted, the few ranges that hold a cut are ranked on their own, and every row is then
-    labelled by comparing its key with the cut keys, a narrow projection.
+    change are ranked; every row is then labelled by comparing its key with them.
 
 ``group_sequence``
-    ``ROW_NUMBER()`` within groups whose largest group may hold a third of all rows. Rows
-    are ranged by sampled split points on ``(group, order)``, numbered within
-    ``(range, group)``, and groups cut by a split point get the counts of their earlier
-    ranges added. Only groups named by split points can be cut, so that correction table
-    has at most two rows per range and is broadcast with a known bound.
+    ``ROW_NUMBER()`` within groups whose largest group may hold a third of all rows: rows
+    are numbered within ``(range, group)``, and groups that span ranges get the counts of
+    their earlier ranges added. Each range starts and ends at most one such group.
 
 ``nth_in_group``
     The n-th row per group through ``row_number() = n``; Spark applies a partial per-group
     limit before the shuffle, so a hot group sends at most n rows per map task.
 
 ``max_before``
-    The running maximum of a value over all rows strictly earlier in a global order,
-    without an unpartitioned window: a window per range of sampled split points, plus the
-    maximum of the earlier ranges from a table with one row per range.
+    The running maximum of a value over all rows strictly earlier in a global order.
 
-Split points only affect balance, never results.
+Where the ranges are cut only affects balance, never results.
 """
 
 from __future__ import annotations
 
 import math
-from functools import cmp_to_key
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import materialized
+
 ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 512
-SAMPLE_PER_RANGE = 64
-SAMPLE_SEED = 20240101
 
 
 # ---------------------------------------------------------------------------------------
@@ -46,32 +42,6 @@ SAMPLE_SEED = 20240101
 # and last when descending, as Spark orders them by default.
 
 
-def _cmp_values(a, b, descending: bool) -> int:
-    if a is None and b is None:
-        return 0
-    if a is None:
-        return 1 if descending else -1
-    if b is None:
-        return -1 if descending else 1
-    if a == b:
-        return 0
-    less = a < b
-    if descending:
-        return 1 if less else -1
-    return -1 if less else 1
-
-
-def _cmp_keys(spec):
-    def cmp(x, y):
-        for (_, desc), a, b in zip(spec, x, y):
-            c = _cmp_values(a, b, desc)
-            if c:
-                return c
-        return 0
-
-    return cmp
-
-
 def _before(spec, key) -> Column:
     """Row key strictly before a literal key in the order given by ``spec``."""
     expr = None
@@ -95,36 +65,27 @@ def _order_columns(spec):
     return [F.col(n).desc_nulls_last() if d else F.col(n).asc_nulls_first() for n, d in spec]
 
 
-def _range_index(spec, splits) -> Column:
-    """Number of split points at or before the row key, as a balanced CASE tree."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(~_before(spec, splits[mid - 1]), build(mid, hi)).otherwise(build(lo, mid - 1))
+def _ranged(df: DataFrame, order: list[tuple[str, bool]], rows_per_range: int) -> DataFrame:
+    """``df`` written once with ``_range``, the place of each row's range in ``order``.
 
-    return build(0, len(splits))
+    Rows with equal keys share a range. There are as many ranges as the session has shuffle
+    partitions, or more if a range would hold over ``rows_per_range`` rows.
+    """
+    wanted = math.ceil(df.count() / max(1, rows_per_range))
+    ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), wanted)
+    dealt = df.repartitionByRange(ranges, *_order_columns(order))
+    return materialized(dealt.withColumn("_range", F.spark_partition_id()), "ranged")
 
 
-def _split_points(df: DataFrame, spec, total: int, ranges: int) -> list:
-    """Sorted, distinct keys that cut a sample of the rows into ``ranges`` equal parts."""
-    fraction = min(1.0, SAMPLE_PER_RANGE * ranges / max(total, 1))
-    names = [n for n, _ in spec]
-    sample = [tuple(r) for r in df.select(*names).sample(False, fraction, SAMPLE_SEED).collect()]
-    sample.sort(key=cmp_to_key(_cmp_keys(spec)))
-    splits = []
-    for j in range(1, ranges):
-        if not sample:
-            break
-        key = sample[min(len(sample) - 1, (j * len(sample)) // ranges)]
-        if not splits or _cmp_keys(spec)(splits[-1], key) < 0:
-            splits.append(key)
-    return splits
+def _sizes(ranged: DataFrame) -> dict[int, int]:
+    """Rows in each range, in order."""
+    return dict(sorted(ranged.groupBy("_range").count().collect()))
 
 
-def _range_count(total: int, rows_per_range: int) -> int:
-    return max(1, min(MAX_RANGES, math.ceil(total / max(1, rows_per_range))))
+def _with_offsets(ranged: DataFrame, offsets: list[tuple], kind: str) -> DataFrame:
+    """``ranged`` with ``_offset`` from a table that has one row per range."""
+    table = ranged.sparkSession.createDataFrame(offsets, f"_range int, _offset {kind}")
+    return ranged.join(F.broadcast(table), "_range", "left")
 
 
 # ---------------------------------------------------------------------------------------
@@ -149,25 +110,16 @@ def equal_count_tiles(
     """Add ``tile_col``: the ``NTILE(n)`` of each row over the global ``order``.
 
     ``order`` lists ``(column, descending)`` pairs and must make every row's key unique, for
-    instance a value and then a unique id. The input is persisted because it is read a few
-    times: to count it, to count rows per range and to rank the ranges holding cut ranks.
+    instance a value and then a unique id. Only the key columns are written out in ranges.
     """
     names = [c for c, _ in order]
-    # the few passes that find the cut keys read only the key columns, cached for them
-    keys = df.select(*names).persist(StorageLevel.MEMORY_AND_DISK)
-    total = keys.count()
+    ranged = _ranged(df.select(*names), order, rows_per_range)
+    starts, total = {}, 0
+    for r, size in _sizes(ranged).items():
+        starts[r] = total
+        total += size
     if total == 0:
-        keys.unpersist()
         return df.withColumn(tile_col, F.lit(None).cast("int"))
-    ranges = _range_count(total, rows_per_range)
-    splits = _split_points(keys, order, total, ranges) if ranges > 1 else []
-    ranged = keys.withColumn("_range", _range_index(order, splits) if splits else F.lit(0))
-
-    sizes = dict(ranged.groupBy("_range").count().collect()) if splits else {0: total}
-    starts, running = {}, 0
-    for r in sorted(sizes):
-        starts[r] = running
-        running += sizes[r]
 
     wanted = {}
     for rank in tile_cut_ranks(total, n):
@@ -191,8 +143,6 @@ def equal_count_tiles(
         r = max(k for k in starts if starts[k] < rank)
         cuts.append(cut_keys[(r, rank - starts[r])])
 
-    keys.unpersist()
-
     tile = F.lit(1)
     for key in cuts:
         # a row strictly after a cut key belongs to a later tile
@@ -221,43 +171,23 @@ def group_sequence(
     order. A group holding a large share of all rows is numbered across many tasks.
     """
     spec = [(group, False)] + [(c, False) for c in order]
-    order_cols = _order_columns(spec[1:])
-    total = df.count()
-    ranges = _range_count(total, rows_per_range)
-    splits = _split_points(df, spec, total, ranges) if ranges > 1 else []
-    if not splits:
-        w = Window.partitionBy(group).orderBy(*order_cols)
-        return df.withColumn(seq_col, F.row_number().over(w))
-
-    ranged = df.withColumn("_range", _range_index(spec, splits))
-    local = F.row_number().over(Window.partitionBy("_range", group).orderBy(*order_cols))
-    ranged = ranged.withColumn("_local", local)
-
-    cut_groups = sorted({s[0] for s in splits if s[0] is not None})
-    has_null_group = any(s[0] is None for s in splits)
-    member = F.col(group).isin(cut_groups) if cut_groups else F.lit(False)
-    if has_null_group:
-        member = member | F.col(group).isNull()
-    counts = df.filter(member).withColumn("_range", _range_index(spec, splits)).groupBy(group, "_range").count().collect()
-    per_group = {}
-    for row in counts:
-        per_group.setdefault(row[group], []).append((row["_range"], row["count"]))
+    ranged = _ranged(df, spec, rows_per_range)
+    local = F.row_number().over(Window.partitionBy("_range", group).orderBy(*_order_columns(spec[1:])))
+    parts = ranged.groupBy(group, "_range").agg(F.count("*").alias("_n"))
+    # groups found in several ranges: no more than there are ranges
+    several = parts.groupBy(group).agg(F.collect_list(F.struct("_range", "_n")).alias("_parts")).filter(F.size("_parts") > 1)
     offsets = []
-    for g, parts in per_group.items():
+    for row in several.collect():
         running = 0
-        for r, c in sorted(parts):
-            offsets.append((g, r, running))
-            running += c
-    spark = df.sparkSession
-    group_type = df.schema[group].dataType.simpleString()
-    table = spark.createDataFrame(offsets, f"_g {group_type}, _r int, _offset long")
-    joined = ranged.join(
-        F.broadcast(table),
-        F.col(group).eqNullSafe(F.col("_g")) & (F.col("_range") == F.col("_r")),
-        "left",
-    )
-    seq = (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
-    return joined.withColumn(seq_col, seq).drop("_range", "_local", "_g", "_r", "_offset")
+        for r, n in sorted(row["_parts"]):
+            offsets.append((row[group], r, running))
+            running += n
+    kind = df.schema[group].dataType.simpleString()
+    table = df.sparkSession.createDataFrame(offsets, f"_g {kind}, _r int, _offset long")
+    same = F.col(group).eqNullSafe(F.col("_g")) & (F.col("_range") == F.col("_r"))
+    joined = ranged.withColumn("_local", local).join(F.broadcast(table), same, "left")
+    seq = (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int")
+    return joined.select(*df.columns, seq.alias(seq_col))
 
 
 def nth_in_group(df: DataFrame, group: str, order: list[str], n: int = 2) -> DataFrame:
@@ -274,27 +204,16 @@ def global_position(
 ) -> DataFrame:
     """Add ``col``: the 1-based place of each row in the global ``order``.
 
-    Rows are ranged by sampled split points, numbered within their range, and shifted by
-    the row count of the earlier ranges. Keys should be unique; equal keys get distinct
-    positions in an arbitrary order.
+    Keys should be unique; equal keys get distinct positions in an arbitrary order.
     """
-    keys = df.select(*[c for c, _ in order]).persist(StorageLevel.MEMORY_AND_DISK)
-    total = keys.count()
-    ranges = _range_count(total, rows_per_range)
-    splits = _split_points(keys, order, total, ranges) if ranges > 1 else []
-    index = _range_index(order, splits) if splits else F.lit(0)
-    sizes = dict(keys.withColumn("_range", index).groupBy("_range").count().collect()) if splits else {}
-    keys.unpersist()
-    ranged = df.withColumn("_range", index)
+    ranged = _ranged(df, order, rows_per_range)
+    offsets, running = [], 0
+    for r, size in _sizes(ranged).items():
+        offsets.append((r, running))
+        running += size
     local = F.row_number().over(Window.partitionBy("_range").orderBy(*_order_columns(order)))
-    if not splits:
-        return ranged.withColumn(col, local.cast("bigint")).drop("_range")
-    starts, running = [], 0
-    for r in sorted(sizes):
-        starts += [F.lit(r), F.lit(running)]
-        running += sizes[r]
-    offset = F.element_at(F.create_map(*starts), F.col("_range"))
-    return ranged.withColumn(col, (local + offset).cast("bigint")).drop("_range")
+    placed = _with_offsets(ranged.withColumn("_local", local), offsets, "long")
+    return placed.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("bigint").alias(col))
 
 
 def small_report_position(df: DataFrame, order: list[Column], col: str = "position") -> DataFrame:
@@ -316,30 +235,15 @@ def max_before(
     """Add ``col``: the largest ``value`` among rows whose numeric ``order`` is strictly
     smaller (NULL when there is none).
 
-    Rows are ranged by sampled split points on ``order``; rows with equal keys always share
-    a range, so every strictly earlier row is either earlier in the row's own range, where a
-    window partitioned by range takes the maximum, or in an earlier range, whose maxima come
-    from a per-range aggregate of at most ``MAX_RANGES`` rows.
+    Every strictly earlier row is either earlier in the row's own range, where a window
+    takes the maximum, or in an earlier range, whose maxima are in a table of ranges.
     """
-    spec = [(order, False)]
-    keys = df.select(order, value).persist(StorageLevel.MEMORY_AND_DISK)
-    total = keys.count()
-    ranges = _range_count(total, rows_per_range)
-    splits = _split_points(keys, spec, total, ranges) if ranges > 1 else []
-    index = _range_index(spec, splits) if splits else F.lit(0)
-    range_max = dict(keys.withColumn("_range", index).groupBy("_range").agg(F.max(value)).collect()) if splits else {}
-    keys.unpersist()
+    ranged = _ranged(df, [(order, False)], rows_per_range)
+    offsets, running = [], None
+    for r, highest in sorted(ranged.groupBy("_range").agg(F.max(value)).collect()):
+        offsets.append((r, running))
+        running = max((m for m in (running, highest) if m is not None), default=None)
     earlier = Window.partitionBy("_range").orderBy(F.col(order).asc_nulls_first())
     local = F.max(value).over(earlier.rangeBetween(Window.unboundedPreceding, -1))
-    ranged = df.withColumn("_range", index)
-    pairs, running = [], None
-    for r in range(len(splits) + 1):
-        if running is not None:
-            pairs += [F.lit(r), F.lit(running)]
-        m = range_max.get(r)
-        if m is not None and (running is None or m > running):
-            running = m
-    if not pairs:
-        return ranged.withColumn(col, local).drop("_range")
-    offset = F.element_at(F.create_map(*pairs), F.col("_range"))
-    return ranged.withColumn(col, F.greatest(local, offset)).drop("_range")
+    placed = _with_offsets(ranged.withColumn("_local", local), offsets, df.schema[value].dataType.simpleString())
+    return placed.select(*df.columns, F.greatest("_local", "_offset").alias(col))

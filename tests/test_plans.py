@@ -42,9 +42,7 @@ def test_late_feed_profile_reads_only_used_order_columns(spark, small_dir):
 def test_customer_scale_rankings_avoid_single_partition(spark, small_dir):
     """Rankings over customers or orders never gather every row into one task.
 
-    Positions and running maxima are windows per range of sampled split points; an input
-    of at most ``rows_per_range`` rows is one range and is planned as one partition, which
-    is bounded, so the ranged stages are checked here with a small range size.
+    Positions and running maxima are windows per range, whatever the size of the input.
     """
     orders = orders_in(spark, small_dir)
     values = customer_order_stats(orders)

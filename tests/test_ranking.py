@@ -77,3 +77,11 @@ def test_max_before_against_brute_force(spark, n_rows, per_range):
     for i, k, _ in rows:
         earlier = [v for _, k2, v in rows if k2 < k and v is not None]
         assert out[i] == (max(earlier) if earlier else None)
+
+
+def test_hot_group_over_many_ranges(spark):
+    """More than 512 ranges, most of them within one group."""
+    df = spark.range(1800).selectExpr("if(id % 3 = 0, id % 40, -1) as g", "id % 700 as day", "id as oid")
+    ours = group_sequence(df, "g", ["day", "oid"], "seq", rows_per_range=3)
+    ref = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("day", "oid")))
+    assert sorted(ours.collect()) == sorted(ref.collect())
