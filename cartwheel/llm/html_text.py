@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import html
+import itertools
 import math
 import re
 from collections import Counter
@@ -137,6 +138,14 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
             total, since = 0.0, i + 1
         elif total > best:
             best, start, end = total, since, i + 1
+    # a short ending after an advert cannot win its cost back, so the stretch is widened to
+    # the whole of the part that holds it
+    shared = tuple(x[0] for x in itertools.takewhile(lambda x: len({*x}) == 1, zip(*(c for n, t, c in tokens[start:end] if t.strip() and word_score(c) > 0), strict=False)))
+    if {*shared} - {"body"}:
+        while start and tokens[start - 1][2][: len(shared)] == shared:
+            start -= 1
+        while end < len(tokens) and tokens[end][2][: len(shared)] == shared:
+            end += 1
     blocks, line = [], []
     for name, text, context in tokens[start:end]:
         if name and name not in INLINE:

@@ -9,6 +9,8 @@ the ordinary words around them. Everything is built-in column functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ MIN_RATIO, MIN_RATIO_PER_CHAR = 12.0, 0.5
 TRAINING_DOCS = 4000
 #: Imagined occurrences of each character pair, so unseen pairs keep a probability.
 PRIOR = 0.5
+#: Share of random strings taken to use all characters alike.
+UNIFORM = 0.3
 
 SPAN = "struct<start:int,kind:int,end:int>"
 
@@ -64,8 +68,6 @@ def train_markov(samples: DataFrame) -> list[float]:
     The list has 128 x 128 entries, at 128 * first + second. Pairs are counted in Spark; only
     the counts, at most two per pair, reach this process.
     """
-    import math
-
     pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, F.lit(2)))
     counts = samples.filter(F.length("value") >= 2).select("is_random", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").count()
     seen: dict[bool, dict[int, dict[int, int]]] = {True: {}, False: {}}
@@ -76,7 +78,9 @@ def train_markov(samples: DataFrame) -> list[float]:
 
     def logp(kind: bool, a: int, b: int) -> float:
         after = seen[kind].get(a, {})
-        return math.log((after.get(b, 0) + PRIOR) / (sum(after.values()) + PRIOR * alphabet))
+        p = (after.get(b, 0) + PRIOR) / (sum(after.values()) + PRIOR * alphabet)
+        # samples of random strings may lack whole alphabets, so some are taken to be uniform
+        return math.log((1 - UNIFORM) * p + UNIFORM / alphabet if kind else p)
 
     return [logp(True, a, b) - logp(False, a, b) for a in range(128) for b in range(128)]
 

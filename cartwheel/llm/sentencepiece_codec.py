@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import os
 import re
+from array import array
 from collections.abc import Callable
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,13 @@ from cartwheel.llm.tables import scan
 SPACE = "▁"
 #: A run of spaces with the word after it, a line break, or spaces before a line break.
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
+#: The same for vocabularies without a piece that has one of these signs after a letter.
+FINE_CHUNK = re.compile(r" *(?:[A-Za-zÀ-ɏ]+(?=[.,!#$%&*|])|[^ \n]+)| +|\n")
 #: Distinct chunks a worker remembers before it starts afresh, and the longest one it keeps.
 REMEMBERED = 300_000
 LONGEST = 64
+#: Characters up to which a chunk's agenda is a plain list; longer ones use a heap.
+SHORT = 40
 #: Texts encoded at once; an Arrow batch may hold many more.
 SLICE = 200
 
@@ -48,6 +55,7 @@ class Codec:
         self.bytes = {self.raw[i][0]: i for i in ids if lib.is_byte(i)}
         if any(" " in p.lstrip(" ") or "\n" in p for p in self.scores):
             raise ValueError("pieces of this vocabulary span words, so texts cannot be cut at spaces")
+        self.chunk = CHUNK if any(re.search(r"[A-Za-zÀ-ɏ][.,!#$%&*|]", p) for p in self.scores) else FINE_CHUNK
         self.end = np.array([lib.eos_id()], np.int32).tobytes()
         self.seen: dict[str, bytes] = {}
         self.differing: set[str] = set()
@@ -55,7 +63,19 @@ class Codec:
     def merge(self, chunk: str) -> list[int]:
         """Ids of one chunk, by the agenda of adjacent pairs."""
         symbols, last, scores = list(chunk), len(chunk) - 1, self.scores
-        if last > 0:
+        if 0 < last < SHORT:
+            # a list serves as agenda: one place per pair, infinite if it forms no piece
+            find = scores.get
+            agenda = [find(a + b, inf) for a, b in itertools.pairwise(chunk)]
+            while agenda and (best := min(agenda)) < inf:
+                i = agenda.index(best)
+                symbols[i] += symbols.pop(i + 1)
+                agenda.pop(i)
+                if i < len(agenda):
+                    agenda[i] = find(symbols[i] + symbols[i + 1], inf)
+                if i:
+                    agenda[i - 1] = find(symbols[i - 1] + symbols[i], inf)
+        elif last > 0:
             before, after = list(range(-1, last)), list(range(1, last + 2))
             agenda = [(s, i, i + 1, 2) for i in range(last) if (s := scores.get(chunk[i : i + 2])) is not None]
             heapq.heapify(agenda)
@@ -90,16 +110,16 @@ class Codec:
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
         seen, long, new = self.seen, {}, []
-        chunked = [CHUNK.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
+        chunked = [self.chunk.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         for chunks in chunked:
             for c in chunks:
                 if c not in seen and c not in long:
                     ids = self.merge(c)
-                    (seen if len(c) <= LONGEST else long)[c] = np.array(ids, np.int32).tobytes()
+                    (seen if len(c) <= LONGEST else long)[c] = array("i", ids).tobytes()
                     new.append(c)
         known = {**seen, **long} if long and len(long) * 20 > len(seen) else None
         for c, ids in zip(new, self._library(new), strict=True):
-            if (seen.get(c) or long[c]) != np.array(ids, np.int32).tobytes():
+            if (seen.get(c) or long[c]) != array("i", ids).tobytes():
                 self.differing.add(c)
         find = known.__getitem__ if known else (lambda c: seen.get(c) or long[c]) if long else seen.__getitem__
         encoded = [b"".join(map(find, chunks)) + self.end for chunks in chunked]
