@@ -32,7 +32,7 @@ CHUNK = re.compile(r" *[^ \n]+| +|\n")
 #: The same for vocabularies without a piece that has one of these signs after a letter.
 FINE_CHUNK = re.compile(r" *(?:[A-Za-zÀ-ɏ]+(?=[.,!#$%&*|])|[^ \n]+)| +|\n")
 #: Distinct chunks a worker remembers before it starts afresh, and the longest one it keeps.
-REMEMBERED = 300_000
+REMEMBERED = 900_000
 LONGEST = 64
 #: Characters up to which a chunk's agenda is a plain list; longer ones use a heap.
 SHORT = 40
