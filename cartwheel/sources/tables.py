@@ -1,14 +1,16 @@
 """Scans of the shop tables with declared schemas.
 
-Each scan checks the file's own column types against the declared ones before reading, so
-a table whose columns do not match is an error rather than a silent cast. Reads are plain
-Parquet scans: Catalyst prunes columns and pushes filters into them.
+Each scan checks the column types of every file against the declared ones before reading, so
+a table with a file whose columns do not match is an error rather than a silent cast. Reads are
+plain Parquet scans: Catalyst prunes columns and pushes filters into them.
 """
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from cartwheel import schema as S
 
@@ -30,9 +32,54 @@ def _check(found: StructType, declared: StructType, path: str) -> None:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
+# Per type, a value below or above all real ones, as a SQL literal. It stands in for a column
+# that a file does not have.
+ABSENT = {
+    "bigint": "-9223372036854775807L",
+    "int": "-2147483647",
+    "string": "'\U0010ffff'",
+    "date": "DATE'0001-01-01'",
+    "timestamp": "TIMESTAMP'0001-01-01 00:00:00'",
+}
+
+
+def _absent(kind: DataType) -> str:
+    if isinstance(kind, DecimalType):
+        return f"-{'9' * (kind.precision - kind.scale)}.{'9' * kind.scale}BD"
+    return ABSENT[kind.simpleString()]
+
+
+def _check_every_file(spark: SparkSession, path: str, declared: StructType) -> None:
+    """Raise unless every file has all declared columns with their types.
+
+    Both steps are Spark jobs over the file footers. Merging the schemas finds types that
+    differ. For missing columns, the table is read with a default that no stored value has,
+    and filtered for it: row statistics rule out all files that have the columns.
+    """
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as e:
+        raise SchemaMismatch(f"{path}: files differ in their column types") from e
+    _check(merged, declared, path)
+    marks = {f.name: _absent(f.dataType) for f in declared.fields}
+    marked = StructType([StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": marks[f.name]}) for f in declared.fields])
+    lacks = {name: F.col(name) == F.expr(mark) for name, mark in marks.items()}
+    any_lacks = F.lit(False)
+    for lack in lacks.values():
+        any_lacks = any_lacks | lack
+    found = (
+        spark.read.schema(marked).parquet(path).filter(any_lacks)
+        .agg(*[F.min(F.when(lack, F.col("_metadata.file_path"))).alias(name) for name, lack in lacks.items()])
+        .first()
+    )
+    problems = [f"missing column {name} in {file}" for name, file in found.asDict().items() if file]
+    if problems:
+        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+
+
 def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read a Parquet table with a declared schema after checking the stored one."""
-    _check(spark.read.parquet(path).schema, declared, path)
+    """Read a Parquet table with a declared schema after checking that of its files."""
+    _check_every_file(spark, path, declared)
     return spark.read.schema(declared).parquet(path)
 
 
