@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
@@ -90,39 +90,64 @@ QUARANTINE_SCHEMA = StructType(
         StructField("watermark_date", DateType()),
     ]
 )
-PROGRESS_SCHEMA = StructType([StructField("max_order_date", DateType())])
+# What a batch leaves for later ones: the latest arrival so far in microseconds, the latest order
+# date up to and including that moment, and the latest order date of rows recorded before it.
+PROGRESS_SCHEMA = StructType(
+    [
+        StructField("last_arrival", LongType()),
+        StructField("max_order_date", DateType()),
+        StructField("max_date_before_last", DateType()),
+    ]
+)
 
 
 def mark_late_rows(
     batch: DataFrame,
-    carried_max_date,
+    carried: Row | None,
     lateness_days: int = ALLOWED_LATENESS_DAYS,
     rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add ``watermark_date`` and ``is_late`` to the rows of one micro-batch.
 
     A row's watermark is the latest order date among rows recorded strictly earlier (in
-    earlier batches, summarised by ``carried_max_date``, or earlier in this batch), less
-    ``lateness_days``. A row without an order date, or dated before its watermark, is late.
+    earlier batches, summarised by ``carried``, or earlier in this batch), less
+    ``lateness_days``. Rows recorded at the moment at which the earlier batches ended do not
+    count each other. A row without an order date, or dated before its watermark, is late.
     The latest earlier date within the batch is a distributed running maximum over arrival
     ranges (``max_before``), so a large micro-batch is never ordered in one task.
     """
     with_arrival = batch.withColumn("_arrival", F.unix_micros(F.col("recorded_at")))
     ranked = max_before(with_arrival, "_arrival", "order_date", "_prior", rows_per_range)
     prior = F.col("_prior")
-    if carried_max_date is not None:
-        prior = F.greatest(prior, F.lit(carried_max_date).cast("date"))
+    if carried is not None:
+        later = F.col("_arrival") > F.lit(carried.last_arrival)
+        before = F.when(later, F.lit(carried.max_order_date).cast("date"))
+        prior = F.greatest(prior, before.otherwise(F.lit(carried.max_date_before_last).cast("date")))
     marked = ranked.withColumn("watermark_date", F.date_sub(prior, lateness_days)).drop("_arrival", "_prior")
     late = F.col("order_date").isNull() | F.coalesce(F.col("order_date") < F.col("watermark_date"), F.lit(False))
     return marked.withColumn("is_late", late)
 
 
+def _progress(batch: DataFrame, carried: Row | None) -> tuple:
+    """The progress row after ``batch``, in the order of ``PROGRESS_SCHEMA``."""
+    at = F.unix_micros("recorded_at")
+    last = batch.agg(F.max(at)).first()[0]
+    if carried is not None:
+        last = max(last or carried.last_arrival, carried.last_arrival)
+    newest, before = batch.agg(F.max("order_date"), F.max(F.when(at < F.lit(last), F.col("order_date")))).first()
+    days, earlier = [newest], [before]
+    if carried is not None:
+        days.append(carried.max_order_date)
+        earlier.append(carried.max_order_date if carried.last_arrival < last else carried.max_date_before_last)
+    return last, *(max((d for d in ds if d is not None), default=None) for ds in (days, earlier))
+
+
 def start_late_order_quarantine(
     feed: DataFrame, out_dir: str, checkpoint: str, lateness_days: int = ALLOWED_LATENESS_DAYS
 ) -> StreamingQuery:
     """Split the feed into on-time rows (written onward) and late rows (quarantined).
 
-    The latest order date seen so far is carried between micro-batches in a one-row-per-
+    The latest order dates seen so far are carried between micro-batches in a one-row-per-
     batch progress table, so a restart resumes with the same split.
     """
     spark = feed.sparkSession
@@ -131,13 +156,11 @@ def start_late_order_quarantine(
 
     def split(batch: DataFrame, batch_id: int) -> None:
         earlier = read_table(spark, progress_path, PROGRESS_SCHEMA, before_batch=batch_id)
-        carried = earlier.agg(F.max("max_order_date")).first()[0]
+        carried = earlier.filter("last_arrival IS NOT NULL").orderBy(F.col(BATCH_COLUMN).desc()).first()
         marked = mark_late_rows(batch, carried, lateness_days).persist()
         write_batch(marked.filter("is_late").select(*QUARANTINE_SCHEMA.fieldNames()), late_path, batch_id)
         write_batch(marked.filter("NOT is_late").select(*ORDER_COLUMNS), onward_path, batch_id)
-        high = marked.agg(F.max("order_date")).first()[0]
-        best = max([d for d in (carried, high) if d is not None], default=None)
-        write_batch(spark.createDataFrame([(best,)], PROGRESS_SCHEMA), progress_path, batch_id)
+        write_batch(spark.createDataFrame([_progress(marked, carried)], PROGRESS_SCHEMA), progress_path, batch_id)
         marked.unpersist()
 
     return feed.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -126,6 +126,18 @@ def test_late_quarantine(spark, files_per_batch, stop_after):
     assert sorted(got, key=str) == _late_brute_force(_all_rows())
 
 
+def test_late_quarantine_with_one_arrival_time_in_two_batches(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up rows: orders 3 and 4 arrive in the same moment, one in each batch
+    files = [[_order(1, 0, 0), _order(2, 1, 2), _order(3, 5, 30)], [_order(4, 5, 1), _order(5, 6, 3), _order(6, 7, 29)]]
+    for rows in files:
+        _land(spark, f"{run}/feed", [rows])
+        run_to_end(SO.start_late_order_quarantine(feed_stream(spark, f"{run}/feed", PURCHASES, 1), f"{run}/o", f"{run}/ck"))
+    got = sorted((tuple(r) for r in SO.quarantined_rows(spark, f"{run}/o").collect()), key=str)
+    assert got == _late_brute_force([r for f in files for r in f])
+    assert [r[0] for r in got] == [5]
+
+
 def _after(minutes):
     return T0 + dt.timedelta(minutes=minutes)
 
