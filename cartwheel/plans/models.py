@@ -6,12 +6,14 @@
 
 Training and scoring are MLlib pipelines (distributed feature encoding, L-BFGS logistic
 regression, k-means||), and evaluation is a distributed area under the ROC curve on a
-held-out, later time window, compared with a simple rate-per-group baseline.
+held-out, later time window, compared with a simple rate-per-group baseline. The jobs write
+the figures as a table beside the scores.
 """
 
 from __future__ import annotations
 
-import logging
+import json
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
@@ -28,10 +30,9 @@ from cartwheel.operators import aggregates as A
 from cartwheel.operators.orders import discount_band, not_cancelled
 from cartwheel.plans.feed import order_dedup
 from cartwheel.plans.retention import cohort_second_order
+from cartwheel.session import materialized, scratch_path
 from cartwheel.sources.tables import customers_in, orders_in
 
-log = logging.getLogger(__name__)
-
 RETENTION_TRAIN_BEFORE = "2025-06-01"
 RETENTION_EVAL = ("2025-06-01", "2025-10-02")
 RETURN_TRAIN_BEFORE = "2025-10-01"
@@ -48,11 +49,11 @@ class ScoredModel:
 
 
 def _categorical_stages(columns: list[str]):
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-           for c in columns]
+    idx = StringIndexer(inputCols=columns, outputCols=[f"{c}_idx" for c in columns], handleInvalid="keep",
+                        stringOrderType="alphabetAsc")
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns],
                         handleInvalid="keep")
-    return idx + [enc], [f"{c}_vec" for c in columns]
+    return [idx, enc], [f"{c}_vec" for c in columns]
 
 
 def _probability(col: str = "probability") -> Column:
@@ -105,6 +106,7 @@ def rfm_kmeans_segments(customers: DataFrame, orders: DataFrame, k: int = 4, as_
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment"),
     ])
+    feats = materialized(feats, "rfm_features")
     model = pipeline.fit(feats)
     return model.transform(feats).select(
         "customer_id", "recency_days", "frequency", "monetary", F.col("segment").cast("int").alias("segment")
@@ -181,14 +183,19 @@ def retention_propensity(customers: DataFrame, orders: DataFrame) -> ScoredModel
         "train_rows": train.count(),
         "eval_rows": evaluation.count(),
     }
-    log.info("retention propensity evaluation: %s", metrics)
     return ScoredModel(scored.select("customer_id", "retention_probability"), metrics)
 
 
 # ---------------------------------------------------------------------------------------
 # Return risk
 
-_ORDER_CATEGORIES = ["product_category", "shipping_method", "payment_method", "discount_bucket"]
+# Candidate feature sets (labels, numbers), simplest first.
+ORDER_FEATURE_SETS = (
+    (("discount_bucket",), ()),
+    (("discount_bucket", "product_category"), ()),
+    (("discount_bucket", "product_category", "shipping_method", "payment_method"), ("discount", "qty", "log_price")),
+)
+RETURN_VALIDATE_FROM = "2025-04-01"
 
 
 def order_features(orders: DataFrame) -> DataFrame:
@@ -202,32 +209,64 @@ def order_features(orders: DataFrame) -> DataFrame:
     )
 
 
+def _return_model(categories, numbers) -> Pipeline:
+    stages, vecs = _categorical_stages(list(categories))
+    return Pipeline(stages=stages + [
+        VectorAssembler(inputCols=vecs + list(numbers), outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50),
+    ])
+
+
+def auc_error(auc: float, positives: int, negatives: int) -> float:
+    """Standard error of an area under the ROC curve, by Hanley and McNeil."""
+    q1, q2 = auc / (2 - auc), 2 * auc * auc / (1 + auc)
+    spread = auc * (1 - auc) + (positives - 1) * (q1 - auc * auc) + (negatives - 1) * (q2 - auc * auc)
+    return math.sqrt(max(spread, 0.0) / (positives * negatives))
+
+
+def choose_return_features(train: DataFrame) -> tuple:
+    """The simplest feature set that validates within two standard errors of the best.
+
+    The sets are fitted on the earlier part of the training orders and scored on the later part.
+    Two errors ask for evidence at about the 95 % level before band rates give way to more.
+    """
+    cut = F.lit(RETURN_VALIDATE_FROM).cast("date")
+    fit_part, check_part = train.filter(F.col("order_date") < cut), train.filter(F.col("order_date") >= cut)
+    counts = {r["label"]: r["count"] for r in check_part.groupBy("label").count().collect()}
+    if len(counts) < 2 or fit_part.isEmpty():
+        return ORDER_FEATURE_SETS[0]
+    aucs = []
+    for features in ORDER_FEATURE_SETS:
+        scored = _return_model(*features).fit(fit_part).transform(check_part)
+        aucs.append(_auc(scored.select("label", _probability().alias("p")), "p"))
+    best = max(aucs)
+    good = best - 2 * auc_error(best, counts[1.0], counts[0.0])
+    return next(f for f, auc in zip(ORDER_FEATURE_SETS, aucs) if auc >= good)
+
+
 def return_risk(orders: DataFrame) -> ScoredModel:
     """Score every current order's chance of return; train on placed orders before the cut-off
     and evaluate on the following quarter."""
     used = ["order_id", "order_date", "order_status", "product_category", "shipping_method", "payment_method",
             "discount_percent", "quantity", "unit_price"]
-    feats = order_features(order_dedup(orders, used))
+    feats = materialized(order_features(order_dedup(orders, used)), "return_features")
     labelled = feats.filter(not_cancelled()).withColumn(
         "label", (F.col("order_status") == L.RETURNED).cast("double")
     )
     train = labelled.filter(F.col("order_date") < F.lit(RETURN_TRAIN_BEFORE).cast("date"))
-    stages, vecs = _categorical_stages(_ORDER_CATEGORIES)
-    model = Pipeline(stages=stages + [
-        VectorAssembler(inputCols=vecs + ["discount", "qty", "log_price"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50),
-    ]).fit(train)
+    features = choose_return_features(train)
+    model = _return_model(*features).fit(train)
     scored = model.transform(feats).select("order_id", _probability().alias("return_probability"))
     lo, hi = RETURN_EVAL
     in_eval = F.col("order_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
     evaluation = model.transform(labelled.filter(in_eval)).select("label", _probability().alias("p"))
     metrics = {
+        "features": [*features[0], *features[1]],
         "model_auc": _auc(evaluation, "p"),
         "baseline_auc": _auc(_group_rate_baseline(train, labelled.filter(in_eval), "discount_bucket"), "baseline_score"),
         "train_rows": train.count(),
         "eval_rows": evaluation.count(),
     }
-    log.info("return risk evaluation: %s", metrics)
     return ScoredModel(scored, metrics)
 
 
@@ -239,9 +278,25 @@ def run_rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_kmeans_segments(customers_in(spark, data_dir), orders_in(spark, data_dir))
 
 
-def run_retention_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention_propensity(customers_in(spark, data_dir), orders_in(spark, data_dir)).scores
+def write_scored(model: ScoredModel, out_dir: str) -> DataFrame:
+    """Write ``out_dir/scores`` and ``out_dir/evaluation``; the scores, read back.
+
+    The evaluation table has one row per figure: its name, and its value as JSON.
+    """
+    model.scores.write.parquet(f"{out_dir}/scores")
+    spark = model.scores.sparkSession
+    figures = [(name, json.dumps(value)) for name, value in model.metrics.items()]
+    spark.createDataFrame(figures, "figure string, value string").coalesce(1).write.parquet(f"{out_dir}/evaluation")
+    return spark.read.parquet(f"{out_dir}/scores")
+
+
+def run_retention_propensity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scores of all customers; they and the evaluation figures are written to ``out_dir``, by
+    default a new folder under the checkpoint folder."""
+    model = retention_propensity(customers_in(spark, data_dir), orders_in(spark, data_dir))
+    return write_scored(model, out_dir or scratch_path(spark, "retention_propensity"))
 
 
-def run_return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return return_risk(orders_in(spark, data_dir)).scores
+def run_return_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scores of all orders, written with the evaluation figures as for the retention scores."""
+    return write_scored(return_risk(orders_in(spark, data_dir)), out_dir or scratch_path(spark, "return_risk"))

@@ -1,27 +1,33 @@
 """Models: every row scored, and held-out AUC no worse than the simple group-rate baseline."""
 
+import json
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans import models as M
+from cartwheel.session import scratch_path
 from cartwheel.sources.tables import customers_in, orders_in
 
 
 def test_retention_propensity(spark, medium_dir):
-    result = M.retention_propensity(customers_in(spark, medium_dir), orders_in(spark, medium_dir))
-    scores = result.scores
+    out = scratch_path(spark, "propensity-test")
+    scores = M.run_retention_propensity(spark, medium_dir, out)
     assert scores.count() == customers_in(spark, medium_dir).count()
     assert scores.filter(F.col("retention_probability").isNull() | (F.col("retention_probability") < 0)
                          | (F.col("retention_probability") > 1)).count() == 0
-    m = result.metrics
+    m = {r.figure: json.loads(r.value) for r in spark.read.parquet(f"{out}/evaluation").collect()}
     assert m["model_auc"] >= m["baseline_auc"] - 0.01, m
 
 
-def test_return_risk(spark, medium_dir):
-    result = M.return_risk(orders_in(spark, medium_dir))
-    scores = result.scores
-    assert scores.count() == orders_in(spark, medium_dir).select("order_id").distinct().count()
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_return_risk(spark, data_root, size):
+    data_dir, out = os.path.join(data_root, size), scratch_path(spark, "return-risk-test")
+    scores = M.run_return_risk_model(spark, data_dir, out)
+    assert scores.count() == orders_in(spark, data_dir).select("order_id").distinct().count()
     assert scores.filter(F.col("return_probability").isNull()).count() == 0
-    m = result.metrics
+    m = {r.figure: json.loads(r.value) for r in spark.read.parquet(f"{out}/evaluation").collect()}
     assert m["model_auc"] >= m["baseline_auc"] - 0.01, m
 
 
