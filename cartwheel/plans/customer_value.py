@@ -133,6 +133,12 @@ def winback_list(segments: DataFrame, k: int | None = None) -> DataFrame:
     return _ranked_list(picked, k)
 
 
+def customer_lifecycle(customers: DataFrame, orders: DataFrame, as_of: str = L.AS_OF) -> DataFrame:
+    """Customers with their order statistics and lifecycle status, for reports without spend tiles."""
+    base = A.customer_base(customers, A.customer_order_stats(orders), as_of)
+    return base.withColumn("lifecycle_status", lifecycle_label())
+
+
 def lifecycle_distribution(segments: DataFrame) -> DataFrame:
     """Count and share of customers per lifecycle status (at most four rows)."""
     counts = segments.groupBy("lifecycle_status").agg(F.count(F.lit(1)).alias("customer_count"))
@@ -288,7 +294,7 @@ def run_winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_lifecycle_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle_distribution(_segments(spark, data_dir))
+    return lifecycle_distribution(customer_lifecycle(customers_in(spark, data_dir), orders_in(spark, data_dir)))
 
 
 def run_tier_spend_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +302,7 @@ def run_tier_spend_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_channel_value_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channel_value_mix(_segments(spark, data_dir))
+    return channel_value_mix(customer_lifecycle(customers_in(spark, data_dir), orders_in(spark, data_dir)))
 
 
 # ---------------------------------------------------------------------------------------
