@@ -154,8 +154,9 @@ def codec_functions(model: bytes) -> tuple[Callable[[str], Column], Callable[[st
         return pa.StructArray.from_arrays([ids, pa.array(agrees, pa.bool_())], names=["ids", "agrees"])
 
     def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        return pa.array([None if row is None else codec.decode(row) for row in (x.as_py() for x in ids)], pa.string())
+        codec, values = _codec(model), ids.values.to_numpy()
+        spans = zip(itertools.pairwise(ids.offsets.to_pylist()), ids.is_valid().to_pylist(), strict=True)
+        return pa.array([codec.decode(values[a:b].tolist()) if there else None for (a, b), there in spans], pa.string())
 
     return F.arrow_udf(encode, "struct<ids:array<int>,agrees:boolean>"), F.arrow_udf(decode, "string")
 
