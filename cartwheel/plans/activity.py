@@ -100,12 +100,13 @@ def repeat_purchase_gaps(orders: DataFrame) -> DataFrame:
 def new_vs_repeat_revenue(orders: DataFrame) -> DataFrame:
     """Per month, rows and revenue of customers' first orders against their repeat orders.
 
-    A customer's first order is the smallest (date with unknown dates first, order id); it
+    A customer's first order is the smallest (date with unknown dates first, order id), and of
+    its deliveries the one with the smallest subtotal, so that every run takes the same; it
     is found with a per-customer ``min_by`` aggregate, and repeat figures are the month
     totals less the first-order figures, so no per-customer window is needed.
     """
     placed = exclude_cancelled(orders).filter(F.col("customer_id").isNotNull())
-    key = F.struct(F.col("order_date").isNotNull(), F.col("order_date"), F.col("order_id"))
+    key = F.struct(F.col("order_date").isNotNull(), F.col("order_date"), F.col("order_id"), F.col("subtotal"))
     firsts = placed.groupBy("customer_id").agg(
         F.min_by(F.struct(month_start("order_date").alias("m"), F.col("subtotal").alias("s")), key).alias("f")
     )

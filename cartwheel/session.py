@@ -7,7 +7,6 @@ Only a local session without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,12 +73,3 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
