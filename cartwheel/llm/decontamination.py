@@ -3,8 +3,8 @@
 A question can leak with its numbers, names or units replaced. Texts are therefore brought to
 a template first: each number, name and unit becomes a typed placeholder. Windows of template
 words are joined by hash between documents and benchmark items, and a match counts only if
-the replacements are consistent: every value of the item stands for one value throughout the
-document. Everything is built-in column functions and joins.
+the replacements are consistent: every value of the item stands for one value throughout an
+occurrence. Everything is built-in column functions and joins.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from cartwheel.session import materialized
 #: Template words in a window, and the share of an item's windows that marks a leak.
 WINDOW = 8
 MIN_SHARE = 0.3
+#: Ordinary words that a window with changed values needs to tell anything.
+MIN_PLAIN = 2
+KEYS = ["doc_id", "text_hash", "item_id"]
 
 #: Units of measure that may follow a number.
 UNITS = (
@@ -56,19 +59,19 @@ def windows_of(codes: Column, make, window: int = WINDOW) -> Column:
 
 
 def _slotted(df: DataFrame, keys: list[str], window: int) -> DataFrame:
-    """One row per window: its hash, and the values in its placeholders with their places."""
+    """One row per window: its hash, its place, and the values in its placeholders."""
     words = df.select(*keys, template_words(F.col("text")).alias("words"))
     slots = F.transform("words", lambda w, i: F.when(_kind(F.col("words"), w, i).isNotNull(), w))
     rows = words.select(*keys, template_codes(F.col("words")).alias("codes"), slots.alias("slots"))
-    row = lambda code, i: F.struct(code.alias("hash"), F.array(*(F.get("slots", i + n) for n in range(window))).alias("slots"))
-    return rows.select(*keys, F.explode_outer(windows_of(F.col("codes"), row, window)).alias("w")).select(*keys, "w.hash", "w.slots")
+    row = lambda code, i: F.struct(code.alias("hash"), i.alias("place"), F.array(*(F.get("slots", i + n) for n in range(window))).alias("slots"))
+    return rows.select(*keys, F.explode_outer(windows_of(F.col("codes"), row, window)).alias("w")).select(*keys, "w.hash", "w.place", "w.slots")
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
     """Benchmark items found in documents.
 
     Returns doc_id, text_hash (which tells rows with the same or no key apart), item_id,
-    n_windows (distinct windows of the item that the document holds), share (of the item's
+    n_windows (distinct windows of the item in its fullest consistent occurrence), share (of the item's
     windows) and reparameterised (values differ). Items shorter than a window are compared
     as windows of their own length. Null or empty texts leak nothing.
     """
@@ -94,23 +97,44 @@ def _leaks(docs: DataFrame, items: DataFrame, window: int, min_share: float) ->
     hit = materialized(windows.join(broadcast_if_small(hashes), "hash", "left_semi").select("doc_id", "text_hash").distinct(), "benchmark-hits")
     same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
     suspects = rows.join(broadcast_if_small(hit.toDF("hit_id", "hit_hash")), same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    theirs = _slotted(suspects, ["doc_id", "text_hash"], window).withColumnRenamed("slots", "values")
-    matched = theirs.join(broadcast_if_small(known), "hash")
-    keys = ["doc_id", "text_hash", "item_id"]
-    # each value of the item must stand for one value in the document
+    theirs = _slotted(suspects, ["doc_id", "text_hash"], window).withColumnsRenamed({"slots": "values", "place": "doc_place"})
+    totals = known.groupBy("item_id").agg(F.countDistinct("hash").alias("total"), (F.max("place") + window).alias("length"))
+    matched = theirs.join(broadcast_if_small(known.join(broadcast_if_small(totals), "item_id")), "hash")
     pairs = F.filter(F.arrays_zip("slots", "values"), lambda p: p["slots"].isNotNull())
-    per_window = materialized(matched.groupBy(*keys, "hash").agg(F.flatten(F.collect_set(pairs)).alias("pairs")), "benchmark-windows")
-    swaps = per_window.select(*keys, F.explode("pairs").alias("p")).groupBy(*keys, "p.slots").agg(F.min("p.values").alias("low"), F.max("p.values").alias("high"))
-    clash = swaps.groupBy(*keys).agg(F.max(F.col("low") != F.col("high")).alias("clash"), F.max((F.col("low") != F.col("slots")) | (F.col("high") != F.col("slots"))).alias("changed"))
-    counts = per_window.groupBy(*keys).agg(F.count("*").alias("n_windows"))
-    totals = known.groupBy("item_id").agg(F.countDistinct("hash").alias("total"))
-    counts = counts.join(broadcast_if_small(totals), "item_id")
-    matches = [F.col(f"c.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
-    out = counts.alias("c").join(clash.alias("s"), matches[0] & matches[1] & matches[2], "left")
-    share = F.col("n_windows") / F.col("total")
-    clean = F.coalesce(F.col("clash"), F.lit(False))
-    out = out.select(*(f"c.{k}" for k in keys), "n_windows", share.alias("share"), F.coalesce("changed", F.lit(False)).alias("reparameterised"), clean.alias("clash"))
-    return out.filter((F.col("share") >= min_share) & ~F.col("clash")).drop("clash")
+    matched = matched.select(*KEYS, "total", "length", "hash", "place", (F.col("doc_place") - F.col("place")).alias("start"), pairs.alias("pairs"))
+    # placeholders alone fit any table of numbers, so such windows tell only with the item's own values
+    telling = (window - F.size("pairs") >= MIN_PLAIN) | ~F.exists("pairs", lambda p: p["slots"] != p["values"])
+    return _best(_by_share(matched.withColumn("telling", telling), min_share))
+
+
+def _by_share(matched: DataFrame, min_share: float) -> DataFrame:
+    """Items of which an occurrence holds enough windows, with consistent values.
+
+    Values are compared within an exact alignment, among alignments that start within an item's
+    length (a copy with words put in or left out), and over the whole document (scattered
+    parts). One consistent occurrence is enough, whatever else the document holds.
+    """
+    scope = lambda kind, at: F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at"))
+    near = F.col("start") / F.col("length")
+    scopes = F.array(scope("aligned", F.col("start")), scope("near", F.floor(near)), scope("near, shifted", F.floor(near + 0.5)), scope("document", F.lit(0)))
+    rows = matched.withColumn("scope", F.explode(scopes))
+    entry = lambda slot, value, hashed: F.struct(slot.cast("string").alias("slot"), value.cast("string").alias("value"), hashed.cast("long").alias("hash"))
+    none = F.lit(None)
+    held = entry(none, none, F.when(F.col("telling") | (F.col("scope.kind") == "document"), F.col("hash")))
+    entries = F.concat(F.array(held), F.transform("pairs", lambda p: entry(p["slots"], p["values"], none)))
+    group = [*KEYS, "total", "scope"]
+    # each value of the item must stand for one value in the occurrence
+    swaps = rows.select(*group, F.explode(entries).alias("e")).groupBy(*group, "e.slot", "e.hash").agg(F.min("e.value").alias("low"), F.max("e.value").alias("high"))
+    changed = F.max((F.col("low") != F.col("slot")) | (F.col("high") != F.col("slot")))
+    found = swaps.groupBy(*group).agg(F.count("hash").alias("n_windows"), F.max(F.col("low") != F.col("high")).alias("clash"), changed.alias("changed"))
+    found = found.withColumn("share", F.col("n_windows") / F.col("total")).filter((F.col("share") >= min_share) & ~F.coalesce("clash", F.lit(False)))
+    return found.select(*KEYS, "n_windows", "share", F.coalesce("changed", F.lit(False)).alias("changed"))
+
+
+def _best(found: DataFrame) -> DataFrame:
+    """One row per document and item: the occurrence with most windows, unchanged ones first."""
+    best = found.groupBy(*KEYS).agg(F.max(F.struct("n_windows", "share", (~F.col("changed")).alias("same"))).alias("b"))
+    return best.select(*KEYS, "b.n_windows", "b.share", (~F.col("b.same")).alias("reparameterised"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

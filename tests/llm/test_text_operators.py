@@ -144,6 +144,16 @@ def test_leaks_with_changed_numbers(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
 
 
+def test_one_consistent_occurrence_is_a_leak(spark):
+    row = "The table lists 3 5 8 13 21 34 55 89 144 233 as the first values"
+    item = "A train leaves at 9 and drives 40 km with 7 stops before it comes home to the old station"
+    bank = f"{item}. Next one. {item.replace('40', '60').replace('9', '11')}."
+    rows = [(1, row), (2, bank), (3, "Sales were " + " ".join(map(str, range(300, 340))))]
+    items = spark.createDataFrame([(7, row), (8, item)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.share, r.reparameterised) for r in decontamination.leaks(docs(spark, rows), items).collect()}
+    assert found == {(1, 7): (1.0, False), (2, 8): (1.0, False)}
+
+
 def test_licenses_are_inherited(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."),
