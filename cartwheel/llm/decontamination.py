@@ -20,6 +20,8 @@ WINDOW = 8
 MIN_SHARE = 0.3
 #: Ordinary words that a window with changed values needs to tell anything.
 MIN_PLAIN = 2
+#: Texts with a word in lower case, per text that opens a sentence with it, under which it is rare.
+RARE = 0.05
 KEYS = ["doc_id", "text_hash", "item_id"]
 
 #: Units of measure that may follow a number.
@@ -32,23 +34,46 @@ UNITS = (
 #: A capitalised word within a sentence is taken for a name and gets a mark in front.
 _NAME = r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})"
 _MARK = "\u0001"
-_WORD = _MARK + r"?\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
+#: One that opens a sentence gets another mark, as it may be an ordinary word.
+_OPENING = r"(?<![\p{L}\p{N}\x01])(?=\p{Lu}\p{Ll})"
+_OPENER = "\u0002"
+_WORD = r"[\x01\x02]?\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
 
 
 def template_words(text: Column) -> Column:
-    """The words of a text in lower case, names marked; null counts as empty."""
-    return F.regexp_extract_all(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), _NAME, _MARK)), F.lit(_WORD), F.lit(0))
+    """The words of a text in lower case, names and sentence openers marked; null counts as empty."""
+    marked = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), _NAME, _MARK), _OPENING, _OPENER)
+    return F.regexp_extract_all(F.lower(marked), F.lit(_WORD), F.lit(0))
 
 
-def _kind(words: Column, word: Column, place: Column) -> Column:
+def ordinary_openers(docs: DataFrame, benchmark: DataFrame) -> list[str]:
+    """Words that open sentences of the benchmark and are no names, with their mark.
+
+    These are seen in lower case in at least as many texts as capitalised within a sentence,
+    and not just rarely. All other openers are taken for names, in items and documents alike.
+    """
+    words = benchmark.select(F.explode_outer(template_words(F.col("text"))).alias("word")).distinct()
+    openers = [r.word[1:] for r in words.filter(F.col("word").startswith(_OPENER)).collect()]
+    forms = [mark + w for w in openers for mark in ("", _MARK, _OPENER)]
+    texts = docs.select(F.col("text").cast("string")).unionByName(benchmark.select("text")).select(template_words(F.col("text")).alias("words"))
+    known = F.array_distinct(F.filter("words", lambda w: w.isin(forms)))
+    seen = {r.word: r["count"] for r in texts.select(F.explode_outer(known).alias("word")).groupBy("word").count().collect()}
+    return [_OPENER + w for w in openers if seen.get(w, 0) >= max(1, seen.get(_MARK + w, 0), RARE * seen.get(_OPENER + w, 0))]
+
+
+def _bare(word: Column) -> Column:
+    return F.when(word < "0", F.substring(word, 2, 1 << 30)).otherwise(word)
+
+
+def _kind(words: Column, word: Column, place: Column, ordinary: list[str]) -> Column:
     """Type of the placeholder that stands for a word, or null for an ordinary word."""
     unit = word.isin(UNITS) & F.coalesce(F.get(words, place - 1).rlike(r"^\p{N}"), F.lit(False))
-    return F.when(word < "a", F.when(word < "0", "name").otherwise("number")).when(unit, "unit")
+    return F.when(word < "a", F.when(word >= "0", "number").when(~word.isin(ordinary), "name")).when(unit, "unit")
 
 
-def template_codes(words: Column) -> Column:
+def template_codes(words: Column, ordinary: list[str]) -> Column:
     """A hash per word of its template form."""
-    return F.transform(words, lambda w, i: F.xxhash64(F.coalesce(F.concat(F.lit(_MARK), _kind(words, w, i)), w)))
+    return F.transform(words, lambda w, i: F.xxhash64(F.coalesce(F.concat(F.lit(_MARK), _kind(words, w, i, ordinary)), _bare(w))))
 
 
 def windows_of(codes: Column, make, window: int = WINDOW) -> Column:
@@ -58,11 +83,11 @@ def windows_of(codes: Column, make, window: int = WINDOW) -> Column:
     return F.when(F.size(codes) >= window, F.transform(places, lambda i: make(hashed(i), i)))
 
 
-def _slotted(df: DataFrame, keys: list[str], window: int) -> DataFrame:
+def _slotted(df: DataFrame, keys: list[str], window: int, ordinary: list[str]) -> DataFrame:
     """One row per window: its hash, its place, and the values in its placeholders."""
     words = df.select(*keys, template_words(F.col("text")).alias("words"))
-    slots = F.transform("words", lambda w, i: F.when(_kind(F.col("words"), w, i).isNotNull(), w))
-    rows = words.select(*keys, template_codes(F.col("words")).alias("codes"), slots.alias("slots"))
+    slots = F.transform("words", lambda w, i: F.when(_kind(F.col("words"), w, i, ordinary).isNotNull(), _bare(w)))
+    rows = words.select(*keys, template_codes(F.col("words"), ordinary).alias("codes"), slots.alias("slots"))
     row = lambda code, i: F.struct(code.alias("hash"), i.alias("place"), F.array(*(F.get("slots", i + n) for n in range(window))).alias("slots"))
     return rows.select(*keys, F.explode_outer(windows_of(F.col("codes"), row, window)).alias("w")).select(*keys, "w.hash", "w.place", "w.slots")
 
@@ -77,27 +102,28 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
     """
     items = benchmark.filter("text is not null").select("item_id", "text").distinct()
     sized = items.withColumn("size", F.least(F.size(template_words(F.col("text"))), F.lit(window)))
+    ordinary = ordinary_openers(docs, items)
     found = None
     for row in sized.filter("size > 0").select("size").distinct().orderBy("size").collect():
-        part = _leaks(docs, sized.filter(F.col("size") == row["size"]), row["size"], min_share)
+        part = _leaks(docs, sized.filter(F.col("size") == row["size"]), row["size"], min_share, ordinary)
         found = part if found is None else found.unionByName(part)
-    return found if found is not None else _leaks(docs, sized, window, min_share)
+    return found if found is not None else _leaks(docs, sized, window, min_share, ordinary)
 
 
-def _leaks(docs: DataFrame, items: DataFrame, window: int, min_share: float) -> DataFrame:
-    known = _slotted(items, ["item_id"], window)
+def _leaks(docs: DataFrame, items: DataFrame, window: int, min_share: float, ordinary: list[str]) -> DataFrame:
+    known = _slotted(items, ["item_id"], window, ordinary)
     hashes = known.select("hash").distinct()
     # All windows of all documents meet the items' hashes; only documents with a hit go on.
     # The outer explode matters: for a plain one Spark adds a filter on the array's size and
     # pushes it below the projections, which nests the steps above into one another.
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_hash"))
     codes = rows.select("doc_id", "text_hash", template_words(F.col("text")).alias("words"))
-    codes = codes.select("doc_id", "text_hash", template_codes(F.col("words")).alias("codes"))
+    codes = codes.select("doc_id", "text_hash", template_codes(F.col("words"), ordinary).alias("codes"))
     windows = codes.select("doc_id", "text_hash", F.explode_outer(windows_of(F.col("codes"), lambda code, i: code, window)).alias("hash"))
     hit = materialized(windows.join(broadcast_if_small(hashes), "hash", "left_semi").select("doc_id", "text_hash").distinct(), "benchmark-hits")
     same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
     suspects = rows.join(broadcast_if_small(hit.toDF("hit_id", "hit_hash")), same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    theirs = _slotted(suspects, ["doc_id", "text_hash"], window).withColumnsRenamed({"slots": "values", "place": "doc_place"})
+    theirs = _slotted(suspects, ["doc_id", "text_hash"], window, ordinary).withColumnsRenamed({"slots": "values", "place": "doc_place"})
     totals = known.groupBy("item_id").agg(F.countDistinct("hash").alias("total"), (F.max("place") + window).alias("length"))
     matched = theirs.join(broadcast_if_small(known.join(broadcast_if_small(totals), "item_id")), "hash")
     pairs = F.filter(F.arrays_zip("slots", "values"), lambda p: p["slots"].isNotNull())

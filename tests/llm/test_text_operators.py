@@ -154,6 +154,15 @@ def test_one_consistent_occurrence_is_a_leak(spark):
     assert found == {(1, 7): (1.0, False), (2, 8): (1.0, False)}
 
 
+def test_names_that_open_sentences_may_change(spark):
+    item = "Tom has 5 apples in a bag. Tom gives 2 apples to his sister. Tom then buys 6 more apples."
+    other = "Calculate the sum of all even numbers below the limit. Print it. Repeat this with odd numbers."
+    changed = item.replace("Tom", "Anna").replace("5", "8").replace("2", "3").replace("6", "4")
+    items = spark.createDataFrame([(7, item), (8, other)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.share for r in decontamination.leaks(docs(spark, [(1, changed), (2, other.lower())]), items).collect()}
+    assert found == {(1, 7): 1.0, (2, 8): 1.0}
+
+
 def test_licenses_are_inherited(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."),
