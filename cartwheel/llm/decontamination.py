@@ -9,7 +9,7 @@ occurrence. Everything is built-in column functions and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import broadcast_if_small, scan
@@ -18,6 +18,8 @@ from cartwheel.session import materialized
 #: Template words in a window, and the share of an item's windows that marks a leak.
 WINDOW = 8
 MIN_SHARE = 0.3
+#: Words in a row that mark a leak whatever share of the item they are.
+RUN = 50
 #: Ordinary words that a window with changed values needs to tell anything.
 MIN_PLAIN = 2
 #: Texts with a word in lower case, per text that opens a sentence with it, under which it is rare.
@@ -98,7 +100,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
     Returns doc_id, text_hash (which tells rows with the same or no key apart), item_id,
     n_windows (distinct windows of the item in its fullest consistent occurrence), share (of the item's
     windows) and reparameterised (values differ). Items shorter than a window are compared
-    as windows of their own length. Null or empty texts leak nothing.
+    as windows of their own length. A run of ``RUN`` words counts below ``min_share``, too. Null or empty texts leak nothing.
     """
     items = benchmark.filter("text is not null").select("item_id", "text").distinct()
     sized = items.withColumn("size", F.least(F.size(template_words(F.col("text"))), F.lit(window)))
@@ -126,11 +128,12 @@ def _leaks(docs: DataFrame, items: DataFrame, window: int, min_share: float, ord
     theirs = _slotted(suspects, ["doc_id", "text_hash"], window, ordinary).withColumnsRenamed({"slots": "values", "place": "doc_place"})
     totals = known.groupBy("item_id").agg(F.countDistinct("hash").alias("total"), (F.max("place") + window).alias("length"))
     matched = theirs.join(broadcast_if_small(known.join(broadcast_if_small(totals), "item_id")), "hash")
-    pairs = F.filter(F.arrays_zip("slots", "values"), lambda p: p["slots"].isNotNull())
-    matched = matched.select(*KEYS, "total", "length", "hash", "place", (F.col("doc_place") - F.col("place")).alias("start"), pairs.alias("pairs"))
+    matched = matched.withColumn("words", F.arrays_zip("slots", "values")).withColumn("pairs", F.filter("words", lambda p: p["slots"].isNotNull()))
+    matched = matched.select(*KEYS, "total", "length", "hash", "place", (F.col("doc_place") - F.col("place")).alias("start"), "words", "pairs")
     # placeholders alone fit any table of numbers, so such windows tell only with the item's own values
     telling = (window - F.size("pairs") >= MIN_PLAIN) | ~F.exists("pairs", lambda p: p["slots"] != p["values"])
-    return _best(_by_share(matched.withColumn("telling", telling), min_share))
+    matched = materialized(matched.withColumn("telling", telling), "benchmark-windows")
+    return _best(_by_share(matched, min_share).unionByName(_by_run(matched, window)))
 
 
 def _by_share(matched: DataFrame, min_share: float) -> DataFrame:
@@ -157,6 +160,23 @@ def _by_share(matched: DataFrame, min_share: float) -> DataFrame:
     return found.select(*KEYS, "n_windows", "share", F.coalesce("changed", F.lit(False)).alias("changed"))
 
 
+def _by_run(matched: DataFrame, window: int) -> DataFrame:
+    """Items of which a document holds ``RUN`` words in a row, with consistent values."""
+    words = matched.filter((F.col("length") >= RUN) & F.col("telling")).select(*KEYS, "total", "start", "place", F.posexplode_outer("words"))
+    words = words.select(*KEYS, "total", "start", (F.col("place") + F.col("pos")).alias("at"), "col.slots", "col.values").distinct()
+    aligned, same_slot = (Window.partitionBy(*KEYS, "start", *more).orderBy("at") for more in ([], ["slots"]))
+    # a run starts after the last gap, and after the last place whose value a later one contradicts
+    gap = F.when(F.coalesce(F.lag("at").over(aligned) != F.col("at") - 1, F.lit(True)), F.col("at") - 1)
+    clash = F.when(F.lag("values").over(same_slot) != F.col("values"), F.lag("at").over(same_slot))
+    words = words.withColumns({"gap": gap, "clash": clash})
+    before = F.max(F.greatest("gap", "clash")).over(aligned)
+    swapped = F.max(F.when(F.col("slots") != F.col("values"), F.col("at"))).over(aligned)
+    runs = words.withColumns({"before": before, "swapped": swapped}).filter(F.col("at") - F.col("before") >= RUN)
+    n_windows = F.least(F.col("at") - F.col("before") - window + 1, F.col("total")).cast("long")
+    changed = F.coalesce(F.col("swapped") > F.col("before"), F.lit(False))
+    return runs.select(*KEYS, n_windows.alias("n_windows"), (n_windows / F.col("total")).alias("share"), changed.alias("changed"))
+
+
 def _best(found: DataFrame) -> DataFrame:
     """One row per document and item: the occurrence with most windows, unchanged ones first."""
     best = found.groupBy(*KEYS).agg(F.max(F.struct("n_windows", "share", (~F.col("changed")).alias("same"))).alias("b"))

@@ -163,6 +163,15 @@ def test_names_that_open_sentences_may_change(spark):
     assert found == {(1, 7): 1.0, (2, 8): 1.0}
 
 
+def test_excerpt_of_a_long_item_is_a_leak(spark):
+    rng = random.Random(9)
+    passage = words(rng, 400).split()
+    rows = [(i, " ".join([words(rng, 50), *passage[120 : 120 + n], words(rng, 50)])) for i, n in ((1, 100), (2, 50), (3, 40))]
+    items = spark.createDataFrame([(7, " ".join(passage))], "item_id long, text string")
+    found = {r.doc_id: (r.n_windows, r.reparameterised) for r in decontamination.leaks(docs(spark, rows), items).collect()}
+    assert found == {1: (93, False), 2: (43, False)}
+
+
 def test_licenses_are_inherited(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."),
