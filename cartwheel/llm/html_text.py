@@ -43,8 +43,8 @@ ASIDES = frozenset(
     "sponsor notice cookie cookies consent popup modal newsletter subscribe signup comment comments reply replies disqus related share social "
     "breadcrumb breadcrumbs pagination pager search login toolbar widget".split()
 )
-#: Words counted as seen outside the content for each of ``ASIDES``, against chance finds.
-PRIOR = 50.0
+#: Score of each of ``ASIDES``.
+ASIDE_SCORE = -3.0
 #: Pages that teach the scores at most, and element names they may score.
 TRAINING_PAGES, NAMES = 2000, 5000
 #: Most negative score of a tag; a word scores 1, so a lone word outweighs the tags around it.
@@ -79,17 +79,25 @@ def parsed(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
             context = (*context, *dict.fromkeys([name, *marks] if name in SECTIONS else marks))
 
 
+def telling_parts(context: tuple[str, ...]) -> tuple[str, ...]:
+    """``context`` without a form around the content and a header within an article: both hold main text."""
+    content = next((i for i, part in enumerate(context) if part in CONTENT), 0)
+    article = context.index("article") if "article" in context else len(context)
+    return tuple(p for i, p in enumerate(context) if not (p == "form" and i < content or p == "header" and i > article))
+
+
 def seen_names(page: str) -> list[tuple[str, int, int]]:
     """Per part name, and per tag as ``<name``: words, or tags, inside and outside the content.
 
-    Only pages that mark their content count; others give nothing.
+    Only pages that mark their content count; others give nothing. Adverts, comments and the
+    like within the content are left out.
     """
     inside, outside = Counter(), Counter()
     for name, text, context in parsed(page):
         counts = inside if CONTENT & {*context} or name in CONTENT else outside
         if name:
             counts["<" + name] += 1
-        elif n := len(text.split()):
+        elif (n := len(text.split())) and (counts is outside or not ASIDES & {*telling_parts(context)}):
             for part in context:
                 counts[part] += n
     return [(k, inside[k], outside[k]) for k in inside.keys() | outside.keys()] if any("<" + c in inside for c in CONTENT) else []
@@ -109,14 +117,16 @@ def learn_scores(pages: DataFrame, rows: int = TRAINING_PAGES) -> dict[str, floa
 
 
 def scores_from(counts) -> dict[str, float]:
-    """Log-odds of content for part names, and small negative scores for tags."""
-    scores = {name: -math.log(PRIOR) for name in ASIDES}
+    """Log-odds of content for part names, and small negative scores for tags.
+
+    ``ASIDES`` keep their score whatever the counts say.
+    """
+    scores = dict.fromkeys(ASIDES, ASIDE_SCORE)
     for name, inside, outside in counts:
         if name.startswith("<"):
             scores[name] = max(TAG_FLOOR, min(-0.01, TAG_FLOOR * outside / (inside + outside)))
-        elif name not in ("body", "html"):
-            prior = PRIOR if name in ASIDES else 1.0
-            scores[name] = math.log((inside + 1) / (outside + prior))
+        elif name not in ASIDES and name not in ("body", "html"):
+            scores[name] = math.log((inside + 1) / (outside + 1))
     return scores
 
 
@@ -127,7 +137,7 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
 
     @functools.cache
     def word_score(context: tuple[str, ...]) -> float:
-        worst = min((scores.get(part, 0.0) for part in context), default=0.0)
+        worst = min((scores.get(part, 0.0) for part in telling_parts(context)), default=0.0)
         return 1.0 if worst >= 0 else max(-3.0, worst)
 
     best, start, end, total, since = 0.0, 0, 0, 0.0, 0

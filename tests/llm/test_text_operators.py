@@ -235,6 +235,12 @@ def test_main_text_of_pages():
     assert html_text.main_text(None, {}) == "" and html_text.main_text("<br>", {}) == ""
 
 
+def test_adverts_within_articles_are_no_content():
+    page = f"<body><form><article><header>Title</header><p>{'text ' * 30}</p><div class=ad>{'buy ' * 80}</div></article></form></body>"
+    scores = html_text.scores_from(html_text.seen_names(page))
+    assert html_text.main_text(page, scores) == "Title\n" + " ".join(["text"] * 30)
+
+
 def test_page_scores_are_learned(spark):
     pages = [(f"<body><div class=zone7>menu words here</div><article><p>{words(random.Random(i), 20)}</p></article>",) for i in range(20)]
     scores = html_text.learn_scores(spark.createDataFrame([*pages, (None,), ("",)], "html string"))
