@@ -1,8 +1,9 @@
 """Main text of web pages: the best-scoring contiguous stretch of a page.
 
 A page is a sequence of words and tags. Words score positive, but negative inside elements
-that hold menus, adverts and the like; tags score negative. One linear scan finds the
-contiguous stretch with the highest sum, which is the article. The scores are learned from
+that rarely hold content; tags score negative. One linear scan finds the
+contiguous stretch with the highest sum, which is the article; parts known to be no main text
+are passed over at no cost. The scores are learned from
 labelled pages: those whose authors marked the content with ``article`` or ``main``.
 """
 
@@ -140,15 +141,21 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
         worst = min((scores.get(part, 0.0) for part in telling_parts(context)), default=0.0)
         return 1.0 if worst >= 0 else max(-3.0, worst)
 
+    @functools.cache
+    def left_out(context: tuple[str, ...]) -> bool:
+        return not ASIDES.isdisjoint(telling_parts(context))
+
     best, start, end, total, since = 0.0, 0, 0, 0.0, 0
     tokens = list(parsed(page))
     for i, (name, text, context) in enumerate(tokens):
-        total += scores.get("<" + name, TAG_FLOOR) if name else word_score(context) * len(text.split())
+        # known asides never reach the output, so text may go on after them at no cost
+        if not left_out(context):
+            total += scores.get("<" + name, TAG_FLOOR) if name else word_score(context) * len(text.split())
         if total <= 0:
             total, since = 0.0, i + 1
         elif total > best:
             best, start, end = total, since, i + 1
-    # a short ending after an advert cannot win its cost back, so the stretch is widened to
+    # a short ending after a costly part cannot win its cost back, so the stretch is widened to
     # the whole of the part that holds it
     shared = tuple(x[0] for x in itertools.takewhile(lambda x: len({*x}) == 1, zip(*(c for n, t, c in tokens[start:end] if t.strip() and word_score(c) > 0), strict=False)))
     if {*shared} - {"body"}:

@@ -241,6 +241,12 @@ def test_adverts_within_articles_are_no_content():
     assert html_text.main_text(page, scores) == "Title\n" + " ".join(["text"] * 30)
 
 
+def test_text_goes_on_after_an_advert():
+    for part in ("body", "div"):
+        page = f"<{part}><p>{'one ' * 60}</p><div class=ad>{'buy ' * 25}</div><p>{'two ' * 50}</p></{part}>"
+        assert html_text.main_text(page, html_text.scores_from([])).split() == ["one"] * 60 + ["two"] * 50
+
+
 def test_page_scores_are_learned(spark):
     pages = [(f"<body><div class=zone7>menu words here</div><article><p>{words(random.Random(i), 20)}</p></article>",) for i in range(20)]
     scores = html_text.learn_scores(spark.createDataFrame([*pages, (None,), ("",)], "html string"))
