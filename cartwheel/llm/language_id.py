@@ -9,6 +9,7 @@ labelled documents.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -174,16 +175,25 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], Weight
     """Languages and weights learned from ``text`` and ``lang`` of ``docs``.
 
     Trains on at most ``rows`` stretches, two from each chosen document at places that its key
-    decides. Without labelled texts there are no languages.
+    decides. The languages share that number evenly, so rare ones are learned too; each has one
+    document at least. Without labelled texts there are no languages.
     """
     usable = docs.filter("lang is not null and length(text) > 0").select("doc_id", "lang", "text")
     key = lambda seed: F.xxhash64("doc_id", F.lit(seed))
     place = lambda seed: F.pmod(key(seed), F.greatest(F.length("text") - STRETCH, F.lit(1))).cast("int") + 1
     cuts = F.array(*(F.substring(F.col("text"), place(i), F.lit(STRETCH)) for i in (1, 2)))
-    found = usable.select("lang", cuts.alias("cuts"), key(0).alias("k")).orderBy("k", "lang").limit(rows // 2).collect()
-    languages = sorted({r.lang for r in found})
-    if not found:
+    usable = usable.withColumn("k", F.xxhash64("doc_id", "text"))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n"), F.min("k").alias("low")).collect()
+    if not sizes:
         return [], None
+    languages = sorted(r.lang for r in sizes)
+    share = max(1, rows // 2 // len(languages))
+    # hashes are spread evenly, so a limit on them leaves about the share; the rest is cut here
+    limits = {r.lang: max(r.low, (1 << 64) * min(r.n, share) // r.n - (1 << 63) - 1) for r in sizes}
+    limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("lang")]
+    some = sorted(usable.filter(F.col("k") <= limit).select("k", "lang", cuts.alias("cuts")).collect())
+    taken = Counter()
+    found = [r for r in some if not taken.update([r.lang]) and taken[r.lang] <= share]
     pairs = [(cut.encode(), languages.index(r.lang)) for r in found for cut in r.cuts]
     data = np.frombuffer(b"".join((t * (STRETCH // len(t) + 1))[:STRETCH] for t, _ in pairs), np.uint8).reshape(-1, STRETCH)
     return languages, fit(data, np.array([n for _, n in pairs]), len(languages))

@@ -225,6 +225,17 @@ def test_languages_on_held_out_texts(spark):
     assert out.filter("doc_id >= 200 and language.name = lang").count() == 100
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(8)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
+    rows = [(i, text("aeioxyz") if i % 2 else text("bcdfgeu"), "xx" if i % 2 else "yy", "a") for i in range(2000)]
+    rows += [(5000 + i, text("klmnpqr"), "zz", "a") for i in range(4)]
+    model = language_id.train(spark.createDataFrame(rows, DOCS), 120)
+    assert model[0] == ["xx", "yy", "zz"]
+    out = language_id.identified(docs(spark, [(1, text("klmnpqr")), (2, text("aeioxyz"))]), *model).collect()
+    assert {r.doc_id: r.language.name for r in out} == {1: "zz", 2: "xx"}
+
+
 def test_main_text_of_pages():
     page = (
         "<html><head><title>T</title></head><body><header>Site</header><ul class=menu><li><a href='/'>Home</a></ul>"
