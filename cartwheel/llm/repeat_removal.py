@@ -3,7 +3,8 @@
 Each 100-byte window has an anchor, the short string with the smallest hash inside it, so
 equal windows have equal anchors wherever they stand. Anchors seen once rule out most of
 the text. The windows around the others are compared in order of their documents, and all
-but the first of equal ones are removed, also where they overlap.
+but the first of equal ones are removed, also where they overlap. Windows around an anchor that
+very many texts hold are spread by their own hash instead.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from cartwheel.session import materialized
 
 #: Bytes of a repeated string, and of an anchor within it.
 LENGTH, ANCHOR = 100, 40
+#: Occurrences of an anchor up to which one task compares all windows around it.
+FREQUENT = 50_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -96,6 +99,35 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([*keys, *values], names=["doc_id", "text_hash", "anchor", "start", "context"])
 
 
+def _windows_in(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of some contexts: the context of each, its place there, and its hash."""
+    sizes = np.array([len(t) for t in texts])
+    counts = sizes - LENGTH + 1
+    rows = np.repeat(np.arange(len(texts)), counts)
+    inside = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return rows, inside, hashes(np.frombuffer(b"".join(texts), np.uint8), LENGTH)[np.repeat(np.cumsum(sizes) - sizes, counts) + inside]
+
+
+def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _cut_contexts(batches):
+        for at in range(0, len(batch), 1000):
+            part = batch.slice(at, 1000)
+            rows, inside, codes = _windows_in(part.column("context").to_pylist())
+            keys = [part.column(c).take(pa.array(rows)) for c in ("doc_id", "text_hash", "anchor")]
+            values = [pa.array(codes.view(np.int64)), pa.array(part.column("start").to_numpy()[rows] + inside)]
+            yield pa.RecordBatch.from_arrays([*keys, *values], names=["doc_id", "text_hash", "anchor", "code", "start"])
+
+
+def _later_frequent(texts: DataFrame) -> DataFrame:
+    """Windows around frequent anchors that equal an earlier one; no task holds all of an anchor."""
+    windows = texts.mapInArrow(_cut_windows, "doc_id long, text_hash long, anchor long, code long, start long")
+    place = F.struct("doc_id", "text_hash", "start")
+    first = windows.groupBy("anchor", "code").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    first = broadcast_if_small(materialized(first, "first-windows"))
+    later = windows.join(first, ["anchor", "code"]).filter(~place.eqNullSafe(F.col("first")))
+    return later.select("doc_id", "text_hash", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows equal to an earlier one; rows come ordered by anchor, document and place."""
     seen, current = np.empty(0, np.uint64), None
@@ -103,11 +135,7 @@ def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         if not len(batch):
             continue
         texts = batch.column("context").to_pylist()
-        sizes = np.array([len(t) for t in texts])
-        counts = sizes - LENGTH + 1
-        rows = np.repeat(np.arange(len(texts)), counts)
-        inside = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-        codes = hashes(np.frombuffer(b"".join(texts), np.uint8), LENGTH)[np.repeat(np.cumsum(sizes) - sizes, counts) + inside]
+        rows, inside, codes = _windows_in(texts)
         anchor = batch.column("anchor").to_numpy()
         later = np.ones(len(codes), bool)
         later[np.unique(codes, return_index=True)[1]] = False
@@ -148,7 +176,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([columns[0], *(pa.array(c, pa.int64()) for c in columns[1:4]), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Per row of ``docs``: doc_id, n_bytes, n_removed, n_spans (removed runs) and the ``kept`` bytes.
 
     Documents count in order of doc_id, null first, and rows with the same doc_id in order of
@@ -165,11 +193,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     unique = docs.filter("not again").drop("again")
     found = unique.mapInArrow(_find_anchors, "doc_id long, text_hash long, anchor long, start long")
     shared = found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).filter("n > 1")
-    wanted = materialized(shared.groupBy(*key).agg(F.collect_list("start").alias("starts")), "repeat-anchors")
-    texts = unique.alias("d").join(wanted.alias("w"), same).select("d.*", "w.starts")
+    starts = lambda chosen: F.collect_list(F.when(chosen, F.col("start")))
+    wanted = materialized(shared.groupBy(*key).agg(starts(F.col("n") <= frequent).alias("few"), starts(F.col("n") > frequent).alias("many")), "repeat-anchors")
+    around = lambda kind: unique.alias("d").join(wanted.filter(F.size(kind) > 0).alias("w"), same).select("d.*", F.col(f"w.{kind}").alias("starts"))
+    texts = around("few")
     contexts = texts.mapInArrow(_cut_contexts, "doc_id long, text_hash long, anchor long, start long, context binary")
     ordered = contexts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "text_hash", "start")
     spans = ordered.mapInArrow(_later_windows, "doc_id long, text_hash long, start long, end long")
+    if not wanted.filter(F.size("many") > 0).isEmpty():
+        spans = spans.unionByName(_later_frequent(around("many")))
     spans = materialized(spans.groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeat-spans")
     rows = docs.alias("d").join(broadcast_if_small(spans).alias("w"), same, "left").select("d.*", "w.spans")
     return rows.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

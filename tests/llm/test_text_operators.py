@@ -33,11 +33,12 @@ def docs(spark, rows):
     return spark.createDataFrame([(i, t, "en", "a") for i, t in rows], DOCS)
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("frequent", [repeat_removal.FREQUENT, 2])
+def test_repeats_match_brute_force(spark, frequent):
     rng = random.Random(3)
     base = words(rng, 120)
     texts = [base, words(rng, 30) + base[50:400] + words(rng, 20), base, "ab " * 90, "x" * 99, None, base[:99], base[:100], "é" * 120]
-    got = {r.doc_id: r for r in repeat_removal.without_repeats(docs(spark, enumerate(texts))).collect()}
+    got = {r.doc_id: r for r in repeat_removal.without_repeats(docs(spark, enumerate(texts)), frequent).collect()}
     seen = set()
     for i, text in enumerate(texts):
         data = (text or "").encode()
