@@ -54,8 +54,9 @@ def _located(text: Column, pieces: Column, found: Column, kind: int, passes) ->
 
 def markov_samples(docs: DataFrame, rows: int = TRAINING_DOCS) -> DataFrame:
     """Labelled samples (value, is_random) from at most ``rows`` documents: the values that the
-    credential patterns find are random, words of letters and underscores are not."""
-    text = docs.select(F.col("text").cast("string")).limit(rows)
+    credential patterns find are random, words of letters and underscores are not. Documents are
+    chosen by a hash of their key, so the sample spans all sources and is the same on every run."""
+    text = docs.select("doc_id", F.col("text").cast("string")).orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(rows).select("text")
     values = F.concat(F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)), F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)), F.regexp_extract_all("text", F.lit(HEX), F.lit(0)))
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_]{6,}(?![A-Za-z0-9+/_=-])"), F.lit(0))
     random = text.select(F.explode(values).alias("value"), F.lit(True).alias("is_random")).filter(F.length("value") >= MIN_ASSIGNED)

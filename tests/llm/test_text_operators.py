@@ -133,6 +133,12 @@ def test_secrets_and_redaction(spark):
     assert clean == 'é [SECRET]" and [SECRET] but not internationalization_of_things'
 
 
+def test_secret_samples_do_not_depend_on_row_order(spark):
+    rows = [(i, f"document_{'abcdefghij'[i // 20]}") for i in range(200)]
+    samples = [sorted(r.value for r in secret_scan.markov_samples(docs(spark, some), 60).collect()) for some in (rows, rows[::-1])]
+    assert samples[0] == samples[1] and len({*samples[0]}) > 5
+
+
 def test_leaks_with_changed_numbers(spark):
     item = "A train leaves at 9 and drives 40 km with 7 stops before it comes home to the old station at 9"
     changed = item.replace("9", "11").replace("40", "60")
