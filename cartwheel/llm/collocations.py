@@ -11,9 +11,11 @@ The score at the end of each language's list then rules out end words for longer
 each further length raises that score again. When no open phrase can reach it, ties included, the
 list is settled. A phrase is also grown only from parts that are frequent enough themselves.
 
-Words are 64-bit hashes of language and word while phrases are counted. Two filters say which
-words and which shorter phrases may still grow: bit arrays of a fixed size, whatever the input. A
-false hit in them only means a phrase counted in vain.
+Words are 64-bit hashes of language and word while phrases are counted. Filters say which words
+and which shorter phrases may still grow: bit arrays of a fixed size, whatever the input. Another
+one holds the hash values that enough phrases share, so that the many phrases seen once or twice
+are counted as bare numbers and never move with their words. A false hit in a filter only means a
+phrase counted in vain.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import scan
+from cartwheel.llm.tables import scan, slices
 from cartwheel.session import materialized
 
 LONGEST = 5
@@ -37,6 +39,8 @@ LIMIT = 2000
 BREAKS = r"[.,;:!?\n\x0B\f\r]+"
 #: Bits of a filter, as a power of two: 16 MB.
 FILTER_BITS = 27
+#: Words handled at once; an Arrow batch may hold many more.
+SLICE = 500_000
 
 
 def _words() -> Column:
@@ -73,13 +77,20 @@ def _in_filter(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[low >> 6] >> (low & 63)) & 1 == 1
 
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:
+    """The only column of the batches, in slices of about ``SLICE`` words."""
+    for batch in batches:
+        texts = batch.column(0)
+        for start, end in slices(texts.offsets.to_numpy()[1:], SLICE):
+            yield texts.slice(start, end - start)
+
+
 def word_runs(docs: DataFrame, frequent: Broadcast) -> DataFrame:
     """Per document the codes of its frequent words, ``codes``, with a zero where a run of them
     ends. Runs of one word hold no phrase and are left out."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(0)
+        for texts in _texts(batches):
             codes = texts.flatten().to_numpy()
             codes = np.where(_in_filter(frequent.value, codes), codes, 0)
             there = np.concatenate([[False], codes != 0, [False]])
@@ -95,26 +106,34 @@ def word_runs(docs: DataFrame, frequent: Broadcast) -> DataFrame:
     return materialized(found.filter(F.size("codes") > 0), "word-runs")
 
 
-def _grown(length: int, ends: Broadcast | None, shorter: Broadcast | None) -> Callable:
+Filters = dict[str, Broadcast]
+
+
+def _grown(length: int, filters: Filters, only_code: bool = False) -> Callable:
     """Lists each place of the phrases of ``length`` words that may still matter.
 
-    That is, those with an end word in ``ends`` whose shorter phrase at that end is in ``shorter``.
+    That is, those with an end word in the filter ``ends`` whose shorter phrase at that end is in
+    ``shorter``, and which are in ``enough`` themselves. A filter that is not there lets all pass.
     A row has the words, a hash of them all, and the words before and after, zero if rare.
     """
-    names = [*(f"w{i}" for i in range(length)), "code", "before", "after"]
+    names = ["code"] if only_code else [*(f"w{i}" for i in range(length)), "code", "before", "after"]
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = np.concatenate([[0], batch.column(0).flatten().to_numpy(), np.zeros(length, np.int64)])
+        for texts in _texts(batches):
+            codes = np.concatenate([[0], texts.flatten().to_numpy(), np.zeros(length, np.int64)])
             gaps = np.concatenate([[0], np.cumsum(codes == 0)])
             at = np.flatnonzero(gaps[length:] == gaps[:-length])
             words = [codes[at + i] for i in range(length)]
-            if ends and shorter:
-                starts, stops = (_in_filter(ends.value, words[i]) for i in (0, -1))
-                head, tail = (_in_filter(shorter.value, _phrase_code(part)) for part in (words[:-1], words[1:]))
+            kept = np.ones(len(at), bool)
+            if "ends" in filters:
+                starts, stops = (_in_filter(filters["ends"].value, words[i]) for i in (0, -1))
+                head, tail = (_in_filter(filters["shorter"].value, _phrase_code(part)) for part in (words[:-1], words[1:]))
                 kept = (starts | stops) & (head | ~starts) & (tail | ~stops)
-                at, words = at[kept], [w[kept] for w in words]
-            columns = [*words, _phrase_code(words), codes[at - 1], codes[at + length]]
+            if "enough" in filters:
+                kept &= _in_filter(filters["enough"].value, _phrase_code(words))
+            at, words = at[kept], [w[kept] for w in words]
+            code = _phrase_code(words)
+            columns = [(code & ((1 << FILTER_BITS) - 1)).astype(np.int32)] if only_code else [*words, code, codes[at - 1], codes[at + length]]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
     return grow
@@ -128,13 +147,15 @@ def _phrase_code(words: list[np.ndarray]) -> np.ndarray:
     return code.view(np.int64)
 
 
-def count_phrases(runs: DataFrame, length: int, ends: Broadcast | None, shorter: Broadcast | None, min_count: int) -> DataFrame:
+def count_phrases(runs: DataFrame, length: int, filters: Filters, min_count: int) -> DataFrame:
     """Phrases of ``length`` words found ``min_count`` times or more: ``phrase`` (its codes),
     ``code``, ``times``, and ``extended``, whether one word always stands before or after it."""
+    values = runs.mapInArrow(_grown(length, filters, only_code=True), "code int").groupBy("code")
+    enough = bit_filter(values.count().filter(F.col("count") >= min_count).select(F.col("code").cast("long")))
     words = [f"w{i}" for i in range(length)]
     schema = ", ".join(f"{c} long" for c in [*words, "code", "before", "after"])
     sides = [f(c).alias(f"{f.__name__}_{c}") for c in ("before", "after") for f in (F.min, F.max)]
-    counted = runs.mapInArrow(_grown(length, ends, shorter), schema).groupBy(*words, "code").agg(F.count("*").alias("times"), *sides)
+    counted = runs.mapInArrow(_grown(length, {**filters, "enough": enough}), schema).groupBy(*words, "code").agg(F.count("*").alias("times"), *sides)
     always = [(F.col(f"min_{c}") == F.col(f"max_{c}")) & (F.col(f"min_{c}") != 0) for c in ("before", "after")]
     kept = counted.filter(F.col("times") >= min_count)
     return materialized(kept.select(F.array(*words).alias("phrase"), "code", "times", (always[0] | always[1]).alias("extended")), "phrases")
@@ -183,14 +204,14 @@ def collocations(docs: DataFrame, limit: int = LIMIT, min_count: int = MIN_COUNT
     words = frequent_words(docs, min_count)
     runs = word_runs(docs, bit_filter(words.select("code")))
     known = words.select(F.array("code").alias("phrase"), "times")
-    surviving, ends, shorter = None, None, None
+    surviving, filters = None, {}
     for length in range(2, longest + 1):
-        phrases = count_phrases(runs, length, ends, shorter, min_count)
+        phrases = count_phrases(runs, length, filters, min_count)
         scored = score(phrases, known, words).filter(~F.col("extended") | (F.size("phrase") == longest))
         surviving = scored if surviving is None else surviving.unionByName(scored)
         if length < longest:
             known = known.unionByName(phrases.select("phrase", "times"))
-            ends, shorter = bit_filter(_open_ends(words, surviving, limit)), bit_filter(phrases.select("code"))
+            filters = {"ends": bit_filter(_open_ends(words, surviving, limit)), "shorter": bit_filter(phrases.select("code"))}
     by_score = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("times"))
     first = surviving.withColumn("place", F.rank().over(by_score)).filter(F.col("place") <= limit)
     spelled = (

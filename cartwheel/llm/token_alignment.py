@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.sentencepiece_codec import read_model
-from cartwheel.llm.tables import scan
+from cartwheel.llm.tables import scan, slices
 from cartwheel.session import materialized
 
 #: How byte-level vocabularies of this family cut a text before merging.
@@ -155,12 +155,9 @@ def aligned(docs: DataFrame, byte_vocab: bytes, piece_model: bytes) -> DataFrame
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = _vocabularies(byte_vocab, piece_model)
         for batch in rows:
-            sizes = np.cumsum(batch.column("size").to_numpy(zero_copy_only=False))
-            cuts = np.flatnonzero(np.diff(sizes // SLICE_CHARS)) + 1
-            for start, end in pairwise([0, *cuts.tolist(), len(sizes)]):
+            for start, end in slices(np.cumsum(batch.column("size").to_numpy()), SLICE_CHARS):
                 part = batch.slice(start, end - start)
-                if part.num_rows:
-                    yield _align_texts(vocabularies, part.column("doc_id").to_pylist(), part.column("text").to_pylist())
+                yield _align_texts(vocabularies, part.column("doc_id").to_pylist(), part.column("text").to_pylist())
 
     text = F.coalesce("text", F.lit(""))
     used = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.length(text).cast("long").alias("size"))
