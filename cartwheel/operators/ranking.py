@@ -15,6 +15,10 @@ rows, and small and large inputs take the same plan.
     are numbered within ``(range, group)``, and groups that span ranges get the counts of
     their earlier ranges added. Each range starts and ends at most one such group.
 
+``next_in_group``
+    ``LEAD`` within groups of any size: the row after the last one of a range is the first one
+    of the next range that has rows.
+
 ``nth_in_group``
     The n-th row per group through ``row_number() = n``; Spark applies a partial per-group
     limit before the shuffle, so a hot group sends at most n rows per map task.
@@ -190,6 +194,29 @@ def group_sequence(
     return joined.select(*df.columns, seq.alias(seq_col))
 
 
+def next_in_group(
+    df: DataFrame,
+    group: str,
+    order: list[str],
+    columns: list[str],
+    col: str,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Add ``col``: ``columns`` of the next row of the same ``group`` by ``order``, as a struct;
+    NULL for a group's last row. ``group`` and ``order`` together must be unique."""
+    ranged = _ranged(df, [(c, False) for c in (group, *order)], rows_per_range)
+    firsts = ranged.groupBy("_range").agg(F.min(F.struct(group, *order, F.struct(*columns).alias("_after"))).alias("_first"))
+    table = firsts.select(
+        # one row per range: what follows its last row
+        F.lag("_range").over(Window.orderBy("_range")).alias("_range"),
+        F.col(f"_first.{group}").alias("_group"), "_first._after",
+    )
+    local = F.lead(F.struct(*columns)).over(Window.partitionBy("_range", group).orderBy(*_order_columns([(c, False) for c in order])))
+    placed = ranged.withColumn(col, local).join(F.broadcast(table), "_range", "left")
+    found = F.coalesce(F.col(col), F.when(F.col("_group").eqNullSafe(F.col(group)), F.col("_after")))
+    return placed.select(*df.columns, found.alias(col))
+
+
 def nth_in_group(df: DataFrame, group: str, order: list[str], n: int = 2) -> DataFrame:
     """The row numbered ``n`` in each group by ``order`` ascending, NULLs first."""
     w = Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_first() for c in order])

@@ -2,12 +2,13 @@
 
 Export lines are loaded with the repairing load (nothing rejected, failures flagged); the
 newest version of each account wins and is merged into the master, and the fields an
-export would change can be listed before merging.
+export would change can be listed before merging. The history keeps every version instead,
+with the time span in which it held.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import sqltext as Q
@@ -75,6 +76,51 @@ def customer_change_diff(customers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_COLUMNS = ["customer_id", "version", "valid_from", "valid_to", *MASTER_FIELDS]
+
+
+def customer_history(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every version of each account, oldest first, with ``valid_from`` and ``valid_to``.
+
+    The master row comes first and has no start; then one version per export time, its last line.
+    A version equal to the one before it is merged into that one, and a value that comes back
+    later is a new version. Only the last version has no end. An account holds one row per export
+    time at most before its versions are ordered, however often files were delivered.
+    """
+    values = F.struct(*MASTER_FIELDS)
+    typed = C.import_customer_lines(lines).filter(F.col("customer_id").isNotNull())
+    exported = typed.groupBy("customer_id", F.col("exported_at").alias("valid_from")).agg(
+        F.max_by(values, F.struct("line_no", "source_file")).alias("_values")
+    )
+    master = customers.select("customer_id", F.lit(None).cast("timestamp").alias("valid_from"), values.alias("_values"))
+    in_time = Window.partitionBy("customer_id").orderBy(F.col("valid_from").asc_nulls_first())
+    before = F.lag("_values").over(in_time)
+    versions = master.unionByName(exported).withColumn("_same", before.isNotNull() & before.eqNullSafe(F.col("_values")))
+    return (
+        versions.filter(~F.col("_same"))
+        .select(
+            "customer_id", F.row_number().over(in_time).alias("version"), "valid_from",
+            F.lead("valid_from").over(in_time).alias("valid_to"), "_values.*",
+        )
+        .select(*HISTORY_COLUMNS)
+    )
+
+
+def customers_as_of(history: DataFrame, time: str) -> DataFrame:
+    """The customer master as it stood at a moment, given as a timestamp text."""
+    at = F.lit(time).cast("timestamp")
+    started = F.col("valid_from").isNull() | (F.col("valid_from") <= at)
+    ended = F.coalesce(F.col("valid_to") <= at, F.lit(False))
+    return history.filter(started & ~ended).select("customer_id", *MASTER_FIELDS)
+
+
+def write_customer_history(customers: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Write the history to ``path`` (replacing it whole) and read it back; a rerun over the same
+    exports leaves the same table."""
+    customer_history(customers, lines).write.mode("overwrite").parquet(path)
+    return customers.sparkSession.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -116,6 +162,13 @@ def run_customer_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_customer_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The history table, written to ``path``, by default a new folder under the checkpoint folder."""
+    return write_customer_history(
+        customers_in(spark, data_dir), customer_import_in(spark, data_dir), path or scratch_path(spark, "customer_history")
+    )
+
+
 def run_customer_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_change_diff(customers_in(spark, data_dir), customer_import_in(spark, data_dir))
 
@@ -216,6 +269,21 @@ def _render(prefix: str, c: str) -> str:
     return f"strftime({prefix}.{c}, '%Y-%m-%d')" if c == "signup_date" else f"CAST({prefix}.{c} AS VARCHAR)"
 
 
+_SAME_SQL = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in MASTER_FIELDS)
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH x AS (SELECT * EXCLUDE (failed_fields) FROM ({CUSTOMER_CSV_IMPORT_SQL}) WHERE customer_id IS NOT NULL
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id, exported_at ORDER BY line_no DESC, source_file DESC) = 1),
+v AS (SELECT customer_id, NULL AS valid_from, {', '.join(MASTER_FIELDS)} FROM shoppers
+      UNION ALL SELECT customer_id, exported_at, {', '.join(MASTER_FIELDS)} FROM x),
+c AS (SELECT * FROM v
+      WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
+      QUALIFY ROW_NUMBER() OVER w = 1 OR NOT ({_SAME_SQL}))
+SELECT customer_id, CAST(ROW_NUMBER() OVER w AS INTEGER) AS version, valid_from, lead(valid_from) OVER w AS valid_to,
+       {', '.join(MASTER_FIELDS)}
+FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
+"""
+
 CUSTOMER_CHANGE_DIFF_SQL = f"""
 WITH n AS ({_NEWEST_SQL})
 """ + "\nUNION ALL\n".join(

@@ -20,8 +20,9 @@ from cartwheel.operators.orders import (
     flag,
     is_cancelled,
     is_returned,
+    not_cancelled,
 )
-from cartwheel.operators.ranking import small_report_position
+from cartwheel.operators.ranking import next_in_group, small_report_position
 from cartwheel.sources.tables import customers_in, orders_in
 
 DISCOUNT_COLUMNS = [
@@ -123,6 +124,75 @@ def discount_usage_by_tier(orders: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
+def discount_effect_adjusted(orders: DataFrame, edges=L.DISCOUNT_EDGES) -> DataFrame:
+    """Order value, basket size and return rate per discount band, plain and at an equal category
+    mix, so that a band full of cheap categories does not pass for a discount effect.
+
+    The adjusted figure is the band's mean within each category, weighted by the category's share
+    of all orders (direct standardisation). Only categories sold in every band can be compared, so
+    others are left out of both figures. Orders are read once; the rest works on one row per
+    category and band.
+    """
+    known = F.col("product_category").isNotNull() & F.col("quantity").isNotNull() & F.col("total_amount").isNotNull()
+    cells = (
+        orders.filter(known).withColumn("discount_bucket", discount_band(edges))
+        .groupBy("product_category", "discount_bucket")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            sum_money(F.col("total_amount")).cast("double").alias("avg_order_value"),
+            F.sum("quantity").cast("double").alias("avg_items_per_order"),
+            (F.sum(is_returned()) * 100).cast("double").alias("return_rate_pct"),
+        )
+    )
+    bands = cells.groupBy("product_category").agg(F.count("*").alias("_in"), F.sum("n").alias("_category_n"))
+    complete = bands.join(cells.agg(F.countDistinct("discount_bucket").alias("_all")), F.col("_in") == F.col("_all"))
+    weights = complete.join(complete.agg(F.sum("_category_n").alias("_total")), F.lit(True)).select(
+        "product_category", (F.col("_category_n") / F.col("_total")).alias("_weight")
+    )
+    measures = ["avg_order_value", "avg_items_per_order", "return_rate_pct"]
+    columns = []
+    for m in measures:
+        columns.append((F.sum(m) / F.sum("n")).alias(m))
+        columns.append(F.sum(F.col("_weight") * F.col(m) / F.col("n")).alias(f"adjusted_{m}"))
+    return cells.join(weights, "product_category").groupBy("discount_bucket").agg(F.sum("n").alias("order_count"), *columns)
+
+
+def current_versions(orders: DataFrame) -> DataFrame:
+    """One row per order with the columns that discount waiting uses, from its latest delivery.
+
+    Of deliveries at the same time the smallest by status, date, customer and discount counts.
+    """
+    newest = F.struct((-F.unix_micros("recorded_at")).alias("_age"), "order_status", "order_date", "customer_id", "discount_percent")
+    return orders.groupBy("order_id").agg(F.min(newest).alias("_row")).select("order_id", "_row.*").drop("_age")
+
+
+def discount_waiting(orders: DataFrame, customers: DataFrame, edges=L.DISCOUNT_EDGES) -> DataFrame:
+    """How soon the next order follows one at each discount band, and how often that one is
+    discounted too, per loyalty tier of the buyer.
+
+    A customer's next order may lie in another task than the order itself, so an account with a
+    large share of all orders is spread like the rest. Tiers join one row per customer and band.
+    """
+    placed = current_versions(orders).filter(not_cancelled() & F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+    used = placed.select("customer_id", "order_date", "order_id", "discount_percent")
+    followed = next_in_group(used, "customer_id", ["order_date", "order_id"], ["order_date", "discount_percent"], "_next")
+    days = F.datediff("_next.order_date", "order_date")
+    per_customer = followed.groupBy("customer_id", discount_band(edges).alias("discount_bucket")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.count("_next").alias("followed_orders"),
+        F.sum(flag(F.col("_next.discount_percent") > 0)).alias("_discounted"),
+        F.sum(F.coalesce(days, F.lit(0))).alias("_days"),
+    )
+    totals = per_customer.join(customers.select("customer_id", "loyalty_tier"), "customer_id").groupBy("loyalty_tier", "discount_bucket").agg(
+        *[F.sum(c).alias(c) for c in ("order_count", "followed_orders", "_discounted", "_days")]
+    )
+    return totals.select(
+        "loyalty_tier", "discount_bucket", "order_count", "followed_orders",
+        percent(F.col("_discounted"), F.col("followed_orders")).alias("next_discounted_pct"),
+        half_up_ratio(F.col("_days"), F.col("followed_orders"), result_type="decimal(12,2)").alias("avg_days_to_next"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -158,6 +228,14 @@ def run_discount_usage_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return discount_usage_by_tier(orders_in(spark, data_dir), customers_in(spark, data_dir))
 
 
+def run_discount_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discount_effect_adjusted(orders_in(spark, data_dir))
+
+
+def run_discount_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discount_waiting(orders_in(spark, data_dir), customers_in(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs return
 
@@ -216,3 +294,35 @@ SELECT c.loyalty_tier, COUNT(*) AS order_count,
 FROM purchases o JOIN shoppers c ON o.customer_id = c.customer_id
 GROUP BY 1
 """
+
+DISCOUNT_EFFECT_ADJUSTED_SQL = f"""
+WITH o AS (SELECT *, {Q.DISCOUNT_BAND} AS discount_bucket FROM purchases
+           WHERE product_category IS NOT NULL AND quantity IS NOT NULL AND total_amount IS NOT NULL),
+k AS (SELECT product_category FROM o GROUP BY 1
+      HAVING COUNT(DISTINCT discount_bucket) = (SELECT COUNT(DISTINCT discount_bucket) FROM o)),
+r AS (SELECT * FROM o WHERE product_category IN (FROM k)),
+w AS (SELECT product_category, COUNT(*) / (SELECT COUNT(*) FROM r) AS weight FROM r GROUP BY 1),
+c AS (SELECT discount_bucket, product_category, AVG(total_amount) AS v, AVG(quantity) AS q,
+             100 * AVG(CASE WHEN order_status = 'Returned' THEN 1.0 ELSE 0.0 END) AS t FROM r GROUP BY 1, 2),
+a AS (SELECT discount_bucket, SUM(weight * v) AS v, SUM(weight * q) AS q, SUM(weight * t) AS t
+      FROM c JOIN w USING (product_category) GROUP BY 1)
+SELECT r.discount_bucket, COUNT(*) AS order_count, AVG(total_amount) AS avg_order_value, any_value(a.v) AS adjusted_avg_order_value,
+       AVG(quantity) AS avg_items_per_order, any_value(a.q) AS adjusted_avg_items_per_order,
+       100 * AVG(CASE WHEN order_status = 'Returned' THEN 1.0 ELSE 0.0 END) AS return_rate_pct,
+       any_value(a.t) AS adjusted_return_rate_pct
+FROM r JOIN a USING (discount_bucket) GROUP BY 1
+"""
+
+DISCOUNT_WAITING_SQL = f"""
+WITH v AS (SELECT * FROM purchases QUALIFY ROW_NUMBER() OVER (
+             PARTITION BY order_id ORDER BY recorded_at DESC, order_status NULLS FIRST, order_date NULLS FIRST,
+             customer_id NULLS FIRST, discount_percent NULLS FIRST) = 1),
+o AS (SELECT v.*, s.loyalty_tier, {Q.DISCOUNT_BAND} AS discount_bucket FROM v JOIN shoppers s USING (customer_id)
+      WHERE {Q.NOT_CANCELLED} AND order_date IS NOT NULL),
+n AS (SELECT *, lead(order_date) OVER w AS next_date, lead(discount_percent) OVER w AS next_discount
+      FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id))
+SELECT loyalty_tier, discount_bucket, COUNT(*) AS order_count, COUNT(next_date) AS followed_orders,
+       {Q.pct('COUNT(*) FILTER (WHERE next_discount > 0)', 'COUNT(next_date)')} AS next_discounted_pct,
+       {Q.half_up('coalesce(SUM(next_date - order_date), 0)', 'COUNT(next_date)', type_='DECIMAL(12,2)')} AS avg_days_to_next
+FROM n GROUP BY 1, 2
+"""

@@ -13,15 +13,15 @@ the figures as a table beside the scores.
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +56,13 @@ def _categorical_stages(columns: list[str]):
     return [idx, enc], [f"{c}_vec" for c in columns]
 
 
-def _probability(col: str = "probability") -> Column:
+def probability(col: str = "probability") -> Column:
+    """The chance of label 1 from a classifier's output column."""
     return vector_to_array(F.col(col))[1].cast("double")
 
 
-def _auc(df: DataFrame, score: str, label: str = "label") -> float | None:
+def area_under_curve(df: DataFrame, score: str, label: str = "label") -> float | None:
+    """Area under the ROC curve, or None where only one label occurs."""
     if df.select(label).distinct().count() < 2:
         return None
     ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
@@ -155,8 +157,8 @@ def choose_signup_features(train: DataFrame) -> tuple:
     fit_part, check_part = train.filter(F.col("signup_date") < cut), train.filter(F.col("signup_date") >= cut)
     best, best_auc = SIGNUP_FEATURE_SETS[0], None
     for features in SIGNUP_FEATURE_SETS:
-        scored = _signup_model(features).fit(fit_part).transform(check_part).select("label", _probability().alias("p"))
-        auc = _auc(scored, "p")
+        scored = _signup_model(features).fit(fit_part).transform(check_part).select("label", probability().alias("p"))
+        auc = area_under_curve(scored, "p")
         if auc is not None and (best_auc is None or auc > best_auc):
             best, best_auc = features, auc
     return best
@@ -172,14 +174,14 @@ def retention_propensity(customers: DataFrame, orders: DataFrame) -> ScoredModel
     features = choose_signup_features(train)
     model = _signup_model(features).fit(train)
     scored = model.transform(data).select("customer_id", "signup_date", "marketing_channel", "label",
-                                          _probability().alias("retention_probability"))
+                                          probability().alias("retention_probability"))
     lo, hi = RETENTION_EVAL
     in_eval = F.col("signup_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
     evaluation = scored.filter(in_eval)
     metrics = {
         "features": list(features),
-        "model_auc": _auc(evaluation, "retention_probability"),
-        "baseline_auc": _auc(_group_rate_baseline(train, data.filter(in_eval), "marketing_channel"), "baseline_score"),
+        "model_auc": area_under_curve(evaluation, "retention_probability"),
+        "baseline_auc": area_under_curve(_group_rate_baseline(train, data.filter(in_eval), "marketing_channel"), "baseline_score"),
         "train_rows": train.count(),
         "eval_rows": evaluation.count(),
     }
@@ -189,13 +191,11 @@ def retention_propensity(customers: DataFrame, orders: DataFrame) -> ScoredModel
 # ---------------------------------------------------------------------------------------
 # Return risk
 
-# Candidate feature sets (labels, numbers), simplest first.
-ORDER_FEATURE_SETS = (
-    (("discount_bucket",), ()),
-    (("discount_bucket", "product_category"), ()),
-    (("discount_bucket", "product_category", "shipping_method", "payment_method"), ("discount", "qty", "log_price")),
-)
-RETURN_VALIDATE_FROM = "2025-04-01"
+ORDER_LABELS = ["discount_bucket", "product_category", "shipping_method", "payment_method"]
+ORDER_NUMBERS = ["discount", "qty", "log_price"]
+#: Strengths of regularisation compared by cross-validation, and its folds.
+STRENGTHS = (0.01, 0.1, 1.0)
+FOLDS = 3
 
 
 def order_features(orders: DataFrame) -> DataFrame:
@@ -209,39 +209,22 @@ def order_features(orders: DataFrame) -> DataFrame:
     )
 
 
-def _return_model(categories, numbers) -> Pipeline:
-    stages, vecs = _categorical_stages(list(categories))
-    return Pipeline(stages=stages + [
-        VectorAssembler(inputCols=vecs + list(numbers), outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50),
-    ])
-
-
-def auc_error(auc: float, positives: int, negatives: int) -> float:
-    """Standard error of an area under the ROC curve, by Hanley and McNeil."""
-    q1, q2 = auc / (2 - auc), 2 * auc * auc / (1 + auc)
-    spread = auc * (1 - auc) + (positives - 1) * (q1 - auc * auc) + (negatives - 1) * (q2 - auc * auc)
-    return math.sqrt(max(spread, 0.0) / (positives * negatives))
-
+def fit_return_model(train: DataFrame):
+    """A logistic model on all inputs and its strength of regularisation.
 
-def choose_return_features(train: DataFrame) -> tuple:
-    """The simplest feature set that validates within two standard errors of the best.
-
-    The sets are fitted on the earlier part of the training orders and scored on the later part.
-    Two errors ask for evidence at about the 95 % level before band rates give way to more.
+    The strength is the one with the best mean AUC over the folds, all of them training orders.
+    Folds are dealt by a hash of the order, so the choice is the same on every run.
     """
-    cut = F.lit(RETURN_VALIDATE_FROM).cast("date")
-    fit_part, check_part = train.filter(F.col("order_date") < cut), train.filter(F.col("order_date") >= cut)
-    counts = {r["label"]: r["count"] for r in check_part.groupBy("label").count().collect()}
-    if len(counts) < 2 or fit_part.isEmpty():
-        return ORDER_FEATURE_SETS[0]
-    aucs = []
-    for features in ORDER_FEATURE_SETS:
-        scored = _return_model(*features).fit(fit_part).transform(check_part)
-        aucs.append(_auc(scored.select("label", _probability().alias("p")), "p"))
-    best = max(aucs)
-    good = best - 2 * auc_error(best, counts[1.0], counts[0.0])
-    return next(f for f, auc in zip(ORDER_FEATURE_SETS, aucs) if auc >= good)
+    stages, vecs = _categorical_stages(ORDER_LABELS)
+    encoder = Pipeline(stages=stages + [VectorAssembler(inputCols=vecs + ORDER_NUMBERS, outputCol="features")]).fit(train)
+    classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30)
+    search = CrossValidator(
+        estimator=classifier, evaluator=BinaryClassificationEvaluator(labelCol="label"), foldCol="fold", numFolds=FOLDS,
+        estimatorParamMaps=[{classifier.regParam: s} for s in STRENGTHS], parallelism=len(STRENGTHS),
+    )
+    fold = F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)).cast("int")
+    found = search.fit(encoder.transform(train).select("features", "label", fold.alias("fold")).persist())
+    return PipelineModel([encoder, found.bestModel]), found.bestModel.getRegParam()
 
 
 def return_risk(orders: DataFrame) -> ScoredModel:
@@ -254,16 +237,16 @@ def return_risk(orders: DataFrame) -> ScoredModel:
         "label", (F.col("order_status") == L.RETURNED).cast("double")
     )
     train = labelled.filter(F.col("order_date") < F.lit(RETURN_TRAIN_BEFORE).cast("date"))
-    features = choose_return_features(train)
-    model = _return_model(*features).fit(train)
-    scored = model.transform(feats).select("order_id", _probability().alias("return_probability"))
+    model, strength = fit_return_model(train)
+    scored = model.transform(feats).select("order_id", probability().alias("return_probability"))
     lo, hi = RETURN_EVAL
     in_eval = F.col("order_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
-    evaluation = model.transform(labelled.filter(in_eval)).select("label", _probability().alias("p"))
+    evaluation = model.transform(labelled.filter(in_eval)).select("label", probability().alias("p"))
     metrics = {
-        "features": [*features[0], *features[1]],
-        "model_auc": _auc(evaluation, "p"),
-        "baseline_auc": _auc(_group_rate_baseline(train, labelled.filter(in_eval), "discount_bucket"), "baseline_score"),
+        "features": ORDER_LABELS + ORDER_NUMBERS,
+        "strength": strength,
+        "model_auc": area_under_curve(evaluation, "p"),
+        "baseline_auc": area_under_curve(_group_rate_baseline(train, labelled.filter(in_eval), "discount_bucket"), "baseline_score"),
         "train_rows": train.count(),
         "eval_rows": evaluation.count(),
     }

@@ -71,6 +71,19 @@ def cohort_retention(customers: DataFrame, orders: DataFrame, days: int = L.RETE
     )
 
 
+def mature_cohort_retention(customers: DataFrame, orders: DataFrame, as_of: str = L.AS_OF, days: int = L.RETENTION_DAYS) -> DataFrame:
+    """Retention per signup month and channel over customers whose ``days`` have passed by
+    ``as_of``; the rest are counted in ``cohort_size`` but neither as retained nor as lost."""
+    mature = F.coalesce(F.date_add("signup_date", days) <= F.lit(as_of).cast("date"), F.lit(False))
+    flagged = cohort_second_order(customers, orders, days).withColumn("_mature", flag(mature))
+    sums = flagged.groupBy("cohort_month", "marketing_channel").agg(
+        F.count(F.lit(1)).alias("cohort_size"),
+        F.sum("_mature").cast("bigint").alias("mature_customers"),
+        F.sum(F.col("_mature") * F.col("retained_within_90d")).cast("bigint").alias("retained_customers"),
+    )
+    return sums.withColumn("retention_rate_90d_pct", percent(F.col("retained_customers"), F.col("mature_customers")))
+
+
 def retention_overall(cohorts: DataFrame) -> DataFrame:
     """Pooled retention over all cohort rows; exactly one row."""
     return cohorts.agg(
@@ -199,6 +212,10 @@ def run_retention_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.retention_rate(_flagged(spark, data_dir), ["cohort_month"])
 
 
+def run_mature_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mature_cohort_retention(customers_in(spark, data_dir), orders_in(spark, data_dir))
+
+
 def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cohorts(spark, data_dir)
 
@@ -265,6 +282,14 @@ FROM ({_FLAGGED_SQL}) GROUP BY 1, 2
 ORDER BY cohort_month NULLS FIRST, retention_rate_90d_pct DESC, marketing_channel NULLS FIRST
 """
 
+MATURE_COHORT_RETENTION_SQL = f"""
+WITH m AS (SELECT *, coalesce(signup_date + 90 <= DATE '2025-12-31', false) AS mature FROM ({_FLAGGED_SQL}))
+SELECT cohort_month, marketing_channel, COUNT(*) AS cohort_size, COUNT(*) FILTER (WHERE mature) AS mature_customers,
+       COUNT(*) FILTER (WHERE mature AND retained_within_90d = 1) AS retained_customers,
+       {Q.pct('COUNT(*) FILTER (WHERE mature AND retained_within_90d = 1)', 'COUNT(*) FILTER (WHERE mature)')} AS retention_rate_90d_pct
+FROM m GROUP BY 1, 2
+"""
+
 RETENTION_OVERALL_SQL = f"""
 SELECT CAST(SUM(cohort_size) AS BIGINT) AS cohort_size, CAST(SUM(retained_customers) AS BIGINT) AS retained_customers,
        {Q.pct('SUM(retained_customers)', 'SUM(cohort_size)')} AS retention_rate_90d_pct

@@ -7,11 +7,14 @@ reported as a multiple of it, labelled holiday (November, December) or not.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import labels as L
 from cartwheel.functions import sqltext as Q
+from cartwheel.functions.dates import month_start
 from cartwheel.functions.numeric import half_up_ratio
 from cartwheel.operators import aggregates as A
 from cartwheel.operators.orders import exclude_cancelled, season_flag, season_label
@@ -40,6 +43,37 @@ def category_month_seasonality(orders: DataFrame, holiday_months=L.HOLIDAY_MONTH
     )
 
 
+def revenue_growth_drivers(orders: DataFrame, as_of: str = L.AS_OF) -> DataFrame:
+    """Each category's revenue change from the same month a year earlier, split exactly into more
+    buyers, more orders per buyer and more revenue per order.
+
+    Revenue is buyers times orders per buyer times revenue per order; the factors change one after
+    the other in this order, so the effects add up to the whole change. Months without orders in
+    the year before are left out.
+    """
+    known = F.col("customer_id").isNotNull() & F.col("product_category").isNotNull() & F.col("subtotal").isNotNull()
+    used = exclude_cancelled(orders).filter(known & (F.col("order_date") <= F.lit(as_of).cast("date")))
+    cents = F.sum((F.col("subtotal") * 100).cast("bigint"))
+    # one row per buyer first, so that a hot account is a single row when buyers are counted
+    buyers = used.groupBy("product_category", month_start("order_date").alias("order_month"), "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), cents.alias("cents")
+    )
+    month = buyers.groupBy("product_category", "order_month").agg(
+        F.count(F.lit(1)).alias("b"), F.sum("orders").alias("n"), F.sum("cents").alias("r")
+    )
+    month = month.select("product_category", "order_month", *[F.col(c).cast("decimal(38,0)").alias(c) for c in "bnr"])
+    earlier = month.select("product_category", F.add_months("order_month", 12).alias("order_month"), *[F.col(c).alias(f"{c}0") for c in "bnr"])
+    b, n, r, b0, n0, r0 = (F.col(c) for c in ("b", "n", "r", "b0", "n0", "r0"))
+    effects = {
+        "revenue": r, "prior_revenue": r0,
+        "buyers_effect": half_up_ratio(r0 * (b - b0), b0, scale=0),
+        "frequency_effect": half_up_ratio(r0 * (n * b0 - b * n0), n0 * b0, scale=0),
+        "order_value_effect": half_up_ratio(r * n0 - r0 * n, n0, scale=0),
+    }
+    money = [(value * F.lit(Decimal("0.01"))).cast("decimal(22,2)").alias(name) for name, value in effects.items()]
+    return month.join(earlier, ["product_category", "order_month"]).select("product_category", "order_month", *money)
+
+
 def category_revenue_totals(seasonality: DataFrame) -> DataFrame:
     """Revenue, orders and revenue per order per category, ranked by gross revenue."""
     totals = seasonality.groupBy("product_category").agg(
@@ -120,6 +154,10 @@ def run_season_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.withColumn("season_flag", season_label("order_month"))
 
 
+def run_revenue_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_growth_drivers(orders_in(spark, data_dir))
+
+
 def run_category_month_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_month_seasonality(orders_in(spark, data_dir))
 
@@ -209,3 +247,15 @@ SELECT product_category,
   {Q.half_up("SUM(CASE WHEN season_flag = 'Non-Holiday' THEN pct_of_avg_month END)", "COUNT(CASE WHEN season_flag = 'Non-Holiday' THEN pct_of_avg_month END)", num_scale=2, type_='DECIMAL(12,2)')} AS non_holiday_avg
 FROM q GROUP BY 1
 """
+
+REVENUE_GROWTH_DRIVERS_SQL = f"""
+WITH m AS (SELECT product_category, {Q.month('order_date')} AS order_month, COUNT(DISTINCT customer_id) AS b, COUNT(*) AS n,
+                  CAST(SUM(subtotal) * 100 AS HUGEINT) AS r
+           FROM purchases WHERE {Q.NOT_CANCELLED} AND order_date <= DATE '2025-12-31' AND customer_id IS NOT NULL
+             AND product_category IS NOT NULL AND subtotal IS NOT NULL GROUP BY 1, 2)
+SELECT m.product_category, m.order_month, CAST(m.r * 0.01 AS DECIMAL(22,2)) AS revenue, CAST(p.r * 0.01 AS DECIMAL(22,2)) AS prior_revenue,
+       {Q.half_up('p.r * (m.b - p.b)', 'p.b * 100', type_='DECIMAL(22,2)')} AS buyers_effect,
+       {Q.half_up('p.r * (m.n * p.b - m.b * p.n)', 'p.n * p.b * 100', type_='DECIMAL(22,2)')} AS frequency_effect,
+       {Q.half_up('m.r * p.n - p.r * m.n', 'p.n * 100', type_='DECIMAL(22,2)')} AS order_value_effect
+FROM m JOIN m p ON p.product_category = m.product_category AND p.order_month = m.order_month - INTERVAL 1 YEAR
+"""

@@ -16,7 +16,7 @@ from cartwheel.functions import labels as L
 from cartwheel.functions import sqltext as Q
 from cartwheel.functions.numeric import percent
 from cartwheel.operators import aggregates as A
-from cartwheel.operators.orders import flag, qualifies_free_shipping
+from cartwheel.operators.orders import flag, is_returned, qualifies_free_shipping, shipping_or_unknown
 from cartwheel.sources.tables import orders_in
 
 FRICTION_COLUMNS = [
@@ -74,6 +74,34 @@ def friction_hotspots(friction: DataFrame, min_share: float = 0.01) -> DataFrame
                          F.col("hotspot_rank").cast("int").alias("hotspot_rank"))
 
 
+#: Standard errors to either side that give 95 % certainty.
+Z_95 = 1.96
+
+
+def friction_return_intervals(orders: DataFrame, z: float = Z_95) -> DataFrame:
+    """Return rate per shipping and payment pair with its Wilson score interval, and whether the
+    pair returns more or less than the shop overall.
+
+    The interval stays within 0 and 100 % and is honest for pairs with few orders or no returns.
+    ``versus_overall`` is 'Unclear' where the difference may be chance.
+    """
+    pairs = orders.groupBy(shipping_or_unknown().alias("shipping_method"), "payment_method").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum(is_returned()).cast("bigint").alias("returned_orders")
+    )
+    n, r = F.col("order_count").cast("double"), F.col("returned_orders").cast("double")
+    spread = z * F.sqrt(r * (n - r) / n + z * z / 4)
+    low, high = (100 * (r + z * z / 2 + side * spread) / (n + z * z) for side in (-1, 1))
+    whole = Window.partitionBy()
+    overall = percent(F.sum("returned_orders").over(whole), F.sum("order_count").over(whole))
+    rated = pairs.select(
+        "*", percent(F.col("returned_orders"), F.col("order_count")).alias("return_rate_pct"),
+        F.round(low, 2).cast("decimal(5,2)").alias("return_low_pct"), F.round(high, 2).cast("decimal(5,2)").alias("return_high_pct"),
+        overall.alias("_overall"),
+    )
+    above, below = F.col("return_low_pct") > F.col("_overall"), F.col("return_high_pct") < F.col("_overall")
+    return rated.withColumn("versus_overall", F.when(above, "Above").when(below, "Below").otherwise("Unclear")).drop("_overall")
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -109,6 +137,10 @@ def run_friction_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return friction_hotspots(shipping_payment_friction(orders_in(spark, data_dir)))
 
 
+def run_friction_return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return friction_return_intervals(orders_in(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs return
 
@@ -167,3 +199,16 @@ SELECT shipping_method, payment_method, order_count, return_rate_pct,
        CAST(RANK() OVER (ORDER BY return_rate_pct DESC) AS INTEGER) AS hotspot_rank
 FROM f WHERE order_count * 100 >= (SELECT COUNT(*) FROM purchases)
 """
+
+FRICTION_RETURN_INTERVALS_SQL = f"""
+WITH p AS (SELECT coalesce(shipping_method, 'Unknown') AS shipping_method, payment_method, COUNT(*) AS n,
+                  COUNT(*) FILTER (WHERE order_status = 'Returned') AS r FROM purchases GROUP BY 1, 2),
+i AS (SELECT *, 1.96::DOUBLE * sqrt(r::DOUBLE * (n - r) / n + 1.96::DOUBLE * 1.96 / 4) AS s, 1.96::DOUBLE * 1.96 AS zz FROM p),
+b AS (SELECT shipping_method, payment_method, n AS order_count, r AS returned_orders, {Q.pct('r', 'n')} AS return_rate_pct,
+             CAST(round(100 * (r + zz / 2 - s) / (n + zz), 2) AS DECIMAL(5,2)) AS return_low_pct,
+             CAST(round(100 * (r + zz / 2 + s) / (n + zz), 2) AS DECIMAL(5,2)) AS return_high_pct,
+             (SELECT {Q.pct('SUM(r)', 'SUM(n)')} FROM p) AS overall FROM i)
+SELECT * EXCLUDE (overall), CASE WHEN return_low_pct > overall THEN 'Above' WHEN return_high_pct < overall THEN 'Below' ELSE 'Unclear' END
+       AS versus_overall
+FROM b
+"""
