@@ -20,6 +20,8 @@ WINDOW = 8
 MIN_SHARE = 0.3
 #: Words in a row that mark a leak whatever share of the item they are.
 RUN = 50
+#: Words that an item needs to be looked for. Shorter ones ("Yes") stand in many clean texts.
+MIN_WORDS = 5
 #: Ordinary words that a window with changed values needs to tell anything.
 MIN_PLAIN = 2
 #: Texts with a word in lower case, per text that opens a sentence with it, under which it is rare.
@@ -94,22 +96,27 @@ def _slotted(df: DataFrame, keys: list[str], window: int, ordinary: list[str]) -
     return rows.select(*keys, F.explode_outer(windows_of(F.col("codes"), row, window)).alias("w")).select(*keys, "w.hash", "w.place", "w.slots")
 
 
+def unchecked(benchmark: DataFrame) -> DataFrame:
+    """Benchmark items too short to be looked for."""
+    return benchmark.filter(F.size(template_words(F.col("text"))) < MIN_WORDS)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
     """Benchmark items found in documents.
 
     Returns doc_id, text_hash (which tells rows with the same or no key apart), item_id,
     n_windows (distinct windows of the item in its fullest consistent occurrence), share (of the item's
     windows) and reparameterised (values differ). Items shorter than a window are compared
-    as windows of their own length. A run of ``RUN`` words counts below ``min_share``, too. Null or empty texts leak nothing.
+    as windows of their own length, those under ``MIN_WORDS`` words not at all (see ``unchecked``). A run of ``RUN`` words counts below ``min_share``, too. Null or empty texts leak nothing.
     """
     items = benchmark.filter("text is not null").select("item_id", "text").distinct()
     sized = items.withColumn("size", F.least(F.size(template_words(F.col("text"))), F.lit(window)))
     ordinary = ordinary_openers(docs, items)
     found = None
-    for row in sized.filter("size > 0").select("size").distinct().orderBy("size").collect():
+    for row in sized.filter(F.col("size") >= MIN_WORDS).select("size").distinct().orderBy("size").collect():
         part = _leaks(docs, sized.filter(F.col("size") == row["size"]), row["size"], min_share, ordinary)
         found = part if found is None else found.unionByName(part)
-    return found if found is not None else _leaks(docs, sized, window, min_share, ordinary)
+    return found if found is not None else _leaks(docs, sized.limit(0), window, min_share, ordinary)
 
 
 def _leaks(docs: DataFrame, items: DataFrame, window: int, min_share: float, ordinary: list[str]) -> DataFrame:

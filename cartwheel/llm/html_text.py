@@ -44,14 +44,27 @@ ASIDES = frozenset(
     "sponsor notice cookie cookies consent popup modal newsletter subscribe signup comment comments reply replies disqus related share social "
     "breadcrumb breadcrumbs pagination pager search login toolbar widget".split()
 )
+#: Elements whose names describe the page or its title, never a part beside the main text.
+WHOLE = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
+#: Class names that tell what a page has or allows, such as ``has-sidebar`` or ``comments-open``.
+ABOUT = re.compile(r"(?:has|with|without|no|is)[-_]|.*[-_](?:open|closed|enabled|disabled)\Z")
 #: Score of each of ``ASIDES``.
 ASIDE_SCORE = -3.0
-#: Pages that teach the scores at most, and element names they may score.
-TRAINING_PAGES, NAMES = 2000, 5000
+#: Pages that teach the scores, about, and words or tags that a name needs in them for a score.
+TRAINING_PAGES, SUPPORT = 2000, 5
 #: Most negative score of a tag; a word scores 1, so a lone word outweighs the tags around it.
 TAG_FLOOR = -0.2
 
 
+def part_names(element: str, attributes: str) -> list[str]:
+    """Words of the class names, id and role of an element that say which part of a page it is."""
+    out = []
+    for name in " ".join(itertools.chain.from_iterable(MARK.findall(attributes))).lower().split():
+        words = WORD.findall(name)
+        out += [w for w in words if w not in ASIDES] if element in WHOLE or ABOUT.match(name) else words
+    return out
+
+
 def parsed(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
     """Tokens of a page in order: (tag name or "", text, names of the parts they lie in)."""
     open_parts: list[tuple[str, tuple[str, ...]]] = []
@@ -64,6 +77,10 @@ def parsed(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
                 yield "", text, context
             continue
         name = name.lower()
+        # the end of a paragraph or list item may be left out
+        last = open_parts[-1][0] if open_parts else None
+        if last == "p" and name not in INLINE and not (m[2] and name == "p") or last == "li" == name and not m[2]:
+            context = open_parts.pop()[1]
         if m[2]:
             at = next((i for i in range(len(open_parts) - 1, -1, -1) if open_parts[i][0] == name), None)
             if at is not None:
@@ -72,10 +89,13 @@ def parsed(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
             yield name, "", context
             continue
         yield name, "", context
-        if name in VOID or name == "p" or name == "li":
+        if name in VOID:
             continue
-        marks = [w.lower() for found in MARK.findall(m[4]) for w in WORD.findall(" ".join(found))] if "=" in m[4] else []
-        if marks or name in SECTIONS or any(part == name for part, _ in open_parts):
+        marks = part_names(name, m[4]) if "=" in m[4] else []
+        if name in ("p", "li") and ASIDES.isdisjoint(marks):
+            marks = []
+        in_item = name in ("ul", "ol") and any(part == "li" for part, _ in open_parts)
+        if marks or name in SECTIONS or in_item or any(part == name for part, _ in open_parts):
             open_parts.append((name, context))
             context = (*context, *dict.fromkeys([name, *marks] if name in SECTIONS else marks))
 
@@ -105,15 +125,19 @@ def seen_names(page: str) -> list[tuple[str, int, int]]:
 
 
 def learn_scores(pages: DataFrame, rows: int = TRAINING_PAGES) -> dict[str, float]:
-    """Scores of part names and tags from at most ``rows`` pages, spread by address."""
-    some = pages.select("html").orderBy(F.xxhash64("html")).limit(rows)
+    """Scores of part names and tags from about ``rows`` pages, chosen by a hash of the page.
+
+    Many copies of one page may all be chosen, so twice as many pages are taken at most.
+    """
+    share = min(1.0, rows / max(1, pages.count()))
+    some = pages.select("html").filter(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * rows)
 
     def count(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("name", pa.string()), ("inside", pa.int64()), ("outside", pa.int64())]))
         return pa.array([[dict(zip(("name", "inside", "outside"), x, strict=True)) for x in seen_names(t)] if t else [] for t in texts.to_pylist()], kind)
 
     found = some.select(F.explode(F.arrow_udf(count, "array<struct<name:string,inside:bigint,outside:bigint>>")("html")).alias("x"))
-    sums = found.groupBy("x.name").agg(F.sum("x.inside").alias("i"), F.sum("x.outside").alias("o")).orderBy(F.desc(F.col("i") + F.col("o")), "name").limit(NAMES)
+    sums = found.groupBy("x.name").agg(F.sum("x.inside").alias("i"), F.sum("x.outside").alias("o")).filter(F.col("i") + F.col("o") >= SUPPORT)
     return scores_from((r.name, r.i, r.o) for r in sums.collect())
 
 

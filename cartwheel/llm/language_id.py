@@ -8,11 +8,11 @@ labelled documents.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ TRAINING_ROWS, STEPS, BATCH = 12_000, 500, 128
 #: Stretches labelled at once when predicting.
 BLOCK = 4096
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 Weights = dict[str, np.ndarray]
 

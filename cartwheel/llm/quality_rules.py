@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import broadcast_if_small, scan
+from cartwheel.session import materialized
 
 SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -132,7 +133,8 @@ def judged(docs: DataFrame) -> DataFrame:
     null languages or sources form groups of their own.
     """
     quality = measured(docs)
-    limits = broadcast_if_small(group_limits(quality)).select(
+    # written once: sketches are drawn at random, and every text should meet the same limits
+    limits = broadcast_if_small(materialized(group_limits(quality), "quality-limits")).select(
         F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), "limits"
     )
     usual = F.lit(True)

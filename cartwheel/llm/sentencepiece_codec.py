@@ -31,9 +31,10 @@ SPACE = "▁"
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
 #: The same for vocabularies without a piece that has one of these signs after a letter.
 FINE_CHUNK = re.compile(r" *(?:[A-Za-zÀ-ɏ]+(?=[.,!#$%&*|])|[^ \n]+)| +|\n")
-#: Distinct chunks a worker remembers before it starts afresh, and the longest one it keeps.
-REMEMBERED = 900_000
-LONGEST = 64
+#: Bytes of merged chunks a worker remembers before it starts afresh, and what each takes besides
+#: its characters and ids.
+REMEMBERED = 100_000_000
+OVERHEAD = 200
 #: Characters up to which a chunk's agenda is a plain list; longer ones use a heap.
 SHORT = 40
 #: Texts encoded at once; an Arrow batch may hold many more.
@@ -58,6 +59,7 @@ class Codec:
         self.chunk = CHUNK if any(re.search(r"[A-Za-zÀ-ɏ][.,!#$%&*|]", p) for p in self.scores) else FINE_CHUNK
         self.end = np.array([lib.eos_id()], np.int32).tobytes()
         self.seen: dict[str, bytes] = {}
+        self.size = 0
         self.differing: set[str] = set()
 
     def merge(self, chunk: str) -> list[int]:
@@ -101,28 +103,28 @@ class Codec:
         return out
 
     def _library(self, chunks: list[str]) -> list[list[int]]:
-        """The library's ids; a chunk that doesn't start with a space is encoded behind a line break."""
-        found = self.library.encode([c[1:] if c[0] == " " else "\n" + c for c in chunks], num_threads=1)
-        return [ids if c[0] == " " else ids[2:] for c, ids in zip(chunks, found, strict=True)]
+        """The library's ids; a chunk that is not a space and more is encoded behind a line break."""
+        after_space = [len(c) > 1 and c[0] == " " for c in chunks]
+        found = self.library.encode([c[1:] if after else "\n" + c for c, after in zip(chunks, after_space, strict=True)], num_threads=1)
+        return [ids if after else ids[2:] for ids, after in zip(found, after_space, strict=True)]
 
     def encode_batch(self, texts: list[str | None]) -> tuple[list[bytes], list[bool]]:
         """Per text: its ids with the end id, as int32 bytes, and whether the library agrees."""
-        if len(self.seen) > REMEMBERED:
+        if self.size > REMEMBERED:
             self.seen.clear()
-        seen, long, new = self.seen, {}, []
+            self.size = 0
+        seen, new = self.seen, []
         chunked = [self.chunk.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         for chunks in chunked:
             for c in chunks:
-                if c not in seen and c not in long:
-                    ids = self.merge(c)
-                    (seen if len(c) <= LONGEST else long)[c] = array("i", ids).tobytes()
+                if c not in seen:
+                    seen[c] = ids = array("i", self.merge(c)).tobytes()
+                    self.size += len(c) + len(ids) + OVERHEAD
                     new.append(c)
-        known = {**seen, **long} if long and len(long) * 20 > len(seen) else None
         for c, ids in zip(new, self._library(new), strict=True):
-            if (seen.get(c) or long[c]) != array("i", ids).tobytes():
+            if seen[c] != array("i", ids).tobytes():
                 self.differing.add(c)
-        find = known.__getitem__ if known else (lambda c: seen.get(c) or long[c]) if long else seen.__getitem__
-        encoded = [b"".join(map(find, chunks)) + self.end for chunks in chunked]
+        encoded = [b"".join(map(seen.__getitem__, chunks)) + self.end for chunks in chunked]
         return encoded, [self.differing.isdisjoint(chunks) for chunks in chunked]
 
     def decode(self, ids: list[int]) -> str:
