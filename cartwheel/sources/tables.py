@@ -77,10 +77,21 @@ def _check_every_file(spark: SparkSession, path: str, declared: StructType) -> N
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
+#: Sets of files that have passed the check, by application, path and file names.
+_CHECKED: set[tuple] = set()
+
+
 def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read a Parquet table with a declared schema after checking that of its files."""
-    _check_every_file(spark, path, declared)
-    return spark.read.schema(declared).parquet(path)
+    """Read a Parquet table with a declared schema after checking that of its files.
+
+    The same files are checked once per application.
+    """
+    table = spark.read.schema(declared).parquet(path)
+    files = (spark.sparkContext.applicationId, path, hash(frozenset(table.inputFiles())))
+    if files not in _CHECKED:
+        _check_every_file(spark, path, declared)
+        _CHECKED.add(files)
+    return table
 
 
 def table_path(data_dir: str, name: str) -> str:
