@@ -37,10 +37,10 @@ def keeps_columns(stage: Stage) -> Stage:
         more = [c for c in docs.columns if c not in USED]
         if not more:
             return stage(spark, docs, data_dir)
-        packed = docs.select(*(c for c in docs.columns if c in USED), F.struct(*(F.col(f"`{c}`") for c in more)).alias("_more"))
+        packed = docs.select(*(c for c in docs.columns if c in USED), F.struct(*(F.col(f"`{c}`") for c in more)).alias("_further_columns"))
         out = stage(spark, packed, data_dir)
         added = [c for c in out.columns if c not in packed.columns]
-        kept = [F.col(f"_more.`{c}`") if c in more else F.col(c) for c in docs.columns if c not in added and (c in more or c in out.columns)]
+        kept = [F.col(f"_further_columns.`{c}`") if c in more else F.col(c) for c in docs.columns if c not in added and (c in more or c in out.columns)]
         return out.select(*kept, *added)
 
     return run_stage
