@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType, Times
 
 from cartwheel.operators.orders import exclude_cancelled
 from cartwheel.operators.ranking import ROWS_PER_RANGE, max_before
-from cartwheel.plans.feed import earliest_per_key, latest_per_key
+from cartwheel.plans.feed import latest_per_key
 from cartwheel.schema import PURCHASES
 from cartwheel.streaming.feeds import BATCH_COLUMN, ensure_table, read_table, write_batch
 
@@ -60,18 +60,25 @@ def start_daily_category_revenue(feed: DataFrame, table_path: str, checkpoint: s
 def start_first_arrival_dedup(feed: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Emit each order once, as its first-arriving row.
 
-    Each micro-batch keeps its earliest row per order and inserts only orders absent from
-    the rows emitted by earlier batches (an insert-only merge on ``order_id``).
+    Orders seen so far are kept by key in Spark's state store, with the time of the micro-batch
+    that brought them. A batch only touches the state of its own orders and passes on those that
+    it brought itself; rows emitted earlier are never read again. The time of a batch is part of
+    its logged progress, so a batch that is run again passes on the same orders.
     """
-    spark = feed.sparkSession
-    ensure_table(spark, table_path, PURCHASES)
+    ensure_table(feed.sparkSession, table_path, PURCHASES)
+    others = [c for c in ORDER_COLUMNS if c not in ("order_id", "recorded_at")]
+    seen = feed.withColumn("_batch_time", F.current_timestamp()).groupBy("order_id").agg(
+        F.min(F.struct("recorded_at", *others)).alias("_row"), F.min("_batch_time").alias("_first_seen")
+    )
+    new = seen.filter(F.col("_first_seen") == F.current_timestamp()).select("order_id", "_row.*").select(*ORDER_COLUMNS)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_per_key(batch, "order_id", "recorded_at", ORDER_COLUMNS)
-        seen = read_table(spark, table_path, PURCHASES, before_batch=batch_id).select("order_id")
-        write_batch(first.join(seen, "order_id", "left_anti"), table_path, batch_id)
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table_path, batch_id)
 
-    return feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return (
+        new.writeStream.outputMode("update").foreachBatch(emit)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
 
 
 def first_arrivals(spark: SparkSession, table_path: str) -> DataFrame:
