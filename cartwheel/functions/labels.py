@@ -53,6 +53,13 @@ PRODUCT_CATEGORIES = (
     "Office",
 )
 ORDER_STATUSES = ("Delivered", "Shipped", "Processing", "Returned", "Cancelled")
+# Status changes may also say that a return was asked for.
+CHANGE_STATUSES = (*ORDER_STATUSES, "Return Requested")
+SHIPPING_METHODS = ("Standard", "Express", "Next-Day", "Store Pickup")
+PAYMENT_METHODS = ("Credit Card", "Debit Card", "PayPal", "Apple Pay", "Google Pay", "Gift Card")
+
+# Loyalty tiers, low to high.
+TIERS = ("Bronze", "Silver", "Gold", "Platinum")
 
 
 def discount_band_labels(edges=DISCOUNT_EDGES):

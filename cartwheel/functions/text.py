@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # (?U) makes \s match every Unicode white space character, not only ASCII ones.
 _BLANK = r"(?U)^\s*$"
+_OUTER_SPACE = r"(?U)^\s+|\s+\z"
 _DIGITS = r"(?U)^\s*([0-9]+)\s*$"
 _ISO_DATE = r"(?U)^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\s*$"
 _WHOLE_NUMBER = r"(?U)^\s*(-?[0-9]+)(\.0+)?\s*$"
@@ -37,6 +38,11 @@ def blank_as_null(col: Column | str) -> Column:
     return F.when(~is_blank(c), c)
 
 
+def trimmed(col: Column | str) -> Column:
+    """The text without white space at both ends (Unicode white space, tabs and line breaks)."""
+    return F.regexp_replace(_c(col), _OUTER_SPACE, "")
+
+
 def parse_id(col: Column | str) -> Column:
     """Digits only, after trimming white space, as ``bigint``; otherwise NULL."""
     c = _c(col)

@@ -166,6 +166,28 @@ def channel_value_mix(segments: DataFrame) -> DataFrame:
     )
 
 
+def loyalty_retiering(customers: DataFrame, tiers=L.TIERS, rows_per_range: int | None = None) -> DataFrame:
+    """Add ``proposed_tier`` and ``tier_change``: tiers by spend, each higher one as large as today.
+
+    ``customers`` has a ``lifetime_value``. The customers who spent most get the highest tier, as
+    many as hold it now, and so on down; all others get the lowest. ``tier_change`` counts the
+    tiers moved up (negative: down), NULL for customers without a known tier today.
+    """
+    kwargs = {} if rows_per_range is None else {"rows_per_range": rows_per_range}
+    customers = materialized(customers, "tiered-customers")
+    held = dict(customers.filter(F.col("loyalty_tier").isin(*tiers)).groupBy("loyalty_tier").count().collect())
+    proposed, last = F.lit(0), 0
+    for tier in reversed(tiers[1:]):
+        last += held.get(tier, 0)
+        proposed += F.when(F.col("_place") <= last, 1).otherwise(0)
+    names = F.array(*map(F.lit, tiers))
+    placed = global_position(customers, VALUE_ORDER, "_place", **kwargs).withColumn("_tier", proposed)
+    now = F.nullif(F.array_position(names, F.col("loyalty_tier")), F.lit(0))
+    return placed.select(
+        *customers.columns, F.get(names, F.col("_tier")).alias("proposed_tier"), (F.col("_tier") + 1 - now).cast("int").alias("tier_change")
+    )
+
+
 RFM_SCORES = 5
 # Recency key for accounts whose placed orders carry no date: older than any real recency.
 UNKNOWN_RECENCY = 2**31 - 1
@@ -231,6 +253,10 @@ def _values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_loyalty_retiering(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty_retiering(_values(spark, data_dir).select("customer_id", "loyalty_tier", "lifetime_value"))
+
+
 def run_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_scores(orders_in(spark, data_dir))
 
@@ -424,3 +450,22 @@ SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score A
        r_score + f_score + m_score AS rfm_total
 FROM t
 """
+
+LOYALTY_RETIERING_SQL = f"""
+WITH ranked AS (
+  SELECT customer_id, loyalty_tier, lifetime_value, ROW_NUMBER() OVER (ORDER BY lifetime_value DESC, customer_id) AS place
+  FROM ({CUSTOMER_BASE_SQL})
+), held AS (
+  SELECT COUNT(*) FILTER (WHERE loyalty_tier = 'Platinum') AS p, COUNT(*) FILTER (WHERE loyalty_tier = 'Gold') AS g,
+         COUNT(*) FILTER (WHERE loyalty_tier = 'Silver') AS s
+  FROM shoppers
+), proposed AS (
+  SELECT r.*, CASE WHEN place <= p THEN 'Platinum' WHEN place <= p + g THEN 'Gold' WHEN place <= p + g + s THEN 'Silver'
+              ELSE 'Bronze' END AS proposed_tier
+  FROM ranked r, held
+)
+SELECT customer_id, loyalty_tier, lifetime_value, proposed_tier,
+       CAST(list_position(['Bronze', 'Silver', 'Gold', 'Platinum'], proposed_tier)
+            - NULLIF(coalesce(list_position(['Bronze', 'Silver', 'Gold', 'Platinum'], loyalty_tier), 0), 0) AS INTEGER) AS tier_change
+FROM proposed
+"""

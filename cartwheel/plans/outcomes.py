@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import labels as L
 from cartwheel.functions import sqltext as Q
-from cartwheel.functions.dates import month_start
-from cartwheel.functions.numeric import percent
+from cartwheel.functions.dates import month_start, utc_date
+from cartwheel.functions.numeric import percent, sum_money
 from cartwheel.operators import aggregates as A
 from cartwheel.operators.orders import discount_band, flag
 from cartwheel.schema import PURCHASES
@@ -139,10 +139,52 @@ def category_return_trend(orders: DataFrame) -> DataFrame:
     )
 
 
+def return_reserve(orders: DataFrame, updates: DataFrame, as_of: str = L.AS_OF) -> DataFrame:
+    """Revenue of each order month that was reversed so far, and that may still be.
+
+    Only what had arrived by the end of ``as_of`` counts. An order is reversed once any row says
+    that it was returned or cancelled; its age then is the number of months since it was placed.
+    For every age that a month has still ahead, older months tell which share of revenue is reversed
+    at that age. The orders are read once; the shares come from a table with a row per month.
+    """
+    end = F.unix_micros(F.lit(f"{as_of} 00:00:00+00:00").cast("timestamp")) + 86_400_000_000
+    reversal = lambda time: F.when(F.col("order_status").isin(L.RETURNED, L.CANCELLED), F.col(time)).alias("reversed_at")
+    version = F.struct((-F.unix_micros("recorded_at")).alias("_age"), "order_date", "subtotal")
+    feed = orders.filter(F.unix_micros("recorded_at") < end).select("order_id", version.alias("row"), reversal("recorded_at"))
+    changes = updates.filter(F.unix_micros("received_at") < end).select("order_id", reversal("received_at")).filter("reversed_at IS NOT NULL")
+    known = feed.unionByName(changes, allowMissingColumns=True).groupBy("order_id").agg(F.min("row").alias("row"), F.min("reversed_at").alias("reversed_at"))
+    last = F.lit(as_of).cast("date")
+    months = lambda later, earlier: F.months_between(month_start(later), month_start(earlier)).cast("int")
+    placed = known.select("row.*", utc_date(F.col("reversed_at")).alias("back")).filter(F.col("subtotal").isNotNull() & (F.col("order_date") <= last))
+    at = F.when(F.col("back").isNotNull(), F.greatest(months(F.col("back"), F.col("order_date")), F.lit(0)))
+    sums = placed.groupBy(months(last, F.col("order_date")).alias("seen"), at.alias("at")).agg(sum_money(F.col("subtotal")).alias("placed"))
+    # a month is named by the greatest age it has seen, so months and ages share one table
+    none = F.lit(None).cast("decimal(22,2)")
+    back = F.when(F.col("at").isNotNull(), F.col("placed")).otherwise(F.lit(0).cast("decimal(22,2)"))
+    of_month = F.struct(F.col("seen").alias("age"), "placed", back.alias("reversed"), none.alias("at_age"))
+    of_age = F.struct(F.col("at").alias("age"), none.alias("placed"), none.alias("reversed"), F.col("placed").alias("at_age"))
+    by_age = sums.select(F.explode(F.array(of_month, of_age)).alias("r")).select("r.*").filter("age IS NOT NULL")
+    by_age = by_age.groupBy("age").agg(*[F.sum(c).cast("decimal(22,2)").alias(c) for c in ("placed", "reversed", "at_age")])
+    older = Window.orderBy(F.col("age").desc())
+    seen = F.sum("placed").over(older.rangeBetween(Window.unboundedPreceding, 0)).cast("double")
+    share = F.coalesce(F.try_divide(F.col("at_age").cast("double"), seen), F.lit(0.0))
+    ahead = F.coalesce(F.sum("_share").over(older.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    return by_age.withColumn("_share", share).withColumn("_ahead", ahead).filter("placed IS NOT NULL").select(
+        F.add_months(month_start(last), -F.col("age")).alias("order_month"),
+        F.col("placed").alias("placed_revenue"),
+        F.col("reversed").alias("reversed_revenue"),
+        (F.col("placed").cast("double") * F.col("_ahead")).alias("expected_reversals"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 
 
+def run_return_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return return_reserve(orders_in(spark, data_dir), status_updates_in(spark, data_dir))
+
+
 def run_current_status_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_status_outcomes(orders_in(spark, data_dir), status_updates_in(spark, data_dir))
 
@@ -204,3 +246,34 @@ SELECT *, CAST(CASE WHEN order_month IS NOT NULL THEN return_rate_pct - LAG(retu
           AS return_rate_change_pts
 FROM r
 """
+
+_AS_OF_END = f"TIMESTAMPTZ '{L.AS_OF} 00:00:00+00' + INTERVAL 1 DAY"
+
+RETURN_RESERVE_SQL = f"""
+WITH newest AS (
+  SELECT order_id, subtotal, order_date FROM purchases WHERE recorded_at < {_AS_OF_END}
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY recorded_at DESC, order_date NULLS FIRST, subtotal NULLS FIRST) = 1
+), reversals AS (
+  SELECT order_id, MIN(t) AS t FROM (
+    SELECT order_id, recorded_at AS t FROM purchases WHERE recorded_at < {_AS_OF_END} AND order_status IN ('Returned', 'Cancelled')
+    UNION ALL
+    SELECT order_id, received_at FROM status_updates WHERE received_at < {_AS_OF_END} AND order_status IN ('Returned', 'Cancelled')
+  ) GROUP BY 1
+), placed AS (
+  SELECT {Q.month('n.order_date')} AS m, n.subtotal, r.t IS NOT NULL AS reversed,
+         greatest(date_diff('month', n.order_date, CAST(r.t AT TIME ZONE 'UTC' AS DATE)), 0) AS age
+  FROM newest n LEFT JOIN reversals r ON n.order_id = r.order_id
+  WHERE n.subtotal IS NOT NULL AND n.order_date <= DATE '{L.AS_OF}'
+), months AS (
+  SELECT m, SUM(subtotal) AS placed, coalesce(SUM(subtotal) FILTER (WHERE reversed), 0) AS back,
+         date_diff('month', m, DATE '{L.AS_OF}') AS seen
+  FROM placed GROUP BY 1
+), shares AS (
+  SELECT a.age, coalesce(CAST(a.back AS DOUBLE) / NULLIF(CAST(SUM(m.placed) AS DOUBLE), 0), 0) AS share
+  FROM (SELECT age, SUM(subtotal) AS back FROM placed WHERE reversed GROUP BY 1) a JOIN months m ON m.seen >= a.age
+  GROUP BY a.age, a.back
+)
+SELECT m AS order_month, CAST(placed AS DECIMAL(22,2)) AS placed_revenue, CAST(back AS DECIMAL(22,2)) AS reversed_revenue,
+       CAST(placed AS DOUBLE) * coalesce((SELECT SUM(share) FROM shares WHERE age > seen), 0) AS expected_reversals
+FROM months
+"""
