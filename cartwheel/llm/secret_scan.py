@@ -10,11 +10,13 @@ the ordinary words around them. Everything is built-in column functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import scan
+from cartwheel.session import materialized
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: For these two a lower bound in the pattern finds the same runs as dropping short ones later.
@@ -34,29 +36,94 @@ PRIOR = 0.5
 #: Share of random strings taken to use all characters alike.
 UNIFORM = 0.3
 
-SPAN = "struct<start:int,kind:int,end:int>"
+#: Items of an array that are worked through before their results are appended as a whole.
+BLOCK = 256
 
 
-def _located(text: Column, pieces: Column, found: Column, kind: int, passes) -> Column:
-    """Spans of pattern matches, from the text between them (``pieces``) and the matches (``found``)."""
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{SPAN}>)").alias("spans"))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, where ``value`` is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    def step(acc, i):
-        begin = acc["at"] + F.length(F.get(pieces, i))
-        end = begin + F.length(F.get(found, i))
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(passes(i), F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
-    places = F.sequence(F.lit(0), F.size(pieces) - 2)
-    none = F.expr(f"cast(array() as array<{SPAN}>)")
-    return F.when(F.size(pieces) > 1, F.aggregate(places, start, step, lambda acc: acc["spans"])).otherwise(none)
+def _blocks(items: Column) -> Column:
+    """Numbers of the blocks of an array, from 0."""
+    return F.sequence(F.lit(0), F.greatest(F.ceil(F.size(items) / BLOCK).cast("int") - 1, F.lit(0)))
+
+
+def _running(items: Column, state: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` returns for each item, of type ``kind``, given a state that it hands on.
+
+    Results are appended to the array of their block, and blocks to the whole, so the work grows
+    with the number of items and not with its square.
+    """
+
+    def one(acc: Column, item: Column) -> Column:
+        new, out = step(acc["state"], item)
+        return F.struct(new.alias("state"), F.concat(acc["out"], F.array(out)).alias("out"))
+
+    def all_of(v: Column) -> Column:
+        empty = F.expr(f"cast(array() as array<{kind}>)")
+
+        def block(acc: Column, k: Column) -> Column:
+            part = F.aggregate(F.slice(v, k * BLOCK + 1, F.lit(BLOCK)), F.struct(acc["state"].alias("state"), empty.alias("out")), one)
+            return _let(part, lambda r: F.struct(r["state"].alias("state"), F.concat(acc["out"], F.array(r["out"])).alias("out")))
+
+        start = F.struct(state.alias("state"), F.expr(f"cast(array() as array<array<{kind}>>)").alias("out"))
+        return F.aggregate(_blocks(v), start, block, lambda acc: F.flatten(acc["out"]))
+
+    return _let(items, all_of)
+
+
+def _matches(text: Column, pattern: str, kind: int, passes: Column | None = None) -> Column:
+    """Spans of the matches of a pattern, from their lengths and those of the text between them.
+
+    ``passes`` has one entry per match; matches without a true one are left out.
+    """
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("match"), (found if passes is None else passes).alias("passes"))
+
+    def step(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["gap"])
+        end = start + F.length(part["match"])
+        kept = F.lit(True) if passes is None else part["passes"]
+        return end, F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), kept.alias("kept"))
+
+    spans = F.filter(_running(parts, F.lit(0), "struct<start:int,kind:int,end:int,kept:boolean>", step), lambda s: s["kept"] & s["end"].isNotNull())
+    return F.when(text.rlike(pattern), F.transform(spans, _span)).otherwise(F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)"))
+
+
+def _span(s: Column) -> Column:
+    return F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
+
+
+def _without_touching(spans: Column) -> Column:
+    """Ordered spans without those of the last kind that overlap one of another kind.
+
+    One pass compares each with the spans that start before it, another with those after it.
+    """
+    kind = "struct<start:int,kind:int,end:int,clear:boolean>"
+    other = lambda s: s["kind"] < len(KINDS) - 1
+    marked = lambda s, clear: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), clear.alias("clear"))
+
+    def forward(end: Column, s: Column) -> tuple[Column, Column]:
+        return F.when(other(s), F.greatest(end, s["end"])).otherwise(end), marked(s, other(s) | (end <= s["start"]))
+
+    def backward(start: Column, s: Column) -> tuple[Column, Column]:
+        return F.when(other(s), s["start"]).otherwise(start), marked(s, s["clear"] & (other(s) | (start >= s["end"])))
+
+    there = _running(spans, F.lit(0), kind, forward)
+    back = _running(F.reverse(there), F.lit(2**31 - 1), kind, backward)
+    return F.transform(F.filter(F.reverse(back), lambda s: s["clear"]), _span)
 
 
 def markov_samples(docs: DataFrame, rows: int = TRAINING_DOCS) -> DataFrame:
     """Labelled samples (value, is_random) from at most ``rows`` documents: the values that the
     credential patterns find are random, words of letters and underscores are not. Documents are
     chosen by a hash of their key, so the sample spans all sources and is the same on every run."""
-    text = docs.select("doc_id", F.col("text").cast("string")).orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(rows).select("text")
+    keyed = docs.select(F.col("text").cast("string").alias("text"), F.xxhash64("doc_id", "text").alias("key"))
+    # only keys are sorted; repeated rows share theirs and count once
+    last = keyed.select("key").orderBy("key").limit(rows).agg(F.max("key")).first()[0]
+    text = materialized(keyed.filter(F.col("key") <= F.lit(last)).groupBy("key").agg(F.first("text").alias("text")), "secret-samples")
     values = F.concat(F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)), F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)), F.regexp_extract_all("text", F.lit(HEX), F.lit(0)))
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_]{6,}(?![A-Za-z0-9+/_=-])"), F.lit(0))
     random = text.select(F.explode(values).alias("value"), F.lit(True).alias("is_random")).filter(F.length("value") >= MIN_ASSIGNED)
@@ -93,36 +160,48 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     are left to it. Null and empty texts have an empty array.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    patterns = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "random": TOKEN}
-    out = docs.withColumns({f"_{k}_pieces": F.split(text, p) for k, p in patterns.items()})
-    found = lambda k, group=0: F.when(F.size(f"_{k}_pieces") > 1, F.regexp_extract_all(text, F.lit(patterns[k]), F.lit(group)))
-    out = out.withColumns({f"_{k}_found": found(k) for k in patterns} | {"_values": found("assign", 2)})
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
 
-    def ratio(codes: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), F.size(codes) - 1), F.lit(0.0), lambda acc, i: acc + F.get(table, F.get(codes, i - 1) * 128 + F.get(codes, i)))
+    def looks_random(token: Column) -> Column:
+        codes = F.transform(F.split(token, ""), F.ascii)
+        pair = lambda acc, c: F.struct((acc["sum"] + F.coalesce(F.get(table, acc["last"] * 128 + c), F.lit(0.0))).alias("sum"), c.alias("last"))
+        # nothing comes before the first character, so its place lies outside the table
+        start = F.struct(F.lit(0.0).alias("sum"), F.lit(len(ratios)).alias("last"))
+        return F.aggregate(codes, start, pair, lambda acc: acc["sum"]) >= F.greatest(F.lit(MIN_RATIO), MIN_RATIO_PER_CHAR * F.length(token))
 
-    tokens = F.transform("_random_found", lambda t: F.transform(F.split(t, ""), F.ascii))
-    out = out.withColumn("_ratios", F.transform(tokens, ratio))
-    enough = lambda i: F.get("_ratios", i) >= F.greatest(F.lit(MIN_RATIO), MIN_RATIO_PER_CHAR * F.length(F.get("_random_found", i)))
-    tests = {"assign": lambda i: F.length(F.get("_values", i)) >= MIN_ASSIGNED, "random": enough}
-    spans = {k: _located(text, F.col(f"_{k}_pieces"), F.col(f"_{k}_found"), n, tests.get(k, lambda i: F.lit(True))) for n, k in enumerate(KINDS)}
-    out = out.withColumns({"_base": F.concat(*(spans[k] for k in KINDS[:3])), "_more": spans["random"]})
-    apart = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    return out.select(*docs.columns, F.array_sort(F.concat("_base", F.filter("_more", apart))).alias("secrets"))
+    long_enough = F.transform(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), lambda v: F.length(v) >= MIN_ASSIGNED)
+    random = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), looks_random)
+    found = (_matches(text, ASSIGN, 0, long_enough), _matches(text, ACCESS, 1), _matches(text, HEX, 2), _matches(text, TOKEN, 3, random))
+    spans = _let(F.array_sort(F.concat(*found)), lambda s: F.when(F.size(s) > 1, _without_touching(s)).otherwise(s))
+    return docs.select("*", spans.alias("secrets"))
 
 
 def redacted(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every span of ``secrets`` in ``text`` replaced by ``mark``; null stays null."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(acc, s):
-        before = F.substring(F.col("text"), acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
-        out = F.when(s["start"] >= acc["at"], F.concat(acc["out"], before, F.lit(mark))).otherwise(acc["out"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"))
+    """``docs`` with every span of ``secrets`` in ``text`` replaced by ``mark``; null stays null.
 
-    rest = lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text")))
-    return docs.withColumn("text", F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, rest)).otherwise(F.col("text")))
+    Of overlapping spans the first is replaced, and the rest of the others goes with it.
+    """
+    text = F.col("text")
+
+    def step(at: Column, s: Column) -> tuple[Column, Column]:
+        out = F.struct(at.alias("after"), s["start"].alias("start"), F.greatest(at, s["end"]).alias("end"))
+        return F.greatest(at, s["end"]), out
+
+    def replaced(spans: Column) -> Column:
+        def block(k: Column) -> Column:
+            # a block's own part of the text is cut out once; its spans are then near its start
+            part = F.slice(spans, k * BLOCK + 1, F.lit(BLOCK))
+            first, last = (F.get(spans, i) for i in (k * BLOCK, F.least((k + 1) * BLOCK, F.size(spans)) - 1))
+            cut = F.struct(first["after"].alias("from"), F.substring(text, first["after"] + 1, last["end"] - first["after"]).alias("text"), part.alias("spans"))
+            before = lambda b, s: F.substring(b["text"], s["after"] - b["from"] + 1, F.greatest(s["start"] - s["after"], F.lit(0)))
+            new = lambda b, s: F.when(s["start"] >= s["after"], F.concat(before(b, s), F.lit(mark))).otherwise("")
+            return _let(cut, lambda b: F.array_join(F.transform(b["spans"], lambda s: new(b, s)), ""))
+
+        rest = F.substring(text, F.element_at(spans, -1)["end"] + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(_blocks(spans), block), ""), rest)
+
+    spans = _running(F.col("secrets"), F.lit(0), "struct<after:int,start:int,end:int>", step)
+    return docs.withColumn("text", F.when(F.size("secrets") > 0, _let(spans, replaced)).otherwise(text))
 
 
 def _listed(spans: Column) -> Column:
