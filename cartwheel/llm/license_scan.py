@@ -19,40 +19,61 @@ from pyspark.sql import functions as F
 from cartwheel.llm.tables import broadcast_if_small
 from cartwheel.session import materialized
 
+#: Titles of the GNU licences with their versions and dates, by SPDX identifier.
+GNU_TITLES = {
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+}
 #: Usual wordings of licence notices, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "Apache License Version 2.0, January 2004",
         "Apache License Version 2.0, January 2004. Terms and conditions for use, reproduction, and distribution",
     ],
     "MIT": [
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License, version 3",
-    ],
-    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2"],
-    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["This program is licensed under the GNU Affero General Public License, version 3"],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "Licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal"],
+    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal", "Creative Commons Legal Code CC0 1.0 Universal"],
+    "Artistic-1.0": ["The Artistic License Preamble"],
 }
+for _name, _title in GNU_TITLES.items():
+    _family, _version = _title.split(" Version ")
+    _number = _version.split(",")[0]
+    TEMPLATES[_name] = [
+        _title,
+        f"This program is licensed under the {_family}, version {_number}",
+        f"You can redistribute it and/or modify it under the terms of the {_family}, version {_number}",
+        f"under the terms of the {_family} as published by the Free Software Foundation; either version {_number} of the License, or",
+    ]
 
 #: Lower-case strings of which a notice holds one.
-HINTS = ("licen", "copyright", "spdx", "redistribut", "permission is hereby", "public domain")
+HINTS = ("licen", "copyright", "spdx", "redistribut", "permission is hereby", "public domain", "creative commons")
+#: Lines at the start of a licence file that hold its title.
+TITLE_LINES = 3
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|copyright|notice|unlicense)([.-][a-z0-9.-]*)?$"
 #: Cosine from which a notice counts as a template's licence.
 MIN_COSINE = 0.55
+#: Cosine from which the first lines of a licence file are taken for its title.
+MIN_TITLE_COSINE = 0.8
 
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
 
@@ -94,19 +115,26 @@ def _best_template(notice: Column) -> Column:
 def with_notices(files: DataFrame) -> DataFrame:
     """``files`` with ``notice``: the best (cosine, license) among its notices, or null.
 
-    Every line with a hint counts, wherever it stands; a licence file counts as a whole too.
+    Every line with a hint counts, wherever it stands, alone and with the line after it, as versions
+    often stand there. A licence file is what its title says, if that names a licence; only without
+    one do its other lines count, since licences also speak of each other.
     """
     hinted = lambda text: F.exists(F.array(*map(F.lit, HINTS)), lambda h: F.contains(F.lower(text), h))
     some = F.lit(False)
     for hint in HINTS:
         some |= F.contains(F.col("_lower"), F.lit(hint))
-    is_license = F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE)
+    is_license = F.coalesce(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE), F.lit(False))
     out = files.withColumn("_lower", F.lower(F.coalesce("text", F.lit(""))))
-    lines = F.when(some, F.filter(F.split("_lower", "\n"), hinted)).otherwise(F.array().cast("array<string>"))
-    out = out.withColumn("_notices", F.when(F.coalesce(is_license, F.lit(False)), F.concat(lines, F.array("_lower"))).otherwise(lines))
+    none = F.array().cast("array<string>")
+    lines = F.filter(F.split("_lower", "\n"), lambda line: F.trim(line) != "")
+    pairs = F.zip_with(lines, F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1))), lambda a, b: F.when(hinted(a), F.array(a, F.concat_ws(" ", a, b))).otherwise(none))
+    out = out.withColumn("_notices", F.when(some, F.flatten(pairs)).otherwise(none))
+    title = F.slice(lines, 1, TITLE_LINES)
+    starts = F.transform(F.sequence(F.lit(1), F.lit(TITLE_LINES)), lambda n: F.array_join(F.slice(title, F.lit(1), n), " "))
+    out = out.withColumn("_title", F.when(is_license, F.array_max(F.transform(starts, _best_template))))
     best = F.array_max(F.transform("_notices", _best_template))
-    out = out.withColumn("notice", best)
-    return out.select(*files.columns, F.when(F.col("notice.cosine") >= MIN_COSINE, F.col("notice")).alias("notice"), F.coalesce(is_license, F.lit(False)).alias("is_license"))
+    out = out.withColumn("notice", F.when(F.col("_title.cosine") >= MIN_TITLE_COSINE, F.col("_title")).otherwise(best))
+    return out.select(*files.columns, F.when(F.col("notice.cosine") >= MIN_COSINE, F.col("notice")).alias("notice"), is_license.alias("is_license"))
 
 
 def _folder(path: Column) -> Column:
