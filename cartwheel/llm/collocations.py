@@ -20,7 +20,6 @@ phrase counted in vain.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
@@ -30,6 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwheel.llm.bit_filters import FILTER_BITS, bit_filter, in_filter, unpacked
 from cartwheel.llm.tables import scan, slices
 from cartwheel.session import materialized
 
@@ -38,8 +38,6 @@ MIN_COUNT = 100
 LIMIT = 2000
 #: Where a text is cut into pieces that phrases do not span.
 BREAKS = r"[.,;:!?\n\x0B\f\r]+"
-#: Bits of a filter, as a power of two: 16 MB.
-FILTER_BITS = 27
 #: Words handled at once; an Arrow batch may hold many more.
 SLICE = 500_000
 
@@ -63,26 +61,6 @@ def frequent_words(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     return materialized(frequent.select("lang", "word", F.xxhash64("lang", "word").alias("code"), "times", "n"), "frequent-words")
 
 
-def bit_filter(codes: DataFrame) -> Broadcast:
-    """A bit array with the low bits of every value in the only column of ``codes``, packed and
-    sent to every executor."""
-    low = F.col(codes.columns[0]).bitwiseAND((1 << FILTER_BITS) - 1).alias("low")
-    block = F.shiftright("low", 6).alias("block")
-    marks = codes.select(low).groupBy(block).agg(F.expr("bit_or(shiftleft(1L, CAST(low & 63 AS INT)))").alias("bits")).toArrow()
-    array = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    array[marks["block"].to_numpy()] = marks["bits"].to_numpy()
-    return codes.sparkSession.sparkContext.broadcast(zlib.compress(array.tobytes(), 1))
-
-
-def _unpacked(packed: Broadcast) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed.value), np.int64)
-
-
-def _in_filter(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    low = codes & ((1 << FILTER_BITS) - 1)
-    return (bits[low >> 6] >> (low & 63)) & 1 == 1
-
-
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:
     """The only column of the batches, in slices of about ``SLICE`` words."""
     for batch in batches:
@@ -96,10 +74,10 @@ def word_runs(docs: DataFrame, frequent: Broadcast) -> DataFrame:
     ends. Runs of one word hold no phrase and are left out."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = _unpacked(frequent)
+        bits = unpacked(frequent)
         for texts in _texts(batches):
             codes = texts.flatten().to_numpy()
-            codes = np.where(_in_filter(bits, codes), codes, 0)
+            codes = np.where(in_filter(bits, codes), codes, 0)
             there = np.concatenate([[False], codes != 0, [False]])
             in_run = there[1:-1] & (there[:-2] | there[2:])
             kept = in_run | np.concatenate([[False], in_run[:-1]])
@@ -126,7 +104,7 @@ def _grown(length: int, filters: Filters, only_code: bool = False) -> Callable:
     names = ["code"] if only_code else [*(f"w{i}" for i in range(length)), "code", "before", "after"]
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = {name: _unpacked(packed) for name, packed in filters.items()}
+        bits = {name: unpacked(packed) for name, packed in filters.items()}
         for texts in _texts(batches):
             codes = np.concatenate([[0], texts.flatten().to_numpy(), np.zeros(length, np.int64)])
             gaps = np.concatenate([[0], np.cumsum(codes == 0)])
@@ -134,11 +112,11 @@ def _grown(length: int, filters: Filters, only_code: bool = False) -> Callable:
             words = [codes[at + i] for i in range(length)]
             kept = np.ones(len(at), bool)
             if "ends" in bits:
-                starts, stops = (_in_filter(bits["ends"], words[i]) for i in (0, -1))
-                head, tail = (_in_filter(bits["shorter"], _phrase_code(part)) for part in (words[:-1], words[1:]))
+                starts, stops = (in_filter(bits["ends"], words[i]) for i in (0, -1))
+                head, tail = (in_filter(bits["shorter"], _phrase_code(part)) for part in (words[:-1], words[1:]))
                 kept = (starts | stops) & (head | ~starts) & (tail | ~stops)
             if "enough" in bits:
-                kept &= _in_filter(bits["enough"], _phrase_code(words))
+                kept &= in_filter(bits["enough"], _phrase_code(words))
             at, words = at[kept], [w[kept] for w in words]
             code = _phrase_code(words)
             columns = [(code & ((1 << FILTER_BITS) - 1)).astype(np.int32)] if only_code else [*words, code, codes[at - 1], codes[at + length]]

@@ -1,21 +1,25 @@
 """Removal of passages that occur earlier: every byte of a repeated 100-byte string.
 
 Each 100-byte window has an anchor, the short string with the smallest hash inside it, so
-equal windows have equal anchors wherever they stand. Anchors seen once rule out most of
-the text. The windows around the others are compared in order of their documents, and all
-but the first of equal ones are removed, also where they overlap. Windows around an anchor that
-very many texts hold are spread by their own hash instead.
+equal windows have equal anchors wherever they stand. Anchors are first counted as bare hash
+values. Those seen once rule out most of the text, by a bit array of a fixed size. The windows
+around the others are compared in order of their documents, and all but the first of equal ones
+are removed, also where they overlap. Only the bytes on both sides of an anchor move, since the
+anchor itself is known to be equal. Windows around an anchor that very many texts hold are spread
+by their own hash, so that no task needs to remember them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwheel.llm.bit_filters import bit_filter, in_filter, unpacked
 from cartwheel.llm.tables import broadcast_if_small, scan
 from cartwheel.session import materialized
 
@@ -23,6 +27,8 @@ from cartwheel.session import materialized
 LENGTH, ANCHOR = 100, 40
 #: Occurrences of an anchor up to which one task compares all windows around it.
 FREQUENT = 50_000
+#: Bits by which anchors are counted, and bits of the filter of repeated ones (64 MB), as powers of two.
+COUNT_BITS, FILTER_BITS = 40, 29
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -73,54 +79,70 @@ def _bytes(batch: pa.RecordBatch) -> list[np.ndarray]:
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 500):
-            part = batch.slice(at, 500)
-            found = [anchors(d) for d in _bytes(part)]
-            rows = np.repeat(np.arange(len(part)), [len(f[0]) for f in found])
-            keys = [part.column(c).take(pa.array(rows)) for c in ("doc_id", "text_hash")]
-            join = lambda i, kind: pa.array(np.concatenate([f[i] for f in found]).astype(np.uint64).view(np.int64), kind)
-            yield pa.RecordBatch.from_arrays([*keys, join(0, pa.int64()), join(2, pa.int64())], names=["doc_id", "text_hash", "anchor", "start"])
+            codes = np.concatenate([anchors(d)[0] for d in _bytes(batch.slice(at, 500))])
+            yield pa.RecordBatch.from_arrays([pa.array((codes & np.uint64((1 << COUNT_BITS) - 1)).view(np.int64))], names=["anchor"])
 
 
-def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), 200):
-            part = batch.slice(at, 200)
-            rows, codes, starts, texts = [], [], [], []
-            for i, (data, wanted) in enumerate(zip(_bytes(part), part.column("starts").to_pylist(), strict=True)):
-                code, _, first, last = anchors(data)
-                keep = np.isin(first, wanted)
-                text = data.tobytes()
-                texts += [text[a : b + LENGTH] for a, b in zip(first[keep].tolist(), last[keep].tolist(), strict=True)]
-                rows += [i] * int(keep.sum())
-                codes.append(code[keep])
-                starts.append(first[keep])
-            keys = [part.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "text_hash")]
-            values = [pa.array(np.concatenate(codes).view(np.int64)), pa.array(np.concatenate(starts).astype(np.int64)), pa.array(texts, pa.binary())]
-            yield pa.RecordBatch.from_arrays([*keys, *values], names=["doc_id", "text_hash", "anchor", "start", "context"])
-
-
-def _windows_in(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of some contexts: the context of each, its place there, and its hash."""
+def _cut_contexts(wanted: Broadcast, unwanted: Broadcast | None) -> Callable:
+    """Cuts out what surrounds each anchor that is in the filter ``wanted`` and not in ``unwanted``.
+
+    A context holds the bytes of all windows of an anchor but for the anchor itself, which starts
+    after the first ``before`` bytes; ``start`` is the place of the first window in the text.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits, others = unpacked(wanted), None if unwanted is None else unpacked(unwanted)
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                rows, codes, starts, befores, texts = [], [], [], [], []
+                for i, data in enumerate(_bytes(part)):
+                    code, place, first, last = anchors(data)
+                    keep = in_filter(hits, code.view(np.int64))
+                    if others is not None:
+                        keep &= ~in_filter(others, code.view(np.int64))
+                    text = data.tobytes()
+                    places = zip(first[keep].tolist(), place[keep].tolist(), last[keep].tolist(), strict=True)
+                    texts += [text[a:p] + text[p + ANCHOR : b + LENGTH] for a, p, b in places]
+                    rows += [i] * int(keep.sum())
+                    codes.append(code[keep])
+                    starts.append(first[keep])
+                    befores.append(place[keep] - first[keep])
+                keys = [part.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "text_hash")]
+                numbers = [np.concatenate(codes).view(np.int64), np.concatenate(starts).astype(np.int64), np.concatenate(befores).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, numbers), pa.array(texts, pa.binary())], names=["doc_id", "text_hash", "anchor", "start", "before", "context"])
+
+    return cut
+
+
+def _windows_in(contexts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of some contexts: the context of each, its place there, and its hash.
+
+    Windows of one anchor are equal if they have the same bytes on both sides of it, cut at the
+    same place.
+    """
+    texts = contexts.column("context").to_pylist()
     sizes = np.array([len(t) for t in texts])
-    counts = sizes - LENGTH + 1
+    counts = sizes - (LENGTH - ANCHOR) + 1
     rows = np.repeat(np.arange(len(texts)), counts)
     inside = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return rows, inside, hashes(np.frombuffer(b"".join(texts), np.uint8), LENGTH)[np.repeat(np.cumsum(sizes) - sizes, counts) + inside]
+    codes = hashes(np.frombuffer(b"".join(texts), np.uint8), LENGTH - ANCHOR)[np.repeat(np.cumsum(sizes) - sizes, counts) + inside]
+    return rows, inside, codes ^ _CODES[contexts.column("before").to_numpy()[rows] - inside]
 
 
 def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _cut_contexts(batches):
+    for batch in batches:
         for at in range(0, len(batch), 1000):
             part = batch.slice(at, 1000)
-            rows, inside, codes = _windows_in(part.column("context").to_pylist())
+            rows, inside, codes = _windows_in(part)
             keys = [part.column(c).take(pa.array(rows)) for c in ("doc_id", "text_hash", "anchor")]
             values = [pa.array(codes.view(np.int64)), pa.array(part.column("start").to_numpy()[rows] + inside)]
             yield pa.RecordBatch.from_arrays([*keys, *values], names=["doc_id", "text_hash", "anchor", "code", "start"])
 
 
-def _later_frequent(texts: DataFrame) -> DataFrame:
+def _later_frequent(contexts: DataFrame) -> DataFrame:
     """Windows around frequent anchors that equal an earlier one; no task holds all of an anchor."""
-    windows = texts.mapInArrow(_cut_windows, "doc_id long, text_hash long, anchor long, code long, start long")
+    windows = contexts.mapInArrow(_cut_windows, "doc_id long, text_hash long, anchor long, code long, start long")
     place = F.struct("doc_id", "text_hash", "start")
     first = windows.groupBy("anchor", "code").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     first = broadcast_if_small(materialized(first, "first-windows"))
@@ -134,8 +156,7 @@ def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         if not len(batch):
             continue
-        texts = batch.column("context").to_pylist()
-        rows, inside, codes = _windows_in(texts)
+        rows, inside, codes = _windows_in(batch)
         anchor = batch.column("anchor").to_numpy()
         later = np.ones(len(codes), bool)
         later[np.unique(codes, return_index=True)[1]] = False
@@ -166,11 +187,18 @@ def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        merged = [[{"start": a, "end": b} for a, b in _merged(s)] for s in batch.column("spans").to_pylist()]
+        kind = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(merged, kind)], names=["doc_id", "text_hash", "spans"])
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [t or b"" for t in batch.column("text").cast(pa.large_binary()).to_pylist()]
         # of rows with the same key and text only the first keeps what is new in it
-        spans = [[(0, len(t))] if again and len(t) >= LENGTH else _merged(s) for t, s, again in zip(texts, batch.column("spans").to_pylist(), batch.column("again").to_pylist(), strict=True)]
+        spans = [[(0, len(t))] if again and len(t) >= LENGTH else [(x["start"], x["end"]) for x in s or ()] for t, s, again in zip(texts, batch.column("spans").to_pylist(), batch.column("again").to_pylist(), strict=True)]
         kept = [b"".join(t[a:b] for a, b in zip([0, *(e for _, e in s)], [*(b for b, _ in s), len(t)], strict=True)) for t, s in zip(texts, spans, strict=True)]
         columns = [batch.column("doc_id"), [len(t) for t in texts], [len(t) - len(k) for t, k in zip(texts, kept, strict=True)], [len(s) for s in spans], kept]
         yield pa.RecordBatch.from_arrays([columns[0], *(pa.array(c, pa.int64()) for c in columns[1:4]), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
@@ -183,27 +211,33 @@ def without_repeats(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     a hash of their text. Null texts are empty, and texts under 100 bytes stay whole.
     """
     key = ["doc_id", "text_hash"]
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
-    # rows that came more than once with the same key and text are few, so only they are moved
-    more = broadcast_if_small(materialized(docs.groupBy(*key).count().filter("count > 1").select(*key), "repeated-rows"))
-    once, twice = (docs.alias("d").join(more.alias("w"), same, how) for how in ("left_anti", "left_semi"))
+    docs = docs.select("doc_id", "text")
+    # only rows that share their doc_id with others need the hash of their text to tell them apart
+    shared = broadcast_if_small(materialized(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-keys"))
+    same_id = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id"))
+    alone, others = (docs.alias("d").join(shared.alias("w"), same_id, how) for how in ("left_anti", "left_semi"))
     again = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))) > 1
-    docs = once.withColumn("again", F.lit(False)).unionByName(twice.withColumn("again", again))
+    alone = alone.withColumns({"text_hash": F.lit(0).cast("long"), "again": F.lit(False)})
+    docs = alone.unionByName(others.withColumn("text_hash", F.xxhash64("text")).withColumn("again", again))
     unique = docs.filter("not again").drop("again")
-    found = unique.mapInArrow(_find_anchors, "doc_id long, text_hash long, anchor long, start long")
-    shared = found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).filter("n > 1")
-    starts = lambda chosen: F.collect_list(F.when(chosen, F.col("start")))
-    wanted = materialized(shared.groupBy(*key).agg(starts(F.col("n") <= frequent).alias("few"), starts(F.col("n") > frequent).alias("many")), "repeat-anchors")
-    around = lambda kind: unique.alias("d").join(wanted.filter(F.size(kind) > 0).alias("w"), same).select("d.*", F.col(f"w.{kind}").alias("starts"))
-    texts = around("few")
-    contexts = texts.mapInArrow(_cut_contexts, "doc_id long, text_hash long, anchor long, start long, context binary")
+
+    counts = unique.mapInArrow(_find_anchors, "anchor long").groupBy("anchor").count().filter("count > 1")
+    counts = materialized(counts, "repeated-anchors")
+    repeated = bit_filter(counts.select("anchor"), FILTER_BITS)
+    frequent_ones = counts.filter(F.col("count") > frequent).select("anchor")
+    many = None if frequent_ones.isEmpty() else bit_filter(frequent_ones, FILTER_BITS)
+
+    schema = "doc_id long, text_hash long, anchor long, start long, before int, context binary"
+    contexts = unique.mapInArrow(_cut_contexts(repeated, many), schema)
     ordered = contexts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "text_hash", "start")
     spans = ordered.mapInArrow(_later_windows, "doc_id long, text_hash long, start long, end long")
-    if not wanted.filter(F.size("many") > 0).isEmpty():
-        spans = spans.unionByName(_later_frequent(around("many")))
-    spans = materialized(spans.groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeat-spans")
-    rows = docs.alias("d").join(broadcast_if_small(spans).alias("w"), same, "left").select("d.*", "w.spans")
+    if many is not None:
+        spans = spans.unionByName(_later_frequent(unique.mapInArrow(_cut_contexts(many, None), schema)))
+    spans = spans.groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    merged = spans.mapInArrow(_merge_spans, "doc_id long, text_hash long, spans array<struct<start: long, end: long>>")
+    merged = broadcast_if_small(materialized(merged, "repeat-spans"))
+    same = same_id & (F.col("d.text_hash") == F.col("w.text_hash"))
+    rows = docs.alias("d").join(merged.alias("w"), same, "left").select("d.*", "w.spans")
     return rows.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
