@@ -27,6 +27,8 @@ from cartwheel.session import materialized
 LENGTH, ANCHOR = 100, 40
 #: Occurrences of an anchor up to which one task compares all windows around it.
 FREQUENT = 50_000
+#: Places in a text that are handled at once.
+BLOCK = 1 << 16
 #: Bits by which anchors are counted, and bits of the filter of repeated ones (64 MB), as powers of two.
 COUNT_BITS, FILTER_BITS = 40, 29
 
@@ -56,20 +58,28 @@ def hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of all windows of ``data``: their hashes, places, and first and last window."""
-    value = hashes(data, ANCHOR)
-    width = LENGTH - ANCHOR + 1
-    if len(value) < width:
+    """Anchors of all windows of ``data``: their hashes, places, and first and last window.
+
+    A long text is taken in blocks, so it needs no more memory than a short one. An anchor whose
+    windows lie on both sides of a border is listed for each side.
+    """
+    width, found = LENGTH - ANCHOR + 1, []
+    for at in range(0, len(data) - LENGTH + 1, BLOCK - width + 1):
+        value = hashes(data[at : at + BLOCK + ANCHOR - 1], ANCHOR)
+        # the place stands in the low bits, so the leftmost of equal hashes is the smallest
+        low = value // np.uint64(BLOCK) * np.uint64(BLOCK) + np.arange(len(value), dtype=np.uint64)
+        reach = 1
+        while reach < width:  # the smallest of ever wider stretches
+            step = min(reach, width - reach)
+            low = np.minimum(low[:-step], low[step:])
+            reach += step
+        place = (low % np.uint64(BLOCK)).astype(np.int64)
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        last = np.append(first[1:], len(place)) - 1
+        found.append((value[place[first]], place[first] + at, first + at, last + at))
+    if not found:
         return (np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3)
-    place, reach = np.arange(len(value), dtype=np.int32), 1
-    low = value
-    while reach < width:  # the leftmost smallest hash of ever wider stretches
-        step = min(reach, width - reach)
-        right = low[step:] < low[:-step]
-        low, place = np.where(right, low[step:], low[:-step]), np.where(right, place[step:], place[:-step])
-        reach += step
-    first = np.flatnonzero(np.diff(place, prepend=-1))
-    return low[first], place[first], first, np.append(first[1:], len(place)) - 1
+    return found[0] if len(found) == 1 else tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _bytes(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -177,31 +187,34 @@ def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("text_hash").take(row), *spans], names=["doc_id", "text_hash", "start", "end"])
 
 
-def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-        if out and start <= out[-1][1]:
-            out[-1] = out[-1][0], max(end, out[-1][1])
-        else:
-            out.append((start, end))
-    return out
-
-
 def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins the spans of each text that overlap or touch."""
     for batch in batches:
-        merged = [[{"start": a, "end": b} for a, b in _merged(s)] for s in batch.column("spans").to_pylist()]
-        kind = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(merged, kind)], names=["doc_id", "text_hash", "spans"])
+        spans = batch.column("spans")
+        rows = np.repeat(np.arange(len(batch)), np.diff(spans.offsets.to_numpy())) << 40
+        starts, ends = (spans.flatten().field(i).to_numpy() + rows for i in (0, 1))
+        order = np.argsort(starts)
+        starts, ends = starts[order], np.maximum.accumulate(ends[order])
+        first = np.flatnonzero(np.append(True, starts[1:] > ends[:-1])[: len(starts)])
+        last = np.append(first[1:], len(starts))[: len(first)] - 1
+        sizes = np.bincount(starts[first] >> 40, minlength=len(batch))
+        fields = [pa.array(v & ((1 << 40) - 1)) for v in (starts[first], ends[last])]
+        offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+        merged = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, names=["start", "end"]))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), merged], names=["doc_id", "text_hash", "spans"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [t or b"" for t in batch.column("text").cast(pa.large_binary()).to_pylist()]
+    for part in (batch.slice(at, 500) for batch in batches for at in range(0, len(batch), 500)):
+        texts = [d.tobytes() for d in _bytes(part)]
+        spans = [[(s["start"], s["end"]) for s in found or ()] for found in part.column("spans").to_pylist()]
         # of rows with the same key and text only the first keeps what is new in it
-        spans = [[(0, len(t))] if again and len(t) >= LENGTH else [(x["start"], x["end"]) for x in s or ()] for t, s, again in zip(texts, batch.column("spans").to_pylist(), batch.column("again").to_pylist(), strict=True)]
+        again = part.column("again").to_pylist()
+        spans = [[(0, len(t))] if a and len(t) >= LENGTH else s for t, s, a in zip(texts, spans, again, strict=True)]
         kept = [b"".join(t[a:b] for a, b in zip([0, *(e for _, e in s)], [*(b for b, _ in s), len(t)], strict=True)) for t, s in zip(texts, spans, strict=True)]
-        columns = [batch.column("doc_id"), [len(t) for t in texts], [len(t) - len(k) for t, k in zip(texts, kept, strict=True)], [len(s) for s in spans], kept]
-        yield pa.RecordBatch.from_arrays([columns[0], *(pa.array(c, pa.int64()) for c in columns[1:4]), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        numbers = [[len(t) for t in texts], [len(t) - len(k) for t, k in zip(texts, kept, strict=True)], [len(s) for s in spans]]
+        columns = [part.column("doc_id"), *(pa.array(n, pa.int64()) for n in numbers), pa.array(kept, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def without_repeats(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:

@@ -38,6 +38,8 @@ def test_repeats_match_brute_force(spark, frequent):
     rng = random.Random(3)
     base = words(rng, 120)
     texts = [base, words(rng, 30) + base[50:400] + words(rng, 20), base, "ab " * 90, "x" * 99, None, base[:99], base[:100], "é" * 120]
+    long = words(rng, 14_000)  # handled in blocks of 65,536 places
+    texts += [long, long[65_000:66_200] + base[:60]]
     got = {r.doc_id: r for r in repeat_removal.without_repeats(docs(spark, enumerate(texts)), frequent).collect()}
     seen = set()
     for i, text in enumerate(texts):
