@@ -94,6 +94,15 @@ def test_linked_sets_share_a_key():
             assert len(np.intersect1d(jaccard_join.keys_of(a), jaccard_join.keys_of(b)))
 
 
+def test_texts_that_only_share_a_passage_do_not_meet(spark):
+    rng = random.Random(7)
+    passage = words(rng, 150)
+    rows = [(i, " ".join(f"w{rng.randrange(10**9)}" for _ in range(100)) + " " + passage) for i in range(60)]
+    near = (60, rows[0][1] + " end")
+    assert jaccard_join.families(docs(spark, rows), len(rows)).isEmpty()
+    assert jaccard_join.families(docs(spark, [*rows, near]), len(rows) + 1).count() == 1
+
+
 def test_quality_measures_and_odd_rows(spark):
     text = "a b c d e f g h i\na b c d e f g h i\nx # é"
     found = dict(zip([f.name for f in quality_rules.MEASURES], quality_rules.measure_text(text.encode()), strict=True))
