@@ -5,10 +5,11 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.schema import PURCHASES, STATUS_UPDATES
 from cartwheel.streaming.feeds import feed_stream, run_to_end
-from cartwheel.streaming.net_revenue import net_revenue, start_net_revenue
+from cartwheel.streaming.net_revenue import CHANGE, VERSION, _differences, net_revenue, start_net_revenue
 
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0)
 
@@ -52,3 +53,12 @@ def test_net_revenue(spark, steps, runs):
             run_to_end(start_net_revenue(*feeds, f"{run}/table", f"{run}/checkpoint"))
     got = {(r.product_category, r.order_month): (r.order_count, r.gross_revenue, r.net_revenue) for r in net_revenue(spark, f"{run}/table").collect()}
     assert got == EXPECTED
+
+
+def test_many_orders_are_compared_without_python(spark):
+    orders = spark.range(5).selectExpr("id AS order_id", "named_struct('before_now', -id, 'product_category', 'Books', 'order_date', DATE'2025-01-05', 'cents', 100L, 'order_status', 'Shipped') AS version")
+    rows = orders.withColumn("change", F.lit(None).cast(CHANGE))
+    cancelled = rows.filter("order_id = 3").select("order_id", F.lit(None).cast(VERSION).alias("version"), F.expr("named_struct('changed_at', 9L, 'update_id', 1L, 'order_status', 'Cancelled')").alias("change"))
+    found = _differences(cancelled, rows)
+    assert [(r.sign, r.product_category, r.cents, r.returned) for r in found.collect()] == [(-1, "Books", 100, False)]
+    assert "Pandas" not in found._jdf.queryExecution().toString()
