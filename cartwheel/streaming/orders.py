@@ -60,25 +60,21 @@ def start_daily_category_revenue(feed: DataFrame, table_path: str, checkpoint: s
 def start_first_arrival_dedup(feed: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Emit each order once, as its first-arriving row.
 
-    Orders seen so far are kept by key in Spark's state store, with the time of the micro-batch
-    that brought them. A batch only touches the state of its own orders and passes on those that
-    it brought itself; rows emitted earlier are never read again. The time of a batch is part of
-    its logged progress, so a batch that is run again passes on the same orders.
+    The ids in the partitions that earlier micro-batches wrote are the orders seen so far; no other
+    column of them is read again. A batch that is run again sees the same earlier partitions and
+    replaces its own, so it passes on the same orders.
     """
-    ensure_table(feed.sparkSession, table_path, PURCHASES)
+    spark = feed.sparkSession
+    ensure_table(spark, table_path, PURCHASES)
     others = [c for c in ORDER_COLUMNS if c not in ("order_id", "recorded_at")]
-    seen = feed.withColumn("_batch_time", F.current_timestamp()).groupBy("order_id").agg(
-        F.min(F.struct("recorded_at", *others)).alias("_row"), F.min("_batch_time").alias("_first_seen")
-    )
-    new = seen.filter(F.col("_first_seen") == F.current_timestamp()).select("order_id", "_row.*").select(*ORDER_COLUMNS)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_path, batch_id)
+        seen = read_table(spark, table_path, PURCHASES, before_batch=batch_id).select(F.col("order_id").alias("_seen"))
+        new = batch.join(seen, F.col("order_id").eqNullSafe(F.col("_seen")), "left_anti")
+        first = new.groupBy("order_id").agg(F.min(F.struct("recorded_at", *others)).alias("_row"))
+        write_batch(first.select("order_id", "_row.*").select(*ORDER_COLUMNS), table_path, batch_id)
 
-    return (
-        new.writeStream.outputMode("update").foreachBatch(emit)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    return feed.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def first_arrivals(spark: SparkSession, table_path: str) -> DataFrame:

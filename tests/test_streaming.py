@@ -157,3 +157,12 @@ def test_current_status_never_goes_back(spark):
     run_to_end(SS.start_current_status(feed_stream(spark, f"{run}/feed", STATUS_UPDATES, 1), f"{run}/t", f"{run}/ck"))
     got = {r.order_id: (r.order_status, r.update_id) for r in SS.current_status(spark, f"{run}/t").collect()}
     assert got == {10: ("Returned", 3), 11: ("Returned", 6), 12: ("returned", 7)}
+
+
+def test_first_arrival_dedup_keeps_no_rows_in_its_state(spark):
+    folder, run = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(spark, folder, [[_order(1, 0, 1), _order(1, 5, 1)]])
+    query = SO.start_first_arrival_dedup(feed_stream(spark, folder, PURCHASES, None), f"{run}/t", f"{run}/ck")
+    run_to_end(query)
+    assert not query.lastProgress.stateOperators
+    assert SO.first_arrivals(spark, f"{run}/t").count() == 1
