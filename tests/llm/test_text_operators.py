@@ -59,6 +59,16 @@ def test_repeated_rows_keep_one_copy(spark):
     assert sorted(r.n_removed for r in out) == [0, len(text)]
 
 
+def test_only_possible_repeats_are_joined_with_their_texts(spark, capsys):
+    texts = [f"number {i} has words {i * 7} of its {i * 11} own" for i in range(300)]  # made up
+    out = jaccard_join.one_of_each(docs(spark, [*enumerate(texts), (900, texts[5]), (901, texts[6])]))
+    capsys.readouterr()
+    out.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.count("LeftAnti") + plan.count("LeftSemi") < plan.count("ArrowEvalPython")
+    assert sorted(r.doc_id for r in out.collect()) == list(range(300))
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(5)
     texts = []
