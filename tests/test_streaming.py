@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from cartwheel.plans import feed
 from cartwheel.schema import PURCHASES, STATUS_UPDATES
 from cartwheel.streaming import orders as SO
 from cartwheel.streaming import status as SS
@@ -166,3 +167,12 @@ def test_first_arrival_dedup_keeps_no_rows_in_its_state(spark):
     run_to_end(query)
     assert not query.lastProgress.stateOperators
     assert SO.first_arrivals(spark, f"{run}/t").count() == 1
+
+
+def test_current_orders_of_a_larger_table_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(feed, "MOST_ROWS", 2)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(spark, f"{run}/feed", FILES)
+    run_to_end(SO.start_incremental_order_load(feed_stream(spark, f"{run}/feed", PURCHASES, None), f"{run}/table", f"{run}/checkpoint"))
+    out = SO.current_orders(spark, f"{run}/table")
+    assert out.rdd.getNumPartitions() == 4 and out.count() == 8
