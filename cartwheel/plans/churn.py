@@ -3,7 +3,7 @@
 The model learns from the past as it looked at the time. On several earlier days it takes every
 customer who was active then, with what was known by that day, and whether an order followed
 within 90 days. It is then applied to the customers active on the score dates. One pass over the
-orders counts all of it, with one row per customer after partial aggregation.
+orders counts all of it, first per customer and day.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import labels as L
 from cartwheel.operators.orders import exclude_cancelled
+from cartwheel.plans.feed import dealt_by_key
 from cartwheel.plans.models import ScoredModel, area_under_curve, probability, write_scored
 from cartwheel.session import materialized, scratch_path
 from cartwheel.sources.tables import customers_in, orders_in
@@ -41,14 +42,19 @@ def active_customers(customers: DataFrame, orders: DataFrame, dates: list[str],
     looks at later orders.
     """
     day = F.col("order_date")
+    orders_if = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
     columns = []
     for i, date in enumerate(dates):
         at = F.lit(date).cast("date")
         columns += [F.max(F.when(day <= at, day)).alias(f"last_{i}"), F.max((day > at) & (day <= F.date_add(at, days))).alias(f"again_{i}")]
-        columns += [F.count_if((day <= at) & (day > F.date_sub(at, span))).alias(f"orders_{span}_{i}") for span in SPANS]
-        columns.append(F.count_if(day <= at).alias(f"orders_{i}"))
+        columns += [orders_if((day <= at) & (day > F.date_sub(at, span))).alias(f"orders_{span}_{i}") for span in SPANS]
+        columns.append(orders_if(day <= at).alias(f"orders_{i}"))
     known = exclude_cancelled(orders).filter(day.isNotNull() & F.col("customer_id").isNotNull())
-    wide = known.groupBy("customer_id").agg(*columns).join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+    # an account with very many orders has few days; the wide sums are made where all its days are
+    days_of = known.groupBy("customer_id", "order_date").agg(F.count("*").alias("n")).withColumn("_listed", F.lit(False))
+    listed = customers.select("customer_id", F.lit(True).alias("_listed"))
+    both = dealt_by_key(days_of.unionByName(listed, allowMissingColumns=True), "customer_id", orders.count() + customers.count())
+    wide = both.groupBy("customer_id").agg(*columns, F.max("_listed").alias("_listed")).filter("_listed")
     rows = F.explode(F.array(*[
         F.struct(
             F.lit(date).cast("date").alias("score_date"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import schema as S
 from cartwheel.operators.ranking import next_in_group
-from cartwheel.plans import churn, customer_master, discounts, forecasts, retention, seasonality, shipping
+from cartwheel.plans import churn, customer_master, discounts, feed, forecasts, retention, seasonality, shipping
 from cartwheel.session import scratch_path
 from cartwheel.sources.tables import customer_import_in, customers_in, orders_in
 
@@ -152,3 +152,13 @@ def test_later_orders_are_not_used(spark, small_dir):
     assert full == {(r.customer_id, r.churn_probability) for r in churn.churn_risk(customers, known).scores.filter(at_check).collect()}
     before = feed.filter("order_date < '2025-10-01'")
     assert rows_of(forecasts.category_revenue_forecast(feed).scores) == rows_of(forecasts.category_revenue_forecast(before).scores)
+
+
+def test_days_of_a_busy_account_are_summed_before_they_meet(spark, monkeypatch):
+    monkeypatch.setattr(feed, "MOST_ROWS", 100)
+    # made-up orders: one account has nearly all of them
+    orders = spark.range(3000).selectExpr("IF(id < 2990, 1, id) AS customer_id", "date_add(DATE'2025-01-01', CAST(id % 20 AS INT)) AS order_date", "'Shipped' AS order_status")
+    customers = spark.createDataFrame([(1,), (2995,), (7,)], "customer_id long")
+    out = churn.active_customers(customers, orders, ["2025-01-10"])
+    assert out.rdd.getNumPartitions() == 31
+    assert sorted((r.customer_id, r.total_orders, r.ordered_again) for r in out.collect()) == [(1, 1500, True)]
