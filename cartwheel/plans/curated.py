@@ -2,7 +2,7 @@
 
 Every order appears once, with the values of its newest delivery, uniform labels and the status it
 has today. Deliveries and status changes meet in one aggregation by order, so the feed is shuffled
-once, and partial aggregation collapses repeated deliveries before that.
+once, into parts of bounded size.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from cartwheel.functions import labels as L
 from cartwheel.functions.text import trimmed
 from cartwheel.operators.orders import discount_or_zero, shipping_or_unknown
+from cartwheel.plans.feed import dealt_by_key
 from cartwheel.schema import PURCHASES
 from cartwheel.session import scratch_path
 from cartwheel.sources.tables import orders_in, status_updates_in
@@ -51,6 +52,7 @@ def curated_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     changes = updates.select("order_id", "changed_at", "update_id", clean["order_status"].alias("status")).filter("status IS NOT NULL")
     change = F.struct("changed_at", "update_id", "status")
     both = feed.select("order_id", row.alias("row")).unionByName(changes.select("order_id", change.alias("change")), allowMissingColumns=True)
+    both = dealt_by_key(both, "order_id", orders.count() + updates.count())
     newest = both.groupBy("order_id").agg(F.min("row").alias("row"), F.max("change").alias("change")).filter("row IS NOT NULL")
     changed = F.col("change.changed_at") >= F.col("row.recorded_at")
     status = F.when(changed, F.col("change.status")).otherwise(F.col("row.order_status"))

@@ -9,7 +9,7 @@ from oracle import assert_same, duckdb_rows
 from pyspark.sql import functions as F
 
 from cartwheel import schema as S
-from cartwheel.plans import affinity, curated, customer_value, outcomes
+from cartwheel.plans import affinity, curated, customer_value, feed, outcomes
 from cartwheel.session import scratch_path
 from cartwheel.sources.tables import orders_in, status_updates_in
 
@@ -101,3 +101,11 @@ def test_reserve_of_two_months(spark):
     assert [tuple(r) for r in out] == [
         (dt.date(2025, 11, 1), Decimal(100), Decimal(20), 0.0), (dt.date(2025, 12, 1), Decimal(50), Decimal(0), pytest.approx(10.0))
     ]
+
+
+def test_curated_orders_of_a_larger_feed_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(feed, "MOST_ROWS", 50)
+    made_up = spark.range(1000).selectExpr("id AS order_id", "timestamp_seconds(id) AS recorded_at")
+    rows = made_up.unionByName(spark.createDataFrame([], S.PURCHASES), allowMissingColumns=True)
+    out = curated.curated_orders(rows, spark.createDataFrame([], S.STATUS_UPDATES))
+    assert out.rdd.getNumPartitions() == 20 and out.count() == 1000
