@@ -26,6 +26,9 @@ rows, and small and large inputs take the same plan.
 ``max_before``
     The running maximum of a value over all rows strictly earlier in a global order.
 
+``last_step_before``
+    The value that a short list of steps has reached just before each row; it moves no rows.
+
 Where the ranges are cut only affects balance, never results.
 """
 
@@ -274,3 +277,34 @@ def max_before(
     local = F.max(value).over(earlier.rangeBetween(Window.unboundedPreceding, -1))
     placed = _with_offsets(ranged.withColumn("_local", local), offsets, df.schema[value].dataType.simpleString())
     return placed.select(*df.columns, F.greatest("_local", "_offset").alias(col))
+
+
+#: Blocks over the span of a list of steps, each joined with the steps in force inside it.
+STEP_BLOCKS = 10_000
+
+
+def last_step_before(df: DataFrame, order: str, steps: list[tuple], col: str, kind: str) -> DataFrame:
+    """Add ``col``: the value of the last of ``steps`` whose place is strictly below the row's
+    whole number ``order`` (NULL when there is none).
+
+    ``steps`` are ``(place, value)`` pairs in rising order of place, values being of the type
+    ``kind``. Rows are joined with a broadcast table of steps by block of ``order``, so each is
+    compared only with the steps of its block and stays where it is.
+    """
+    if not steps:
+        return df.withColumn(col, F.lit(None).cast(kind))
+    first, last = steps[0][0], steps[-1][0]
+    width = (last - first) // STEP_BLOCKS + 1
+
+    def block(place: Column) -> Column:
+        # all rows after the last step share its last block
+        return F.floor((F.least(F.greatest(place, F.lit(first)), F.lit(last + 1)) - F.lit(first)) / F.lit(width))
+
+    spans = [(place, after, value) for (place, value), (after, _) in zip(steps, [*steps[1:], (2**63 - 1, None)])]
+    table = df.sparkSession.createDataFrame(spans, f"_after long, _until long, {col} {kind}")
+    blocks = F.sequence(block(F.col("_after") + 1), block(F.col("_until")))
+    within = (F.col("_row_block") == F.col("_block")) & (F.col(order) > F.col("_after")) & (F.col(order) <= F.col("_until"))
+    joined = df.withColumn("_row_block", block(F.col(order))).join(
+        F.broadcast(table.withColumn("_block", F.explode(blocks))), within, "left"
+    )
+    return joined.select(*df.columns, col)

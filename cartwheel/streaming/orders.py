@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from cartwheel.operators.orders import exclude_cancelled
-from cartwheel.operators.ranking import ROWS_PER_RANGE, max_before
+from cartwheel.operators.ranking import ROWS_PER_RANGE, last_step_before, max_before
 from cartwheel.plans.feed import latest_per_key
 from cartwheel.schema import PURCHASES
 from cartwheel.streaming.feeds import BATCH_COLUMN, ensure_table, read_table, write_batch
@@ -104,11 +104,18 @@ PROGRESS_SCHEMA = StructType(
 )
 
 
+def order_days(batch: DataFrame) -> DataFrame:
+    """Per order date of ``batch``, in microseconds, when it first and last arrived."""
+    at = F.unix_micros("recorded_at")
+    return batch.groupBy("order_date").agg(F.min(at).alias("first_arrival"), F.max(at).alias("last_arrival"))
+
+
 def mark_late_rows(
     batch: DataFrame,
     carried: Row | None,
     lateness_days: int = ALLOWED_LATENESS_DAYS,
     rows_per_range: int = ROWS_PER_RANGE,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``watermark_date`` and ``is_late`` to the rows of one micro-batch.
 
@@ -116,33 +123,38 @@ def mark_late_rows(
     earlier batches, summarised by ``carried``, or earlier in this batch), less
     ``lateness_days``. Rows recorded at the moment at which the earlier batches ended do not
     count each other. A row without an order date, or dated before its watermark, is late.
-    The latest earlier date within the batch is a distributed running maximum over arrival
-    ranges (``max_before``), so a large micro-batch is never ordered in one task.
+
+    The latest date only changes where a new latest date first arrives. So only the table of
+    order dates (``days``, by default ``order_days(batch)``) is ranked, which the calendar
+    bounds, and the rows of the batch are neither shuffled nor sorted.
     """
+    arrived = (order_days(batch) if days is None else days).filter("order_date IS NOT NULL AND first_arrival IS NOT NULL")
+    ranked = max_before(arrived, "first_arrival", "order_date", "_prior", rows_per_range)
+    rises = ranked.filter("_prior IS NULL OR order_date > _prior").groupBy("first_arrival").agg(F.max("order_date"))
     with_arrival = batch.withColumn("_arrival", F.unix_micros(F.col("recorded_at")))
-    ranked = max_before(with_arrival, "_arrival", "order_date", "_prior", rows_per_range)
+    dated = last_step_before(with_arrival, "_arrival", sorted(map(tuple, rises.collect())), "_prior", "date")
     prior = F.col("_prior")
     if carried is not None:
         later = F.col("_arrival") > F.lit(carried.last_arrival)
         before = F.when(later, F.lit(carried.max_order_date).cast("date"))
         prior = F.greatest(prior, before.otherwise(F.lit(carried.max_date_before_last).cast("date")))
-    marked = ranked.withColumn("watermark_date", F.date_sub(prior, lateness_days)).drop("_arrival", "_prior")
+    marked = dated.withColumn("watermark_date", F.date_sub(prior, lateness_days)).drop("_arrival", "_prior")
     late = F.col("order_date").isNull() | F.coalesce(F.col("order_date") < F.col("watermark_date"), F.lit(False))
     return marked.withColumn("is_late", late)
 
 
-def _progress(batch: DataFrame, carried: Row | None) -> tuple:
-    """The progress row after ``batch``, in the order of ``PROGRESS_SCHEMA``."""
-    at = F.unix_micros("recorded_at")
-    last = batch.agg(F.max(at)).first()[0]
+def _progress(days: DataFrame, carried: Row | None) -> tuple:
+    """The progress row after a batch with these ``order_days``, in the order of ``PROGRESS_SCHEMA``."""
+    last = days.agg(F.max("last_arrival")).first()[0]
     if carried is not None:
         last = max(last or carried.last_arrival, carried.last_arrival)
-    newest, before = batch.agg(F.max("order_date"), F.max(F.when(at < F.lit(last), F.col("order_date")))).first()
-    days, earlier = [newest], [before]
+    earlier_date = F.when(F.col("first_arrival") < F.lit(last), F.col("order_date"))
+    newest, before = days.agg(F.max("order_date"), F.max(earlier_date)).first()
+    dates, earlier = [newest], [before]
     if carried is not None:
-        days.append(carried.max_order_date)
+        dates.append(carried.max_order_date)
         earlier.append(carried.max_order_date if carried.last_arrival < last else carried.max_date_before_last)
-    return last, *(max((d for d in ds if d is not None), default=None) for ds in (days, earlier))
+    return last, *(max((d for d in ds if d is not None), default=None) for ds in (dates, earlier))
 
 
 def start_late_order_quarantine(
@@ -160,11 +172,12 @@ def start_late_order_quarantine(
     def split(batch: DataFrame, batch_id: int) -> None:
         earlier = read_table(spark, progress_path, PROGRESS_SCHEMA, before_batch=batch_id)
         carried = earlier.filter("last_arrival IS NOT NULL").orderBy(F.col(BATCH_COLUMN).desc()).first()
-        marked = mark_late_rows(batch, carried, lateness_days).persist()
+        days = order_days(batch).persist()
+        marked = mark_late_rows(batch, carried, lateness_days, days=days)
         write_batch(marked.filter("is_late").select(*QUARANTINE_SCHEMA.fieldNames()), late_path, batch_id)
         write_batch(marked.filter("NOT is_late").select(*ORDER_COLUMNS), onward_path, batch_id)
-        write_batch(spark.createDataFrame([_progress(marked, carried)], PROGRESS_SCHEMA), progress_path, batch_id)
-        marked.unpersist()
+        write_batch(spark.createDataFrame([_progress(days, carried)], PROGRESS_SCHEMA), progress_path, batch_id)
+        days.unpersist()
 
     return feed.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 

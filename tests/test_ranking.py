@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.ranking import equal_count_tiles, global_position, group_sequence, max_before, tile_cut_ranks
+from cartwheel.operators.ranking import equal_count_tiles, global_position, group_sequence, last_step_before, max_before, tile_cut_ranks
 
 ORDER = [("value", True), ("id", False)]
 
@@ -85,3 +85,12 @@ def test_hot_group_over_many_ranges(spark):
     ours = group_sequence(df, "g", ["day", "oid"], "seq", rows_per_range=3)
     ref = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("day", "oid")))
     assert sorted(ours.collect()) == sorted(ref.collect())
+
+
+@pytest.mark.parametrize("places", [[], [5], [0, 3, 4, 90], [-(10**15), 7, 8, 50, 10**15]])
+def test_last_step_before_against_brute_force(spark, places):
+    steps = [(p, i) for i, p in enumerate(places)]
+    keys = sorted({k + d for k in (0, *places) for d in (-1, 0, 1)}) * 2
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    got = sorted((r.k, r.v) for r in last_step_before(df, "k", steps, "v", "int").collect())
+    assert got == sorted((k, max((v for p, v in steps if p < k), default=None)) for k in keys)

@@ -117,6 +117,12 @@ def test_late_marking_across_arrival_ranges(spark, per_range):
     assert got == _late_brute_force(rows)
 
 
+def test_late_marking_leaves_rows_where_they_are(spark):
+    marked = SO.mark_late_rows(spark.createDataFrame(_all_rows(), PURCHASES), None)
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and not any(step in plan for step in ("Window", "Sort", "hashpartitioning", "rangepartitioning"))
+
+
 @pytest.mark.parametrize("files_per_batch,stop_after", [(1, None), (4, None), (1, 2)])
 def test_late_quarantine(spark, files_per_batch, stop_after):
     got = _run(
