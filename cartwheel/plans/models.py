@@ -16,7 +16,7 @@ import json
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -61,20 +61,23 @@ def probability(col: str = "probability") -> Column:
     return vector_to_array(F.col(col))[1].cast("double")
 
 
-def area_under_curve(df: DataFrame, score: str, label: str = "label") -> float | None:
-    """Area under the ROC curve, or None where only one label occurs."""
+def area_under_curve(df: DataFrame, score: str, label: str = "label", weight: str | None = None) -> float | None:
+    """Area under the ROC curve, or None where only one label occurs; a row counts ``weight`` times."""
     if df.select(label).distinct().count() < 2:
         return None
-    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
-    return ev.evaluate(df.select(F.col(score).cast("double"), F.col(label).cast("double")))
+    ev = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label", weightCol="_weight", metricName="areaUnderROC")
+    times = F.lit(1.0) if weight is None else F.col(weight)
+    return ev.evaluate(df.select(*[c.cast("double").alias(n) for n, c in (("_score", F.col(score)), ("_label", F.col(label)), ("_weight", times))]))
 
 
 def _group_rate_baseline(train: DataFrame, evaluation: DataFrame, group: str) -> DataFrame:
-    """Score evaluation rows by the training rate of their group (unseen groups: overall rate)."""
+    """Score evaluation rows by the training rate of their group (unseen groups: overall rate).
+
+    The rows keep their ``weight`` if they have one."""
     rates = train.groupBy(group).agg(F.avg("label").alias("_rate"))
     overall = train.select(F.avg("label")).scalar()
     return evaluation.join(rates, evaluation[group].eqNullSafe(rates[group]), "left").select(
-        evaluation["label"], F.coalesce(F.col("_rate"), overall).alias("baseline_score")
+        *[evaluation[c] for c in ("label", "weight") if c in evaluation.columns], F.coalesce(F.col("_rate"), overall).alias("baseline_score")
     )
 
 
@@ -215,10 +218,42 @@ def _return_model(categories, numbers) -> Pipeline:
     stages, vecs = _categorical_stages(list(categories))
     return Pipeline(stages=stages + [
         VectorAssembler(inputCols=vecs + list(numbers), outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.001, maxIter=50),
     ])
 
 
+def alike_rows(rows: DataFrame, features: tuple) -> DataFrame:
+    """``rows`` with the ``weight`` at which a model of ``features`` counts them.
+
+    Labels alone have few combinations: these are counted once, and a model then reads the
+    written counts however many orders there are. With numbers, every row stands for itself.
+    """
+    categories, numbers = features
+    if numbers:
+        return rows.withColumn("weight", F.lit(1.0))
+    return materialized(rows.groupBy("label", *categories).agg(F.count(F.lit(1)).cast("double").alias("weight")), "alike_rows")
+
+
+#: Counted rows are fitted in about so many pieces.
+PIECES = 100_000
+
+
+def fit_return_model(rows: DataFrame, features: tuple) -> PipelineModel:
+    """Fit a model of ``features`` on all labelled ``rows``.
+
+    Spark takes the spread of a feature from the weights' squares too, so a few heavy rows would
+    be scaled otherwise than the orders they stand for. Counts are therefore cut into even pieces,
+    which are single orders in a small table.
+    """
+    alike = alike_rows(rows, features)
+    if not features[1]:
+        most = math.ceil((alike.agg(F.sum("weight")).first()[0] or 1) / PIECES)
+        piece = F.explode(F.sequence(F.lit(0), F.ceil(F.col("weight") / most).cast("int") - 1))
+        left = F.col("weight") - F.col("_piece") * most
+        alike = alike.withColumn("_piece", piece).withColumn("weight", F.least(F.lit(float(most)), left))
+    return _return_model(*features).fit(alike)
+
+
 def auc_error(auc: float, positives: int, negatives: int) -> float:
     """Standard error of an area under the ROC curve, by Hanley and McNeil."""
     q1, q2 = auc / (2 - auc), 2 * auc * auc / (1 + auc)
@@ -239,8 +274,8 @@ def choose_return_features(train: DataFrame) -> tuple:
         return ORDER_FEATURE_SETS[0]
     aucs = []
     for features in ORDER_FEATURE_SETS:
-        scored = _return_model(*features).fit(fit_part).transform(check_part)
-        aucs.append(area_under_curve(scored.select("label", probability().alias("p")), "p"))
+        scored = fit_return_model(fit_part, features).transform(alike_rows(check_part, features))
+        aucs.append(area_under_curve(scored.select("label", "weight", probability().alias("p")), "p", weight="weight"))
     best = max(aucs)
     good = best - 2 * auc_error(best, counts[1.0], counts[0.0])
     return next(f for f, auc in zip(ORDER_FEATURE_SETS, aucs) if auc >= good)
@@ -257,15 +292,17 @@ def return_risk(orders: DataFrame) -> ScoredModel:
     )
     train = labelled.filter(F.col("order_date") < F.lit(RETURN_TRAIN_BEFORE).cast("date"))
     features = choose_return_features(train)
-    model = _return_model(*features).fit(train)
+    model = fit_return_model(train, features)
     scored = model.transform(feats).select("order_id", probability().alias("return_probability"))
     lo, hi = RETURN_EVAL
     in_eval = F.col("order_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
-    evaluation = model.transform(labelled.filter(in_eval)).select("label", probability().alias("p"))
+    evaluation = labelled.filter(in_eval)
+    checked = model.transform(alike_rows(evaluation, features)).select("label", "weight", probability().alias("p"))
+    by_band = _group_rate_baseline(train, alike_rows(evaluation, ORDER_FEATURE_SETS[0]), "discount_bucket")
     metrics = {
         "features": [*features[0], *features[1]],
-        "model_auc": area_under_curve(evaluation, "p"),
-        "baseline_auc": area_under_curve(_group_rate_baseline(train, labelled.filter(in_eval), "discount_bucket"), "baseline_score"),
+        "model_auc": area_under_curve(checked, "p", weight="weight"),
+        "baseline_auc": area_under_curve(by_band, "baseline_score", weight="weight"),
         "train_rows": train.count(),
         "eval_rows": evaluation.count(),
     }
