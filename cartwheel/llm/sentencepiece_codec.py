@@ -3,7 +3,7 @@
 A text is encoded by keeping an agenda of adjacent symbol pairs that form a known piece and
 merging the pair with the best score first, leftmost on ties, until none is left. Pieces
 never span the start of a run of spaces nor a line break, so a text is cut there and each
-distinct chunk is merged once per worker. Every chunk merged anew is compared with the
+distinct chunk is merged once per task. Every chunk merged anew is compared with the
 sentencepiece library, a whole Arrow batch at a time.
 """
 
@@ -15,7 +15,7 @@ import itertools
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import inf
 
 import numpy as np
@@ -31,7 +31,7 @@ SPACE = "▁"
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
 #: The same for vocabularies without a piece that has one of these signs after a letter.
 FINE_CHUNK = re.compile(r" *(?:[A-Za-zÀ-ɏ]+(?=[.,!#$%&*|])|[^ \n]+)| +|\n")
-#: Bytes of merged chunks a worker remembers before it starts afresh, and what each takes besides
+#: Bytes of merged chunks a task remembers before it starts afresh, and what each takes besides
 #: its characters and ids.
 REMEMBERED = 100_000_000
 OVERHEAD = 200
@@ -111,8 +111,7 @@ class Codec:
     def encode_batch(self, texts: list[str | None]) -> tuple[list[bytes], list[bool]]:
         """Per text: its ids with the end id, as int32 bytes, and whether the library agrees."""
         if self.size > REMEMBERED:
-            self.seen.clear()
-            self.size = 0
+            self.forget()
         seen, new = self.seen, []
         chunked = [self.chunk.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         for chunks in chunked:
@@ -127,6 +126,12 @@ class Codec:
         encoded = [b"".join(map(seen.__getitem__, chunks)) + self.end for chunks in chunked]
         return encoded, [self.differing.isdisjoint(chunks) for chunks in chunked]
 
+    def forget(self) -> None:
+        """Give back the memory of all merged chunks."""
+        self.seen.clear()
+        self.differing.clear()
+        self.size = 0
+
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the space that encoding puts in front."""
         return b"".join(map(self.raw.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
@@ -144,10 +149,10 @@ def codec_functions(model: bytes) -> tuple[Callable[[str], Column], Callable[[st
     which is the end id alone. Decoding null ids gives null.
     """
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encoded(codec: Codec, texts: pa.Array) -> pa.Array:
         rows, agrees = [], []
         for at in range(0, len(texts), SLICE):
-            ids, same = _codec(model).encode_batch(texts.slice(at, SLICE).to_pylist())
+            ids, same = codec.encode_batch(texts.slice(at, SLICE).to_pylist())
             rows += ids
             agrees += same
         offsets = np.zeros(len(rows) + 1, np.int32)
@@ -155,6 +160,15 @@ def codec_functions(model: bytes) -> tuple[Callable[[str], Column], Callable[[st
         ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
         return pa.StructArray.from_arrays([ids, pa.array(agrees, pa.bool_())], names=["ids", "agrees"])
 
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(model)
+        try:
+            for texts in batches:
+                yield encoded(codec, texts)
+        finally:
+            # Spark keeps the process for later tasks of any kind, which need its memory
+            codec.forget()
+
     def decode(ids: pa.Array) -> pa.Array:
         codec, values = _codec(model), ids.values.to_numpy()
         spans = zip(itertools.pairwise(ids.offsets.to_pylist()), ids.is_valid().to_pylist(), strict=True)

@@ -1,6 +1,8 @@
 """Cases at the edges of the text operators. Pages and texts are made up for the tests."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.llm import decontamination, html_text, language_id, sentencepiece_codec
 
@@ -45,3 +47,15 @@ def test_codec_remembers_within_bounds(model, monkeypatch):
         want = codec.library.encode(text) + [codec.library.eos_id()]
         assert [int.from_bytes(ids[0][i : i + 4], "little") for i in range(0, len(ids[0]), 4)] == want and agrees == [True]
         assert codec.size <= 2000 + 40_000
+
+
+def test_encoding_leaves_no_chunks_in_idle_workers(spark, model):
+    encode, _ = sentencepiece_codec.codec_functions(model)
+    texts = spark.range(0, 4000, 1, 8).select(F.concat_ws(" ", F.lit("word"), F.col("id")).alias("text"))
+    assert texts.select(encode("text").alias("e")).filter("e.agrees AND size(e.ids) > 2").count() == 4000
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"chunks": [len(sentencepiece_codec._codec(model).seen)]})
+
+    assert spark.range(0, 16, 1, 16).mapInArrow(remembered, "chunks long").agg(F.max("chunks")).first()[0] == 0
